@@ -44,8 +44,8 @@ def _first_batch(spark: SparkSession, root: str) -> str:
 
 
 def _first_district(spark: SparkSession, root: str) -> tuple[str, str]:
-    """The smallest (level1, level2) of the weather history, used as the requested district."""
-    row = _t(spark, root, "weather_hourly").agg(
+    """The smallest named (level1, level2) of the weather history, used as the requested district."""
+    row = _t(spark, root, "weather_hourly").filter(F.col("level2").isNotNull()).agg(
         F.min(F.struct("level1", "level2")).alias("d")
     ).first()
     return row.d.level1, row.d.level2
