@@ -9,7 +9,7 @@ join against a keyword table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The eight weather conditions, in classification-rule order of the UI.
@@ -108,17 +108,22 @@ def contains_any(text: Column, keywords: list[str]) -> Column:
     return cond
 
 
+TAG_TEXT = "_tag_text"
+
+
+def with_tag_text(df: DataFrame) -> DataFrame:
+    """Add the lowered tag text once per row, so the keyword tests reuse it."""
+    return df.withColumn(TAG_TEXT, lowered_tag_text())
+
+
 def matching_conditions(vocab: str = "core", text: Column | None = None) -> Column:
-    """Array of the conditions whose keywords the row's tags contain."""
+    """Array of the conditions whose keywords the row's tags contain.
+
+    `text` defaults to the column added by `with_tag_text`.
+    """
     words = vocabulary(vocab)
-    text = lowered_tag_text() if text is None else text
+    text = F.col(TAG_TEXT) if text is None else text
     return F.filter(
         F.array(*[F.when(contains_any(text, words[c]), F.lit(c)) for c in CONDITIONS]),
         lambda c: c.isNotNull(),
     )
-
-
-def keyword_table(spark: SparkSession, vocab: str = "core") -> DataFrame:
-    """(condition, keyword, ordinal) rows of a vocabulary; a small, fixed table."""
-    rows = [(c, kw, i) for c in CONDITIONS for i, kw in enumerate(vocabulary(vocab)[c])]
-    return spark.createDataFrame(rows, "condition string, keyword string, ordinal int")

@@ -49,7 +49,7 @@ def link_fields(status: Column, body: Column) -> list[Column]:
 def pick_album_image(info_payloads: DataFrame) -> DataFrame:
     """One image URL per lookup row: extra-large, then large, else ''."""
     image = link_fields(F.col("status"), F.col("body"))[0]
-    return info_payloads.select("artist", "title", "fetched_at", image)
+    return payloads.spread_for_parsing(info_payloads).select("artist", "title", "fetched_at", image)
 
 
 def latest_links(info_payloads: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def attach_links(rows: DataFrame, info_payloads: DataFrame, key_filter: bool = T
 def tags_to_slots(info_payloads: DataFrame) -> DataFrame:
     """Five tag slots from each lookup's tag list (status ignored)."""
     b = parse_body(F.col("body"), schemas.INFO_TAGS_BODY)
-    parsed = info_payloads.select("artist", "title", "fetched_at", b.alias("b"))
+    parsed = payloads.spread_for_parsing(info_payloads).select("artist", "title", "fetched_at", b.alias("b"))
     tags = F.col("b.track.toptags.tag")
     return parsed.filter(F.col(f"b.{schemas.CORRUPT}").isNull() & tags.isNotNull()).select(
         "artist", "title", "fetched_at",

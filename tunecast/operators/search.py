@@ -42,7 +42,7 @@ def filter_by_weather(catalog: DataFrame, vocab: str = "core") -> DataFrame:
     The keyword lists are literal expressions evaluated once per row (no
     join): each row explodes into the conditions it matches.
     """
-    return catalog.select(
+    return voc.with_tag_text(catalog).select(
         F.explode(voc.matching_conditions(vocab)).alias("condition"), *CATALOG_COLUMNS
     )
 
@@ -99,7 +99,7 @@ def tag_vocabulary_coverage(catalog: DataFrame, vocab: str = "core") -> DataFram
     count in a single aggregation, then unpivoted; zero counts are kept.
     """
     words = voc.vocabulary(vocab)
-    text = voc.lowered_tag_text()
+    text = F.col(voc.TAG_TEXT)
     aggs, labels = [], []
     for c in voc.CONDITIONS:
         for i, kw in enumerate(words[c]):
@@ -107,7 +107,7 @@ def tag_vocabulary_coverage(catalog: DataFrame, vocab: str = "core") -> DataFram
             labels.append((c, kw))
         aggs.append(F.count_if(voc.contains_any(text, words[c])).alias(f"k_{len(labels)}"))
         labels.append((c, None))
-    counts = catalog.agg(*aggs)
+    counts = voc.with_tag_text(catalog).agg(*aggs)
     pairs = F.array(*[
         F.struct(F.lit(c).alias("condition"), F.lit(kw).cast("string").alias("keyword"),
                  F.col(f"k_{i}").alias("tracks"))

@@ -83,18 +83,21 @@ def pivot_forecast(forecast_payloads: DataFrame) -> DataFrame:
 
 def type_measures(wide: DataFrame) -> DataFrame:
     """Type the six measure texts: absent -> -1; a present unparsable text drops the row."""
-    out = wide
+    typed = wide.select(
+        *[c for c in wide.columns if c not in wx.MEASURES],
+        *[F.col(m).alias(f"_raw_{m}") for m in wx.MEASURES],
+        *[(wx.parse_int_literal(F.col(m)) if m in wx.INT_MEASURES else wx.parse_decimal(F.col(m)))
+          .alias(m) for m in wx.MEASURES],
+    )
     ok = F.lit(True)
     for m in wx.MEASURES:
-        text = F.col(m)
-        parsed = wx.parse_int_literal(text) if m in wx.INT_MEASURES else wx.parse_decimal(text)
-        default = F.lit(-1) if m in wx.INT_MEASURES else F.lit(-1.0)
-        ok = ok & (text.isNull() | parsed.isNotNull())
-        out = out.withColumn(f"_{m}", F.when(text.isNull(), default).otherwise(parsed))
-    out = out.filter(ok)
+        ok = ok & (F.col(f"_raw_{m}").isNull() | F.col(m).isNotNull())
+    kept = typed.filter(ok)
+    cols = [c for c in wide.columns if c not in wx.MEASURES]
     for m in wx.MEASURES:
-        out = out.drop(m).withColumnRenamed(f"_{m}", m)
-    return out
+        default = F.lit(-1) if m in wx.INT_MEASURES else F.lit(-1.0)
+        cols.append(F.coalesce(F.col(m), default).alias(m))
+    return kept.select(*cols)
 
 
 def type_forecast(forecast_payloads: DataFrame) -> DataFrame:
@@ -184,7 +187,9 @@ def condition_hours(weather: DataFrame) -> DataFrame:
     """Per province, day and condition: distinct district slots and districts.
 
     A slot (level1, level2, date, time) counts once, classified from its
-    smallest row by the six measures.
+    smallest row by the six measures. Districts are counted with a second
+    grouping level instead of a distinct aggregate, so both steps combine
+    partial results on the map side.
     """
     key = F.struct(*[F.col(m) for m in wx.MEASURES])
     slots = weather.groupBy("level1", "level2", "date", "time").agg(F.min(key).alias("k"))
@@ -192,7 +197,9 @@ def condition_hours(weather: DataFrame) -> DataFrame:
         "level1", "level2", "date",
         wx.condition(F.col("k.pty"), F.col("k.t1h"), F.col("k.wsd"), F.col("k.sky")).alias("condition"),
     )
-    return classified.groupBy("level1", "date", "condition").agg(
-        F.count(F.lit(1)).alias("slots"),
-        F.count_distinct(F.struct(F.col("level2"))).alias("districts"),
+    per_district = classified.groupBy("level1", "date", "condition", "level2").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_district.groupBy("level1", "date", "condition").agg(
+        F.sum("n").alias("slots"), F.count(F.lit(1)).alias("districts")
     )

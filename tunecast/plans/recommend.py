@@ -31,7 +31,9 @@ FALLBACK_COLUMNS = ("level1", "level2", "condition", "rank", "message", *TRACK_C
 
 def matches_per_condition(catalog: DataFrame, limit: int = 10, seed: str | None = None) -> DataFrame:
     """Top `limit` matching catalog rows per condition, newest first or in seeded order."""
-    exploded = catalog.select(F.explode(voc.matching_conditions("core")).alias("key"), *CATALOG_COLUMNS)
+    exploded = voc.with_tag_text(catalog).select(
+        F.explode(voc.matching_conditions("core")).alias("key"), *CATALOG_COLUMNS
+    )
     order = newest_first() if seed is None else search.seeded_order(seed)
     return top_per_group(exploded, ["key"], order, limit)
 

@@ -18,6 +18,20 @@ PAGES_PER_RUN = 3
 RUNS_PER_CYCLE = 67
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before JSON parsing when the scan gives fewer tasks.
+
+    Parsing is CPU-bound; a table stored as one large row group is read by a
+    single task. Large inputs already have at least as many splits as cores and
+    are left alone, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_body(body: Column, schema: str) -> Column:
     """Parsed body struct; its `_corrupt_record` is set when the body is not JSON
     or lacks the declared shape."""
@@ -41,7 +55,7 @@ def chart_entries(chart_payloads: DataFrame, run_no: int | None = None) -> DataF
     `run_no` keeps only that rotating run's three pages (None keeps all).
     Status is not consulted; a body without a track list gives no rows.
     """
-    df = chart_payloads
+    df = spread_for_parsing(chart_payloads)
     if run_no is not None:
         first, last = run_pages(run_no)
         df = df.filter(F.col("page").between(first, last))
@@ -128,7 +142,7 @@ def forecast_item_lists(forecast_payloads: DataFrame) -> DataFrame:
     A response is usable when status is 200, the body is JSON and its
     response.body.items.item is a list (an empty list counts).
     """
-    parsed = forecast_payloads.select(
+    parsed = spread_for_parsing(forecast_payloads).select(
         "nx", "ny", "base_date", "base_time", "fetched_at", "status",
         parse_body(F.col("body"), schemas.FORECAST_BODY).alias("b"),
     )
