@@ -5,21 +5,17 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tests.conftest import reference_sql, rows_of_duckdb, rows_of_spark, same_bag
+from tests.conftest import PACKAGE_DIR, reference_sql, rows_of_duckdb, rows_of_spark, same_bag
 from tunecast.plans import jobs
 
 TABLES = ["grid", "weather_hourly", "forecast_payloads", "chart_payloads", "info_payloads",
           "tag_payloads", "track_catalog", "track_staging", "lyrics_scores"]
 
-QUERIES = [
-    "valid_tracks", "quarantine_tracks", "quarantine_summary", "update_changed", "insert_new",
-    "catalog_upsert", "filter_by_tags", "filter_by_weather", "filter_by_weather_extended",
-    "recent_tracks", "random_tracks", "search_tracks", "query_tracks", "tag_vocabulary_coverage",
-    "classify_weather", "current_weather", "district_weather", "list_districts", "condition_hours",
-    "lyrics_chart", "dedupe_lyrics_chart", "region_headline", "list_regions",
-    "format_chart_metrics", "slots_to_tags", "tag_summary", "table_counts",
-    "recommend_by_weather", "recommend_with_fallback", "recommend_for_district",
-]
+# Every query with a reference SQL file, except those whose input is first landed as CSV.
+QUERIES = sorted(
+    p.stem for p in PACKAGE_DIR.rglob("*.sql")
+    if p.stem not in {"scan_grid", "weather_ingest", "weather_ingest_stream"}
+)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
