@@ -42,7 +42,7 @@ def test_catalog_stream_equals_replay_with_restart(spark, data_dir):
     staging = read_table(spark, root, "track_staging")
     want = rows_of_spark(ingest.catalog_replay(spark, catalog, staging, new_work_dir(spark, "test-replay")))
     work = new_work_dir(spark, "test-catalog-stream")
-    names = ingest.batch_names(staging)
+    names = list(ingest.batch_names(staging))
     landed, ckpt = f"{work}/landed", f"{work}/_ckpt"
     half = max(1, len(names) // 2)
     for name in names[:half]:

@@ -122,7 +122,8 @@ def stage_tracks(entries: DataFrame, info_payloads: DataFrame) -> DataFrame:
     """Chart entries enriched with counts and tags from their latest lookup.
 
     A missing lookup counts as failed. The lookup table is cut to the
-    entries' keys before the latest lookup is chosen.
+    entries' keys before the latest lookup is chosen. Columns of `entries`
+    beyond the five entry columns are carried through at the end.
     """
     keys = entries.select(*KEY).distinct()
     latest = payloads.latest_lookups(info_payloads.join(keys, KEY, "left_semi"))
@@ -137,7 +138,8 @@ def stage_tracks(entries: DataFrame, info_payloads: DataFrame) -> DataFrame:
         *[e[s].alias(s) for s in TAG_SLOTS],
         (missing | F.coalesce(e["failed"], F.lit(True))).alias("failed"),
     ]
-    return joined.select(*cols)
+    extra = [c for c in entries.columns if c not in ("page", "fetched_at", "pos", *KEY)]
+    return joined.select(*cols, *extra)
 
 
 def dead_letters(staged: DataFrame) -> DataFrame:

@@ -36,15 +36,29 @@ def slot_file_name() -> Column:
     )
 
 
-def write_slot_batches(weather: DataFrame, csv_root: str) -> None:
+# Rows one slot file may hold before the slot is split over several writers.
+MAX_ROWS_PER_SLOT_FILE = 2_000_000
+
+
+def write_slot_batches(weather: DataFrame, csv_root: str,
+                       max_rows_per_file: int = MAX_ROWS_PER_SLOT_FILE) -> None:
     """Write each (date, time) slot's rows as one CSV batch with a header.
 
     Files live in `batch_file=weather_data_<date>_<time>.csv` folders; writing a
-    slot again replaces only that slot's file (dynamic partition overwrite).
-    Rows are hash-partitioned by slot so each slot is written by one task.
+    slot again replaces only that slot's files (dynamic partition overwrite).
+    Rows are hash-partitioned by slot so a slot is written by one task as one
+    file; a slot with more than `max_rows_per_file` rows is split by a hash of
+    the district over several writers, so a hot slot never lands in one task.
+    Slot sizes come from one grouped count (one row per slot).
     """
     named = weather.withColumn("batch_file", slot_file_name())
-    files.write_csv(named.repartition("batch_file"), csv_root, partition_by=["batch_file"])
+    sizes = named.groupBy("batch_file").agg(F.count(F.lit(1)).alias("_slot_rows"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("_slot_rows") / F.lit(max_rows_per_file))).cast("int")
+    salted = named.join(sizes, "batch_file").withColumn(
+        "_part", F.pmod(F.xxhash64("level1", "level2"), parts)
+    )
+    out = salted.repartition("batch_file", "_part").drop("_slot_rows", "_part")
+    files.write_csv(out, csv_root, partition_by=["batch_file"])
 
 
 def load_slot_batches(spark: SparkSession, csv_root: str, table_root: str,
@@ -120,10 +134,25 @@ def catalog_upsert(spark: SparkSession, catalog: DataFrame, staging_batches: Dat
     return apply_batch(spark, catalog, batch, batch_name, as_of, out_root, 1)
 
 
-def batch_names(staging_batches: DataFrame) -> list[str]:
-    """Distinct batch names in ascending order (one short string per batch)."""
-    rows = staging_batches.select("batch_name").distinct().orderBy("batch_name").collect()
-    return [r.batch_name for r in rows]
+BATCH_NAME_PAGE = 1000
+
+
+def batch_names(staging_batches: DataFrame, after: str | None = None,
+                page: int = BATCH_NAME_PAGE):
+    """Distinct batch names in ascending order, fetched a page at a time.
+
+    Only `page` names are on the driver at once, however many batches exist.
+    """
+    names = staging_batches.select("batch_name").distinct()
+    last = after
+    while True:
+        chunk = names if last is None else names.filter(F.col("batch_name") > last)
+        rows = chunk.orderBy("batch_name").limit(page).collect()
+        for r in rows:
+            yield r.batch_name
+        if len(rows) < page:
+            return
+        last = rows[-1].batch_name
 
 
 def name_time(batch_name: str) -> dt.datetime:
@@ -137,7 +166,7 @@ def name_time(batch_name: str) -> dt.datetime:
 
 
 def catalog_replay(spark: SparkSession, catalog: DataFrame, staging_batches: DataFrame,
-                   out_root: str, names: list[str] | None = None) -> DataFrame:
+                   out_root: str, names=None) -> DataFrame:
     """Apply every staging batch in batch-name order, one catalog version per batch.
 
     After a stop, the run resumes from the newest complete version: versions
@@ -164,59 +193,111 @@ def catalog_replay(spark: SparkSession, catalog: DataFrame, staging_batches: Dat
 
 # ----------------------------------------------------------------------------- chart runs
 
-RUN_GAP = "10 minutes"
+RUN_GAP_MINUTES = 10
 
 
-def chart_runs(chart_payloads: DataFrame) -> DataFrame:
-    """Chart fetches grouped into runs: one run is a page window fetched in one session.
+def _window_of_page() -> Column:
+    return F.floor((F.col("page") - 1) / payloads.PAGES_PER_RUN).cast("int")
 
-    Returns (window, run_start, run_end); a page belongs to the run of its
-    window whose session contains its fetch time.
-    """
-    w = F.floor((F.col("page") - 1) / payloads.PAGES_PER_RUN).cast("int")
-    sessions = chart_payloads.groupBy(
-        w.alias("window"), F.session_window("fetched_at", RUN_GAP).alias("s")
-    ).agg(F.min("fetched_at").alias("run_start"))
-    return sessions.select("window", "run_start", F.col("s.end").alias("run_end"))
 
+def _bucket(ts: Column) -> Column:
+    """Index of the RUN_GAP_MINUTES-long interval holding a wall-clock time (zone-free)."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    per_day = 24 * 60 // RUN_GAP_MINUTES
+    return days * per_day + F.hour(ts) * (60 // RUN_GAP_MINUTES) + F.floor(F.minute(ts) / RUN_GAP_MINUTES)
 
-def run_entries(chart_payloads: DataFrame, runs: DataFrame) -> DataFrame:
-    """Chart entries tagged with their run's start time."""
-    w = F.floor((F.col("page") - 1) / payloads.PAGES_PER_RUN).cast("int")
-    pages = chart_payloads.withColumn("window", w)
-    tagged = pages.join(runs, "window").filter(
-        (F.col("fetched_at") >= F.col("run_start")) & (F.col("fetched_at") < F.col("run_end"))
-    )
-    entries = payloads.chart_entries(tagged.select("page", "fetched_at", "status", "body"))
-    starts = tagged.select("page", "fetched_at", "run_start")
-    return entries.join(starts, ["page", "fetched_at"])
+
+def chart_runs(chart_payloads: DataFrame) -> DataFrame:
+    """Chart fetches grouped into runs: one run is a page window's fetches in one session
+    (no gap over RUN_GAP_MINUTES). Returns (window, run_start, run_end, batch_name)."""
+    sessions = chart_payloads.groupBy(
+        _window_of_page().alias("window"),
+        F.session_window("fetched_at", f"{RUN_GAP_MINUTES} minutes").alias("s"),
+    ).agg(F.min("fetched_at").alias("run_start"))
+    runs = sessions.select("window", "run_start", F.col("s.end").alias("run_end"))
+    return runs.withColumn("batch_name", run_batch_name(F.col("run_start"), F.col("window")))
 
 
-def staging_batch_name(run_start: dt.datetime, window: int) -> str:
+def run_batch_name(run_start: Column, window: Column) -> Column:
     """track_data_<Seoul time>_<8 hex>; the hex is derived from the run, so a
     rerun of the same run lands under the same name."""
-    import hashlib
-
-    digest = hashlib.md5(f"{run_start.isoformat()}|{window}".encode()).hexdigest()[:8]
-    return f"track_data_{run_start:%Y%m%d_%H%M%S}_{digest}"
+    digest = F.substring(
+        F.md5(F.concat_ws("|", F.date_format(run_start, "yyyyMMddHHmmssSSSSSS"), window.cast("string"))),
+        1, 8,
+    )
+    return F.concat(F.lit("track_data_"), F.date_format(run_start, "yyyyMMdd_HHmmss"), F.lit("_"), digest)
 
 
-def ingest_run(spark: SparkSession, staged: DataFrame, run_start: dt.datetime, base: DataFrame,
-               out_root: str, seq: int, batch_name: str) -> DataFrame:
-    """Land, stage and upsert one run's staged entries; dead-letter failed lookups.
+def run_entries(chart_payloads: DataFrame, runs: DataFrame) -> DataFrame:
+    """Chart entries tagged with their run (window, run_start, batch_name).
 
-    The staged batch is written once as Snappy Parquet and read back, so the
-    three outputs (catalog, quarantine, dead letters) share one enrichment.
+    Pages find their run with an equi-join on (window, time bucket) against the
+    runs exploded over the buckets they cover, then a range filter; a run
+    covers few buckets, so no page is paired with many runs.
     """
-    name = batch_name
-    landed = f"{out_root}/landed/{name}"
-    if not fs.is_complete(spark, landed):
-        files.write_parquet(staged.select(*STAGING_COLUMNS, "failed", "fetched_at"), landed)
-    batch = spark.read.parquet(landed)
-    dead = lookups.dead_letters(batch)
-    files.write_parquet(dead, f"{out_root}/dead_letter/batch={name}", mode="overwrite")
-    staging = files.load_staging(spark, landed, f"{out_root}/staging")
-    return apply_batch(spark, base, staging, name, run_start, out_root, seq)
+    covered = runs.withColumn(
+        "bucket", F.explode(F.sequence(_bucket(F.col("run_start")), _bucket(F.col("run_end"))))
+    )
+    pages = chart_payloads.withColumn("window", _window_of_page()).withColumn(
+        "bucket", _bucket(F.col("fetched_at"))
+    )
+    tagged = pages.join(covered, ["window", "bucket"]).filter(
+        (F.col("fetched_at") >= F.col("run_start")) & (F.col("fetched_at") < F.col("run_end"))
+    )
+    entries = payloads.chart_entries(tagged.select("page", "fetched_at", "status", "body"))
+    keys = tagged.select("page", "fetched_at", "window", "run_start", "batch_name")
+    return entries.join(keys, ["page", "fetched_at"])
+
+
+def land_runs(spark: SparkSession, entries: DataFrame, info_payloads: DataFrame,
+              landed_root: str, dead_root: str) -> DataFrame:
+    """Enrich every run's entries once, land them as Snappy Parquet batches (one folder
+    per batch name) and write the dead letters; returns the landed rows."""
+    if not fs.is_complete(spark, landed_root):
+        staged = lookups.stage_tracks(entries, info_payloads)
+        files.write_parquet(
+            staged.select("batch_name", *STAGING_COLUMNS, "failed", "fetched_at"),
+            landed_root, mode="overwrite", partition_by=["batch_name"],
+        )
+    landed = spark.read.parquet(landed_root)
+    files.write_parquet(lookups.dead_letters(landed), dead_root, mode="overwrite")
+    return landed
+
+
+def apply_runs(spark: SparkSession, runs: DataFrame, landed_root: str, initial: DataFrame,
+               out_root: str) -> DataFrame:
+    """Stage and upsert landed runs one at a time in fetch order; skip runs already applied.
+
+    Run names are fetched a page at a time, so the driver never holds them all.
+    """
+    catalog_root = f"{out_root}/catalog"
+    versions = version_dirs(spark, catalog_root)
+    applied = {v.split("_", 1)[1] for v in versions}
+    current = read_catalog(spark, f"{catalog_root}/{versions[-1]}") if versions else initial
+    seq = len(versions)
+    ordered = runs.select("run_start", "window", "batch_name")
+    for run in _paged(ordered, ["run_start", "window"]):
+        if run.batch_name in applied:
+            continue
+        landed = f"{landed_root}/batch_name={run.batch_name}"
+        if not fs.exists(spark, landed):
+            continue
+        staging = files.load_staging(spark, landed, f"{out_root}/staging")
+        seq += 1
+        current = apply_batch(spark, current, staging, run.batch_name, run.run_start, out_root, seq)
+        applied.add(run.batch_name)
+    return current
+
+
+def _paged(df: DataFrame, order: list[str], page: int = BATCH_NAME_PAGE):
+    """Rows of a small ordered listing, fetched `page` rows at a time."""
+    offset = 0
+    while True:
+        rows = df.orderBy(*order).offset(offset).limit(page).collect()
+        yield from rows
+        if len(rows) < page:
+            return
+        offset += page
 
 
 def track_ingest(spark: SparkSession, chart_payloads: DataFrame, info_payloads: DataFrame,
@@ -226,12 +307,7 @@ def track_ingest(spark: SparkSession, chart_payloads: DataFrame, info_payloads:
     Returns the next catalog.
     """
     runs = chart_runs(chart_payloads)
-    picked = runs.orderBy("run_start", "window").offset(run_index).limit(1).collect()
-    if not picked:
-        return catalog
-    run = picked[0]
-    one = runs.filter((F.col("window") == run.window) & (F.col("run_start") == run.run_start))
-    entries = run_entries(chart_payloads, one)
-    staged = lookups.stage_tracks(entries, info_payloads)
-    name = staging_batch_name(run.run_start, run.window)
-    return ingest_run(spark, staged, run.run_start, catalog, out_root, 1, name)
+    picked = runs.orderBy("run_start", "window").offset(run_index).limit(1)
+    entries = run_entries(chart_payloads, picked)
+    land_runs(spark, entries, info_payloads, f"{out_root}/landed", f"{out_root}/dead_letter")
+    return apply_runs(spark, picked, f"{out_root}/landed", catalog, out_root)

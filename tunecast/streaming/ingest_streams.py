@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tunecast.functions import schemas
 from tunecast.operators.weather import forecast_weather
 from tunecast.plans import ingest
-from tunecast.operators import lookups
 from tunecast.sources import files
 
 
@@ -77,29 +76,27 @@ def stream_catalog_upserts(spark: SparkSession, staging_folder: str, catalog: Da
     source = _file_stream(spark, staging_folder, schemas.STAGING_BATCHES, glob, files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        names = ingest.batch_names(batch)
-        if not names:
+        if batch.isEmpty():
             return
         staged_root = f"{out_root}/stream_batches/batch_id={batch_id}"
         files.write_parquet(batch, staged_root, mode="overwrite", partition_by=["batch_name"])
         staged = spark.read.parquet(staged_root)
-        for name in names:
-            _apply_named(spark, catalog, staged.filter(F.col("batch_name") == name), name,
-                         ingest.name_time(name), out_root)
+        versions = ingest.version_dirs(spark, f"{out_root}/catalog")
+        applied = {v.split("_", 1)[1] for v in versions}
+        current = latest_catalog(spark, catalog, out_root, versions)
+        seq = len(versions)
+        for name in ingest.batch_names(staged):
+            if name in applied:
+                continue
+            seq += 1
+            current = ingest.apply_batch(spark, current, staged.filter(F.col("batch_name") == name),
+                                         name, ingest.name_time(name), out_root, seq)
+            applied.add(name)
 
     _run(source, handle, checkpoint)
     return latest_catalog(spark, catalog, out_root)
 
 
-def _apply_named(spark: SparkSession, initial: DataFrame, batch: DataFrame, name: str, as_of,
-                 out_root: str) -> None:
-    versions = ingest.version_dirs(spark, f"{out_root}/catalog")
-    if any(v.split("_", 1)[1] == name for v in versions):
-        return
-    base = latest_catalog(spark, initial, out_root, versions)
-    ingest.apply_batch(spark, base, batch, name, as_of, out_root, len(versions) + 1)
-
-
 def latest_catalog(spark: SparkSession, initial: DataFrame, out_root: str,
                    versions: list[str] | None = None) -> DataFrame:
     versions = ingest.version_dirs(spark, f"{out_root}/catalog") if versions is None else versions
@@ -113,23 +110,21 @@ def stream_chart_runs(spark: SparkSession, chart_folder: str, info_payloads: Dat
                       glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Apply every landed chart run in fetch order: stage, upsert, quarantine, dead-letter.
 
-    A run's staging batch is named after its start time, so a run already
-    applied before a stop is skipped after the restart.
+    Each micro-batch enriches all of its runs in one pass and lands them per
+    batch name; the upserts then run in fetch order. A run's batch name is
+    derived from the run, so a run applied before a stop is skipped after the
+    restart and a replayed micro-batch overwrites only its own landed files.
     """
     source = _file_stream(spark, chart_folder, schemas.CHART_PAYLOADS, glob, files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         runs = ingest.chart_runs(batch)
-        run_list = runs.orderBy("run_start", "window").collect()
-        for run in run_list:
-            name = ingest.staging_batch_name(run.run_start, run.window)
-            versions = ingest.version_dirs(spark, f"{out_root}/catalog")
-            if any(v.split("_", 1)[1] == name for v in versions):
-                continue
-            one = runs.filter((F.col("window") == run.window) & (F.col("run_start") == run.run_start))
-            staged = lookups.stage_tracks(ingest.run_entries(batch, one), info_payloads)
-            base = latest_catalog(spark, catalog, out_root, versions)
-            ingest.ingest_run(spark, staged, run.run_start, base, out_root, len(versions) + 1, name)
+        landed_root = f"{out_root}/landed/batch_id={batch_id}"
+        ingest.land_runs(spark, ingest.run_entries(batch, runs), info_payloads, landed_root,
+                         f"{out_root}/dead_letter/batch_id={batch_id}")
+        ingest.apply_runs(spark, runs, landed_root, catalog, out_root)
 
     _run(source, handle, checkpoint)
     return latest_catalog(spark, catalog, out_root)
