@@ -155,3 +155,31 @@ def test_replay_matches_sequential_rules_and_resumes(spark):
     # A second run over the same folder resumes from the complete versions and changes nothing.
     again = rows_of_spark(ingest.catalog_replay(spark, _catalog(spark, catalog_rows), staging, out_root))
     assert same_bag(again, want)
+
+
+def test_upserting_a_batch_twice_changes_nothing(spark):
+    from hypothesis import given, settings, strategies as st
+
+    row = st.tuples(st.sampled_from(["A", "B", "a", "", " "]), st.sampled_from(["x", "y", ""]),
+                    st.one_of(st.none(), st.integers(-1, 3)), st.one_of(st.none(), st.integers(-1, 3)),
+                    st.one_of(st.none(), st.sampled_from(["pop", "", " rock"])))
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(row, max_size=6, unique_by=lambda r: (r[0], r[1])))
+    def check(rows):
+        staging = _staging(spark, rows)
+        once = cat.upsert_catalog(_catalog(spark), staging, AS_OF)
+        once = spark.createDataFrame(once.collect(), schemas.CATALOG)
+        twice = rows_of_spark(cat.upsert_catalog(once, staging, AS_OF))
+        assert same_bag(twice, rows_of_spark(once))
+
+    check()
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    _, _, staging = _replay_input(spark)
+    catalog_rows = _replay_input(spark)[0]
+    base = _catalog(spark, catalog_rows)
+    a = rows_of_spark(cat.upsert_catalog(base.repartition(1), staging.repartition(1), AS_OF))
+    b = rows_of_spark(cat.upsert_catalog(base.repartition(5), staging.repartition(7), AS_OF))
+    assert same_bag(a, b)

@@ -53,3 +53,29 @@ def test_catalog_stream_equals_replay_with_restart(spark, data_dir):
     got = ingest_streams.stream_catalog_upserts(spark, landed, catalog, work, ckpt, files_per_trigger=1)
     assert same_bag(rows_of_spark(got), want)
     assert len(ingest.version_dirs(spark, f"{work}/catalog")) == len(names)
+
+
+def test_chart_run_stream_applies_each_run_once_across_restarts(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    charts = read_table(spark, root, "chart_payloads")
+    info = read_table(spark, root, "info_payloads")
+    catalog = read_table(spark, root, "track_catalog")
+    incoming = new_work_dir(spark, "test-run-stream-in")
+    work = new_work_dir(spark, "test-run-stream")
+    landed, ckpt = incoming, f"{work}/_ckpt"
+    # Cut the landed files between two runs: a run's pages land together.
+    starts = [r.run_start for r in ingest.chart_runs(charts).orderBy("run_start").collect()]
+    cut = starts[len(starts) // 2]
+    _land(charts.filter(F.col("fetched_at") < cut), landed)
+    ingest_streams.stream_chart_runs(spark, landed, info, catalog, work, ckpt, files_per_trigger=1)
+    _land(charts.filter(F.col("fetched_at") >= cut), landed)
+    got = ingest_streams.stream_chart_runs(spark, landed, info, catalog, work, ckpt, files_per_trigger=1)
+    # The same runs applied in one batch pass, in fetch order, give the same catalog.
+    batch_root = new_work_dir(spark, "test-run-batch")
+    runs = ingest.chart_runs(charts)
+    ingest.land_runs(spark, ingest.run_entries(charts, runs), info, f"{batch_root}/landed",
+                     f"{batch_root}/dead_letter")
+    want = ingest.apply_runs(spark, runs, f"{batch_root}/landed", catalog, batch_root)
+    assert same_bag(rows_of_spark(got), rows_of_spark(want))
+    n_runs = runs.count()
+    assert len(ingest.version_dirs(spark, f"{work}/catalog")) == n_runs
