@@ -15,6 +15,7 @@ from tunecast.functions import schemas
 from tunecast.functions.text import format_pattern
 from tunecast.functions.vocabulary import TAG_SLOTS
 from tunecast.sources import payloads
+from tunecast.plans.joins import by_size_bound
 from tunecast.sources.payloads import is_ok_status, parse_body
 
 KEY = ["artist", "title"]
@@ -52,22 +53,34 @@ def pick_album_image(info_payloads: DataFrame) -> DataFrame:
     return payloads.spread_for_parsing(info_payloads).select("artist", "title", "fetched_at", image)
 
 
-def latest_links(info_payloads: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+def latest_links(info_payloads: DataFrame, keys: DataFrame | None = None,
+                 bound_rows: int | None = None) -> DataFrame:
     """(artist, title, image_url, artist_url, track_url) from each key's latest lookup.
 
     With `keys`, only lookups of those keys are read (semi join first), so a
-    small result set never pays for the whole lookup table.
+    small result set never pays for the whole lookup table; when the caller
+    knows the keys are at most `bound_rows` (a top-k result), they are broadcast.
     """
     src = info_payloads
     if keys is not None:
-        src = src.join(keys.select(*KEY).distinct(), KEY, "left_semi")
+        wanted = keys.select(*KEY).distinct()
+        if bound_rows is not None:
+            wanted = by_size_bound(wanted, bound_rows)
+        src = src.join(wanted, KEY, "left_semi")
     latest = payloads.latest_lookups(src)
     return latest.select(*KEY, *link_fields(F.col("status"), F.col("body")))
 
 
-def attach_links(rows: DataFrame, info_payloads: DataFrame, key_filter: bool = True) -> DataFrame:
-    """Add the three links to each row by its exact (artist, title); '' without a lookup."""
-    links = latest_links(info_payloads, rows if key_filter else None)
+def attach_links(rows: DataFrame, info_payloads: DataFrame, key_filter: bool = True,
+                 bound_rows: int | None = None) -> DataFrame:
+    """Add the three links to each row by its exact (artist, title); '' without a lookup.
+
+    `bound_rows` states that `rows` has at most that many rows (e.g. a chart's
+    limit); the lookups are then cut to those keys through a broadcast.
+    """
+    links = latest_links(info_payloads, rows if key_filter else None, bound_rows)
+    if bound_rows is not None:
+        links = by_size_bound(links, bound_rows)
     joined = rows.join(links, KEY, "left")
     return joined.select(
         *rows.columns, *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LINK_COLUMNS]
@@ -76,8 +89,8 @@ def attach_links(rows: DataFrame, info_payloads: DataFrame, key_filter: bool = T
 
 def tags_to_slots(info_payloads: DataFrame) -> DataFrame:
     """Five tag slots from each lookup's tag list (status ignored)."""
-    b = parse_body(F.col("body"), schemas.INFO_TAGS_BODY)
-    parsed = payloads.spread_for_parsing(info_payloads).select("artist", "title", "fetched_at", b.alias("b"))
+    rows = payloads.spread_for_parsing(info_payloads).select("artist", "title", "fetched_at", "body")
+    parsed = payloads.with_parsed(rows, "body", schemas.INFO_TAGS_BODY)
     tags = F.col("b.track.toptags.tag")
     return parsed.filter(F.col(f"b.{schemas.CORRUPT}").isNull() & tags.isNotNull()).select(
         "artist", "title", "fetched_at",

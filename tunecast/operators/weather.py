@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunecast.functions import weather as wx
 from tunecast.sources import payloads
+from tunecast.sources.tables import spread_small_input
 
 SLOT_COLUMNS = ("nx", "ny", "base_date", "base_time", "fetched_at")
 WEATHER_COLUMNS = ("level1", "level2", "date", "time", *wx.MEASURES)
@@ -67,13 +68,8 @@ def pivot_items(lists: DataFrame, keys: list[str]) -> DataFrame:
 
     Works on the list inside each row (no shuffle); RN1 is cleaned.
     """
-    cols = [F.col(k) for k in keys]
-    for m in wx.MEASURES:
-        value = last_value_of("items", m.upper())
-        if m == "rn1":
-            value = wx.clean_precipitation(value)
-        cols.append(value.alias(m))
-    return lists.select(*cols)
+    raw = lists.select(*keys, *[last_value_of("items", m.upper()).alias(m) for m in wx.MEASURES])
+    return raw.withColumn("rn1", wx.clean_precipitation(F.col("rn1")))
 
 
 def pivot_forecast(forecast_payloads: DataFrame) -> DataFrame:
@@ -141,7 +137,8 @@ def latest_slot_rows(weather: DataFrame) -> DataFrame:
         F.col("date"), F.col("time"),
         *[(-F.col(m)).alias(m) for m in wx.MEASURES],
     )
-    best = weather.groupBy("level1", "level2").agg(F.max(key).alias("k"))
+    spread = spread_small_input(weather, ["level1", "level2"])
+    best = spread.groupBy("level1", "level2").agg(F.max(key).alias("k"))
     return best.select(
         "level1", "level2", F.col("k.date").alias("date"), F.col("k.time").alias("time"),
         *[(-F.col(f"k.{m}")).alias(m) for m in wx.MEASURES],
@@ -192,7 +189,8 @@ def condition_hours(weather: DataFrame) -> DataFrame:
     partial results on the map side.
     """
     key = F.struct(*[F.col(m) for m in wx.MEASURES])
-    slots = weather.groupBy("level1", "level2", "date", "time").agg(F.min(key).alias("k"))
+    spread = spread_small_input(weather, ["level1", "level2"])
+    slots = spread.groupBy("level1", "level2", "date", "time").agg(F.min(key).alias("k"))
     classified = slots.select(
         "level1", "level2", "date",
         wx.condition(F.col("k.pty"), F.col("k.t1h"), F.col("k.wsd"), F.col("k.sky")).alias("condition"),

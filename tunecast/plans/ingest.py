@@ -120,10 +120,10 @@ def apply_batch(spark: SparkSession, base: DataFrame, batch: DataFrame, batch_na
     path = f"{catalog_root}/{name}"
     if not fs.is_complete(spark, path):
         batch = batch.select(*STAGING_COLUMNS)
-        nxt = cat.upsert_catalog(base, batch, as_of)
-        publish_version(nxt, catalog_root, name)
+        # Side output first: a version is complete only once everything of its batch is written.
         bad = cat.quarantine_tracks(batch, as_of)
         files.write_parquet(bad, f"{out_root}/quarantine/batch={batch_name}", mode="overwrite")
+        publish_version(cat.upsert_catalog(base, batch, as_of), catalog_root, name)
     return read_catalog(spark, path)
 
 

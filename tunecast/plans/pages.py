@@ -27,7 +27,7 @@ def search_service(catalog: DataFrame, info_payloads: DataFrame, query: str,
     hits = search.search_tracks(catalog, query, limit)
     with_tags = hits.select("rank", "artist", "title", "play_cnt", "listener_cnt",
                             slots_to_tags().alias("tags"))
-    return attach_links(with_tags, info_payloads).select(*charts.CHART_COLUMNS)
+    return attach_links(with_tags, info_payloads, bound_rows=limit).select(*charts.CHART_COLUMNS)
 
 
 def chart_snapshot(spark: SparkSession, catalog: DataFrame, info_payloads: DataFrame,

@@ -3,8 +3,8 @@
 Plan: the catalog is scanned once; every row explodes into the conditions
 its tags suit (literal keyword expressions, no join), and the newest
 `limit` rows are kept per condition with a per-group limit applied before
-the shuffle. That leaves at most (conditions + 1) x limit rows, a bound
-fixed by the parameters, which are enriched (tags, links) and broadcast to
+the shuffle. That leaves at most conditions x limit rows, a bound fixed
+by the parameters, which are enriched (tags, links) and broadcast to
 the districts' current conditions in one equi-join. Ranking happens before
 districts are joined, so the plan never builds districts x catalog.
 """
@@ -110,7 +110,7 @@ def recommendation_service(weather: DataFrame, catalog: DataFrame, info_payloads
     lists = recommendation_lists(catalog, limit, fallback=True)
     track_rows = lists.filter(F.col("rank") > 0)
     enriched = attach_links(
-        track_rows.withColumn("tags", slots_to_tags()), info_payloads
+        track_rows.withColumn("tags", slots_to_tags()), info_payloads, bound_rows=_bound(limit)
     )
     message_rows = lists.filter(F.col("rank") == 0).select(
         *lists.columns, F.lit(None).cast("array<string>").alias("tags"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunecast.functions import schemas
+from tunecast.sources.tables import spread_small_input
 
 # A chart run reads three consecutive pages of 50 and wraps after 67 runs.
 PAGES_PER_RUN = 3
@@ -19,17 +20,18 @@ RUNS_PER_CYCLE = 67
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before JSON parsing when the scan gives fewer tasks.
+    """Spread rows over all cores before JSON parsing when the scan gives fewer tasks."""
+    return spread_small_input(df)
 
-    Parsing is CPU-bound; a table stored as one large row group is read by a
-    single task. Large inputs already have at least as many splits as cores and
-    are left alone, so no shuffle is added at scale.
+
+def with_parsed(df: DataFrame, body: str, schema: str, name: str = "b") -> DataFrame:
+    """Add the parsed body as one column, parsed exactly once per row.
+
+    Filters on the parsed value would otherwise be pushed below the projection
+    and parse the body again; a one-element explode keeps the parse in one
+    place (filters on its output cannot move below it).
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.select("*", F.explode(F.array(parse_body(F.col(body), schema))).alias(name))
 
 
 def parse_body(body: Column, schema: str) -> Column:
@@ -102,9 +104,7 @@ def tag_entries(tag_payloads: DataFrame, start_page: int = 1, end_page: int = 2)
         ["tag", "page"],
         [F.col("fetched_at").desc_nulls_last(), F.col("body").desc_nulls_last()],
     )
-    parsed = pages.select(
-        "tag", "page", "status", parse_body(F.col("body"), schemas.TAG_BODY).alias("b")
-    )
+    parsed = with_parsed(pages.select("tag", "page", "status", "body"), "body", schemas.TAG_BODY)
     usable = parsed.filter(
         F.coalesce(F.col("status") == 200, F.lit(False))
         & F.col("b").isNotNull()
@@ -142,10 +142,10 @@ def forecast_item_lists(forecast_payloads: DataFrame) -> DataFrame:
     A response is usable when status is 200, the body is JSON and its
     response.body.items.item is a list (an empty list counts).
     """
-    parsed = spread_for_parsing(forecast_payloads).select(
-        "nx", "ny", "base_date", "base_time", "fetched_at", "status",
-        parse_body(F.col("body"), schemas.FORECAST_BODY).alias("b"),
+    rows = spread_for_parsing(forecast_payloads).select(
+        "nx", "ny", "base_date", "base_time", "fetched_at", "status", "body"
     )
+    parsed = with_parsed(rows, "body", schemas.FORECAST_BODY)
     return parsed.filter(
         F.coalesce(F.col("status") == 200, F.lit(False))
         & F.col(f"b.{schemas.CORRUPT}").isNull()

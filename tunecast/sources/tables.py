@@ -37,6 +37,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer tasks than cores.
+
+    A small table stored as one large row group is read by a single task, so
+    CPU-heavy work after it (JSON parsing, sorting aggregations) would run on
+    one core. Such input is repartitioned: by `keys` when the next step groups
+    by them (the grouping then needs no further exchange), else round-robin.
+    Input with at least as many splits as cores, i.e. any large table, is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
