@@ -183,3 +183,24 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = rows_of_spark(cat.upsert_catalog(base.repartition(1), staging.repartition(1), AS_OF))
     b = rows_of_spark(cat.upsert_catalog(base.repartition(5), staging.repartition(7), AS_OF))
     assert same_bag(a, b)
+
+
+def test_table_counts_reports_missing_tables(spark, data_dir):
+    from tunecast.plans import jobs
+
+    out = {r.table_name: (r.present, r.row_count)
+           for r in jobs.table_counts(spark, str(data_dir / "sf0.001"), ("track_catalog", "no_such_table")).collect()}
+    assert out["no_such_table"] == (False, None)
+    assert out["track_catalog"][0] is True and out["track_catalog"][1] > 0
+
+
+def test_search_needs_two_characters(spark):
+    from tunecast.operators import search
+
+    for bad in ("", "a", None):
+        try:
+            search.search_tracks(_catalog(spark), bad)
+        except ValueError:
+            continue
+        raise AssertionError("expected ValueError")
+    assert search.search_tracks(_catalog(spark), "po").count() == 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunecast.functions.text import CATALOG_COLUMNS, STAGING_COLUMNS
 from tunecast.functions.vocabulary import TAG_SLOTS
-from tunecast.plans.joins import semi_join_small
+from tunecast.plans.joins import bounded_broadcast, semi_join_small
 
 KEY = ["artist", "title"]
 
@@ -28,12 +28,6 @@ def as_column(value) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def batch_time(batch_name: Column) -> Column:
-    """The Seoul wall-clock time in a batch name `track_data_yyyyMMdd_HHmmss_<hex>`."""
-    stamp = F.regexp_extract(batch_name, r"(\d{8}_\d{6})", 1)
-    return F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss"))
-
-
 def _present(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
@@ -105,7 +99,9 @@ def update_changed(catalog: DataFrame, staging: DataFrame, as_of) -> DataFrame:
     src = reduce_batch(staging).select(
         *KEY, *[F.col(c).alias(f"_s_{c}") for c in ("play_cnt", "listener_cnt", *TAG_SLOTS)]
     )
-    joined = catalog.join(src, KEY, "left")
+    # A batch is small next to the catalog: broadcast it (after a row-count
+    # check) so the catalog is updated in place without being shuffled.
+    joined = catalog.join(bounded_broadcast(src), KEY, "left")
     changed = F.coalesce(
         (F.col("play_cnt") != F.col("_s_play_cnt")) | (F.col("listener_cnt") != F.col("_s_listener_cnt")),
         F.lit(False),
@@ -126,8 +122,8 @@ def insert_new(catalog: DataFrame, staging: DataFrame, as_of) -> DataFrame:
     """Valid batch rows whose exact key is in no catalog row, stamped with as_of.
 
     The catalog side is first reduced to the keys the batch mentions (a semi
-    join against the batch's keys), so the anti join never shuffles the whole
-    catalog against a small batch.
+    join against the batch's broadcast keys), so the anti join never shuffles
+    the whole catalog against a small batch.
     """
     valid = valid_tracks(staging)
     batch_keys = valid.select(*KEY).distinct()
@@ -146,7 +142,3 @@ def batch_rows(staging_batches: DataFrame, batch_name) -> DataFrame:
     name = batch_name if isinstance(batch_name, Column) else F.lit(batch_name)
     return staging_batches.filter(F.col("batch_name") == name)
 
-
-def first_batch_name(staging_batches: DataFrame) -> Column:
-    """The smallest batch name, as a scalar subquery column (no driver round trip)."""
-    return staging_batches.select(F.min("batch_name")).scalar()

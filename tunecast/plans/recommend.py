@@ -52,16 +52,18 @@ def recommendation_lists(catalog: DataFrame, limit: int = 10, seed: str | None =
     keys = catalog.sparkSession.createDataFrame(
         [(k,) for k in CONDITIONS], "key string"
     )
-    unmatched = keys.join(matched.select("key").distinct(), "key", "left_anti")
+    # Every table below has at most one row per condition (or FALLBACK_SIZE per
+    # condition), so the joins broadcast by construction.
+    unmatched = keys.join(F.broadcast(matched.select("key").distinct()), "key", "left_anti")
     newest = top_k(catalog, newest_first(), FALLBACK_SIZE)
     # The newest rows are repeated once per unmatched key by exploding the key
     # list, which keeps the fallback an equi-join on a bounded table.
     newest_by_key = newest.select(
         F.explode(F.array(*[F.lit(k) for k in CONDITIONS])).alias("key"),
         *newest.columns,
-    ).join(unmatched, "key", "left_semi")
+    ).join(F.broadcast(unmatched), "key", "left_semi")
     has_rows = newest_by_key.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-    messages = unmatched.join(has_rows, "key", "left").select(
+    messages = unmatched.join(F.broadcast(has_rows), "key", "left").select(
         "key",
         F.lit(0).alias("rank"),
         F.when(F.col("_n").isNull(), "empty_catalog").otherwise("no_match").alias("message"),
