@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunecast.functions.text import CATALOG_COLUMNS, STAGING_COLUMNS
 from tunecast.functions.vocabulary import TAG_SLOTS
-from tunecast.plans.joins import bounded_broadcast, semi_join_small
+from tunecast.plans.joins import DEFAULT_BROADCAST_ROWS
 
 KEY = ["artist", "title"]
 
@@ -90,18 +90,26 @@ def reduce_batch(staging: DataFrame) -> DataFrame:
     )
 
 
-def update_changed(catalog: DataFrame, staging: DataFrame, as_of) -> DataFrame:
+def batch_is_small(staging: DataFrame) -> bool:
+    """Whether a staging batch has few enough rows to broadcast (counts at most the bound + 1)."""
+    return staging.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+
+
+def update_changed(catalog: DataFrame, staging: DataFrame, as_of,
+                   small_batch: bool | None = None) -> DataFrame:
     """The catalog with rows whose counts differ from the batch's source row overwritten.
 
     No validation: a failed lookup (0, 0, no tags) overwrites too. A NULL on
     either side is not a difference. Every catalog row is output once.
+    `small_batch` is the result of `batch_is_small` when the caller knows it.
     """
     src = reduce_batch(staging).select(
         *KEY, *[F.col(c).alias(f"_s_{c}") for c in ("play_cnt", "listener_cnt", *TAG_SLOTS)]
     )
     # A batch is small next to the catalog: broadcast it (after a row-count
     # check) so the catalog is updated in place without being shuffled.
-    joined = catalog.join(bounded_broadcast(src), KEY, "left")
+    small = batch_is_small(staging) if small_batch is None else small_batch
+    joined = catalog.join(F.broadcast(src) if small else src, KEY, "left")
     changed = F.coalesce(
         (F.col("play_cnt") != F.col("_s_play_cnt")) | (F.col("listener_cnt") != F.col("_s_listener_cnt")),
         F.lit(False),
@@ -118,7 +126,8 @@ def update_changed(catalog: DataFrame, staging: DataFrame, as_of) -> DataFrame:
     return joined.select(*cols)
 
 
-def insert_new(catalog: DataFrame, staging: DataFrame, as_of) -> DataFrame:
+def insert_new(catalog: DataFrame, staging: DataFrame, as_of,
+               small_batch: bool | None = None) -> DataFrame:
     """Valid batch rows whose exact key is in no catalog row, stamped with as_of.
 
     The catalog side is first reduced to the keys the batch mentions (a semi
@@ -127,14 +136,22 @@ def insert_new(catalog: DataFrame, staging: DataFrame, as_of) -> DataFrame:
     """
     valid = valid_tracks(staging)
     batch_keys = valid.select(*KEY).distinct()
-    known = semi_join_small(catalog.select(*KEY), batch_keys, KEY).distinct()
-    fresh = valid.join(known, KEY, "left_anti")
+    small = batch_is_small(staging) if small_batch is None else small_batch
+    # Distinct keys of the catalog that the batch mentions: at most the batch's
+    # own keys (a key repeated in the catalog collapses map-side).
+    known = catalog.select(*KEY).join(
+        F.broadcast(batch_keys) if small else batch_keys, KEY, "left_semi"
+    ).distinct()
+    fresh = valid.join(F.broadcast(known) if small else known, KEY, "left_anti")
     return fresh.select(*STAGING_COLUMNS, as_column(as_of).alias("load_time"))
 
 
 def upsert_catalog(catalog: DataFrame, staging: DataFrame, as_of) -> DataFrame:
     """The next catalog: updated-or-untouched rows plus new valid rows. Never deletes."""
-    return update_changed(catalog, staging, as_of).unionByName(insert_new(catalog, staging, as_of))
+    small = batch_is_small(staging)
+    return update_changed(catalog, staging, as_of, small).unionByName(
+        insert_new(catalog, staging, as_of, small)
+    )
 
 
 def batch_rows(staging_batches: DataFrame, batch_name) -> DataFrame:
