@@ -70,3 +70,14 @@ def test_dedupe_chart_keeps_best_rank(spark):
               "tags array<string>, image_url string, artist_url string, track_url string")
     out = [(r.pos, r.old_rank, r.top_tags) for r in charts.dedupe_chart(df).orderBy("pos").collect()]
     assert out == [(1, 1, "p q r"), (2, 2, "N/A")]
+
+
+def test_global_positions_over_many_partitions(spark):
+    from tunecast.operators.ranking import global_positions
+
+    names = [f"n{i:03d}" for i in range(57)] + [None, "", "é", "Z"]
+    df = spark.createDataFrame([(n,) for n in names], "name string").repartition(5)
+    got = [(r.pos, r.name) for r in global_positions(df, [F.col("name").asc_nulls_last()], partitions=4)
+           .orderBy("pos").collect()]
+    expected = sorted((n for n in names if n is not None), key=lambda s: s.encode("utf-8")) + [None]
+    assert got == list(enumerate(expected, start=1))

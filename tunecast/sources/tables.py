@@ -48,8 +48,13 @@ def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFram
     returned unchanged, so no shuffle is added at scale.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. Spark Connect) keep the scan as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
