@@ -11,11 +11,8 @@ from tunecast.plans import jobs
 TABLES = ["grid", "weather_hourly", "forecast_payloads", "chart_payloads", "info_payloads",
           "tag_payloads", "track_catalog", "track_staging", "lyrics_scores"]
 
-# Every query with a reference SQL file, except those whose input is first landed as CSV.
-QUERIES = sorted(
-    p.stem for p in PACKAGE_DIR.rglob("*.sql")
-    if p.stem not in {"scan_grid", "weather_ingest", "weather_ingest_stream"}
-)
+# Every query with a reference SQL file beside its code.
+QUERIES = sorted(p.stem for p in PACKAGE_DIR.rglob("*.sql"))
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
