@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunecast.functions.text import CATALOG_COLUMNS, STAGING_COLUMNS
 from tunecast.functions.vocabulary import TAG_SLOTS
-from tunecast.plans.joins import DEFAULT_BROADCAST_ROWS
+from tunecast.plans.joins import fits_broadcast
 
 KEY = ["artist", "title"]
 
@@ -91,8 +91,8 @@ def reduce_batch(staging: DataFrame) -> DataFrame:
 
 
 def batch_is_small(staging: DataFrame) -> bool:
-    """Whether a staging batch has few enough rows to broadcast (counts at most the bound + 1)."""
-    return staging.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+    """Whether a staging batch has few enough rows to broadcast."""
+    return fits_broadcast(staging)
 
 
 def update_changed(catalog: DataFrame, staging: DataFrame, as_of,

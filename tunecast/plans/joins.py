@@ -1,9 +1,9 @@
 """Join helpers that broadcast a side only behind a checked size bound.
 
 A broadcast copies a table to every executor, so it is only safe when its
-size is known to be small. `bounded_broadcast` checks a row count against
-a limit at run time and otherwise leaves the join to Spark's shuffle join
-(with AQE free to convert it later from real statistics).
+size is known to be small. `fits_broadcast` checks a row count against a
+limit at run time, and callers otherwise leave the join to Spark's shuffle
+join (with AQE free to convert it later from real statistics).
 """
 
 from __future__ import annotations
@@ -15,19 +15,9 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
-
-    Counting reads only as far as `max_rows + 1` rows.
-    """
-    probe = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if probe <= max_rows else df
-
-
-def semi_join_small(big: DataFrame, small: DataFrame, keys: list[str],
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows of `big` whose key appears in `small`, broadcasting `small` when bounded."""
-    return big.join(bounded_broadcast(small, max_rows), keys, "left_semi")
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether `df` has at most `max_rows` rows; counting stops after `max_rows + 1`."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def by_size_bound(df: DataFrame, bound_rows: int) -> DataFrame:
