@@ -244,9 +244,10 @@ def run_entries(chart_payloads: DataFrame, runs: DataFrame) -> DataFrame:
     tagged = pages.join(covered, ["window", "bucket"]).filter(
         (F.col("fetched_at") >= F.col("run_start")) & (F.col("fetched_at") < F.col("run_end"))
     )
-    entries = payloads.chart_entries(tagged.select("page", "fetched_at", "status", "body"))
-    keys = tagged.select("page", "fetched_at", "window", "run_start", "batch_name")
-    return entries.join(keys, ["page", "fetched_at"])
+    run_keys = ["window", "run_start", "batch_name"]
+    return payloads.chart_entries(
+        tagged.select("page", "fetched_at", "status", "body", *run_keys), keep=run_keys
+    )
 
 
 def land_runs(spark: SparkSession, entries: DataFrame, info_payloads: DataFrame,

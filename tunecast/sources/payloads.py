@@ -51,27 +51,30 @@ def run_pages(run_no: int) -> tuple[int, int]:
     return first, first + PAGES_PER_RUN - 1
 
 
-def chart_entries(chart_payloads: DataFrame, run_no: int | None = None) -> DataFrame:
-    """One row per chart entry: page, fetched_at, pos, artist, title.
+def chart_entries(chart_payloads: DataFrame, run_no: int | None = None,
+                  keep: list[str] | None = None) -> DataFrame:
+    """One row per chart entry: page, fetched_at, pos, artist, title (plus `keep` columns).
 
     `run_no` keeps only that rotating run's three pages (None keeps all).
     Status is not consulted; a body without a track list gives no rows.
     """
+    keep = keep or []
     df = spread_for_parsing(chart_payloads)
     if run_no is not None:
         first, last = run_pages(run_no)
         df = df.filter(F.col("page").between(first, last))
     parsed = df.select(
-        "page", "fetched_at", parse_body(F.col("body"), schemas.CHART_BODY).alias("b")
+        "page", "fetched_at", *keep, parse_body(F.col("body"), schemas.CHART_BODY).alias("b")
     )
     return parsed.select(
-        "page", "fetched_at", F.posexplode(F.col("b.tracks.track")).alias("pos", "e")
+        "page", "fetched_at", *keep, F.posexplode(F.col("b.tracks.track")).alias("pos", "e")
     ).select(
         "page",
         "fetched_at",
         F.col("pos").cast("int").alias("pos"),
         F.col("e.artist.name").alias("artist"),
         F.col("e.name").alias("title"),
+        *keep,
     )
 
 
