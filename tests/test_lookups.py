@@ -136,3 +136,46 @@ def test_tags_to_slots_pads_with_null(spark):
             ("b", "1", 200, '{"error":6}')]
     out = lookups.tags_to_slots(_info(spark, rows)).collect()
     assert [(r.artist, r.tag1, r.tag2, r.tag3) for r in out] == [("a", " Pop ", "pop", None)]
+
+
+def _brute_runs(fetches, gap=dt.timedelta(minutes=10)):
+    """Sessions per page window written directly: a gap of `gap` or more starts a new run."""
+    by_window = {}
+    for page, t in fetches:
+        by_window.setdefault((page - 1) // 3, []).append(t)
+    runs = {}
+    for w, times in by_window.items():
+        times.sort()
+        start = prev = None
+        for t in times:
+            if prev is None or t - prev >= gap:
+                start = t
+            runs[(w, t)] = start
+            prev = t
+    return runs
+
+
+def test_runs_are_gap_sessions_per_window(spark):
+    from tunecast.plans import ingest
+
+    base = dt.datetime(2025, 3, 1, 23, 0)
+    fetches = [
+        (1, base), (2, base + dt.timedelta(seconds=1)), (3, base + dt.timedelta(seconds=2)),
+        # A chain of fetches five minutes apart across midnight stays one run.
+        *[(4, base + dt.timedelta(minutes=5 * i)) for i in range(30)],
+        # Exactly one gap later starts a new run; just under a gap does not.
+        (1, base + dt.timedelta(minutes=10)), (2, base + dt.timedelta(minutes=19, seconds=59)),
+        (3, base + dt.timedelta(minutes=40)), (3, base + dt.timedelta(minutes=40)),
+        (7, base + dt.timedelta(days=2, minutes=3)),
+    ]
+    df = spark.createDataFrame([(p, t, 200, None) for p, t in fetches], schemas.CHART_PAYLOADS)
+    pages = df.withColumn("window", ((df.page - 1) / 3).cast("int"))
+    got = {}
+    for r in ingest.bucket_runs(df).collect():
+        got[(r.window, r.bucket)] = r.run_start
+    want = _brute_runs(fetches)
+    buckets = {(w, t): b for w, t, b in
+               pages.select("window", "fetched_at", ingest._bucket(pages.fetched_at).alias("b")).collect()}
+    for (w, t), start in want.items():
+        assert got[(w, buckets[(w, t)])] == start, (w, t)
+    assert ingest.chart_runs(df).count() == len({(w, start) for (w, _), start in want.items()})

@@ -207,14 +207,57 @@ def _bucket(ts: Column) -> Column:
     return days * per_day + F.hour(ts) * (60 // RUN_GAP_MINUTES) + F.floor(F.minute(ts) / RUN_GAP_MINUTES)
 
 
+BUCKETS_PER_DAY = 24 * 60 // RUN_GAP_MINUTES
+
+
+def bucket_runs(chart_payloads: DataFrame) -> DataFrame:
+    """(window, bucket, run_start) for every RUN_GAP_MINUTES bucket holding a chart fetch.
+
+    A run is a page window's fetches with no gap of RUN_GAP_MINUTES or more.
+    A bucket is one gap long, so it holds at most one run start: its earliest
+    fetch, when the previous bucket's latest fetch is at least one gap
+    earlier. Every fetch of a bucket then belongs to the latest start at or
+    before that bucket, carried forward within the day (at most one row per
+    bucket) and across days (one row per window and day). Only grouped
+    min/max, an equi-join and windows over bounded partitions are used, so a
+    hot page window is spread over its buckets.
+    """
+    from pyspark.sql import Window
+
+    pages = chart_payloads.select(
+        _window_of_page().alias("window"), _bucket(F.col("fetched_at")).alias("bucket"), "fetched_at"
+    )
+    stats = pages.groupBy("window", "bucket").agg(
+        F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch")
+    )
+    previous = stats.select(
+        "window", (F.col("bucket") + 1).alias("bucket"), F.col("last_fetch").alias("previous_fetch")
+    )
+    gap = F.expr(f"INTERVAL {RUN_GAP_MINUTES} MINUTES")
+    starts = stats.join(previous, ["window", "bucket"], "left").select(
+        "window", "bucket",
+        F.floor(F.col("bucket") / BUCKETS_PER_DAY).alias("day"),
+        F.when(
+            F.col("previous_fetch").isNull() | (F.col("previous_fetch") <= F.col("first_fetch") - gap),
+            F.col("first_fetch"),
+        ).alias("own_start"),
+    )
+    within_day = Window.partitionBy("window", "day").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    local = starts.withColumn("local_start", F.last("own_start", ignorenulls=True).over(within_day))
+    earlier_days = Window.partitionBy("window").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = starts.groupBy("window", "day").agg(F.max("own_start").alias("day_start")).select(
+        "window", "day", F.last("day_start", ignorenulls=True).over(earlier_days).alias("carried_start")
+    )
+    return local.join(carried, ["window", "day"]).select(
+        "window", "bucket", F.coalesce("local_start", "carried_start").alias("run_start")
+    )
+
+
 def chart_runs(chart_payloads: DataFrame) -> DataFrame:
-    """Chart fetches grouped into runs: one run is a page window's fetches in one session
-    (no gap over RUN_GAP_MINUTES). Returns (window, run_start, run_end, batch_name)."""
-    sessions = chart_payloads.groupBy(
-        _window_of_page().alias("window"),
-        F.session_window("fetched_at", f"{RUN_GAP_MINUTES} minutes").alias("s"),
-    ).agg(F.min("fetched_at").alias("run_start"))
-    runs = sessions.select("window", "run_start", F.col("s.end").alias("run_end"))
+    """Chart fetches grouped into runs: (window, run_start, batch_name), one row per run."""
+    runs = bucket_runs(chart_payloads).select("window", "run_start").distinct()
     return runs.withColumn("batch_name", run_batch_name(F.col("run_start"), F.col("window")))
 
 
@@ -229,20 +272,15 @@ def run_batch_name(run_start: Column, window: Column) -> Column:
 
 
 def run_entries(chart_payloads: DataFrame, runs: DataFrame) -> DataFrame:
-    """Chart entries tagged with their run (window, run_start, batch_name).
+    """Chart entries of the given runs, tagged with (window, run_start, batch_name).
 
-    Pages find their run with an equi-join on (window, time bucket) against the
-    runs exploded over the buckets they cover, then a range filter; a run
-    covers few buckets, so no page is paired with many runs.
+    Pages find their run through their (window, bucket) with equi-joins only.
     """
-    covered = runs.withColumn(
-        "bucket", F.explode(F.sequence(_bucket(F.col("run_start")), _bucket(F.col("run_end"))))
-    )
     pages = chart_payloads.withColumn("window", _window_of_page()).withColumn(
         "bucket", _bucket(F.col("fetched_at"))
     )
-    tagged = pages.join(covered, ["window", "bucket"]).filter(
-        (F.col("fetched_at") >= F.col("run_start")) & (F.col("fetched_at") < F.col("run_end"))
+    tagged = pages.join(bucket_runs(chart_payloads), ["window", "bucket"]).join(
+        runs.select("window", "run_start", "batch_name"), ["window", "run_start"]
     )
     run_keys = ["window", "run_start", "batch_name"]
     return payloads.chart_entries(
