@@ -28,3 +28,16 @@ def by_size_bound(df: DataFrame, bound_rows: int) -> DataFrame:
     if bound_rows > DEFAULT_BROADCAST_ROWS:
         return df
     return F.broadcast(df)
+
+
+def materialize_bounded(df: DataFrame) -> DataFrame:
+    """Write a small result whose size is bounded by construction (a top-k) to the
+    shared checkpoint folder and read it from there.
+
+    A plan that uses the same top-k several times (keys for a lookup, a union,
+    an anti join) then computes it once, and its lineage is cut.
+    """
+    from tunecast.sources.tables import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

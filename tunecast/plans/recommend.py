@@ -21,7 +21,7 @@ from tunecast.operators import search
 from tunecast.operators.lookups import attach_links
 from tunecast.operators.ranking import top_k, top_per_group
 from tunecast.operators.weather import current_weather
-from tunecast.plans.joins import by_size_bound
+from tunecast.plans.joins import by_size_bound, materialize_bounded
 
 FALLBACK_SIZE = 5
 TRACK_COLUMNS = STAGING_COLUMNS
@@ -49,13 +49,15 @@ def recommendation_lists(catalog: DataFrame, limit: int = 10, seed: str | None =
     )
     if not fallback:
         return matched
+    # Both tops are used several times below; each is computed once.
+    matched = materialize_bounded(matched)
     keys = catalog.sparkSession.createDataFrame(
         [(k,) for k in CONDITIONS], "key string"
     )
     # Every table below has at most one row per condition (or FALLBACK_SIZE per
     # condition), so the joins broadcast by construction.
     unmatched = keys.join(F.broadcast(matched.select("key").distinct()), "key", "left_anti")
-    newest = top_k(catalog, newest_first(), FALLBACK_SIZE)
+    newest = materialize_bounded(top_k(catalog, newest_first(), FALLBACK_SIZE))
     # The newest rows are repeated once per unmatched key by exploding the key
     # list, which keeps the fallback an equi-join on a bounded table.
     newest_by_key = newest.select(
