@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunecast.functions.text import CATALOG_COLUMNS
 from tunecast.functions.weather import slot_date_text, slot_start, slot_time_text
 from tunecast.operators import catalog as cat
 from tunecast.operators import charts, lookups, search, weather

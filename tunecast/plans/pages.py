@@ -11,7 +11,7 @@ from tunecast.functions.text import (
 from tunecast.functions.vocabulary import CONDITIONS
 from tunecast.operators import charts, search
 from tunecast.operators.lookups import attach_links
-from tunecast.operators.weather import current_weather, district_weather
+from tunecast.operators.weather import district_weather
 from tunecast.plans import recommend
 from tunecast.sources import files
 
