@@ -204,3 +204,10 @@ def test_search_needs_two_characters(spark):
             continue
         raise AssertionError("expected ValueError")
     assert search.search_tracks(_catalog(spark), "po").count() == 1
+
+
+def test_stamp_load_time_is_seoul_wall_clock(spark):
+    staging = _staging(spark, [("A", "x", 1, 1, "pop"), ("B", "y", 2, 2, None)])
+    out = cat.stamp_load_time(staging, dt.datetime(2025, 5, 31, 15, 30, 5), "0a1b2c3d").collect()
+    assert {r.load_time for r in out} == {dt.datetime(2025, 6, 1, 0, 30, 5)}
+    assert {r.file_name for r in out} == {"track_data_20250601_003005_0a1b2c3d"}

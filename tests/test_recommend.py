@@ -72,3 +72,14 @@ def test_seeded_district_request_is_repeatable(spark):
     assert first == again or same_bag(first, again)
     assert len(first) == 10 and not same_bag(first, other)
     assert recommend.recommend_for_district(weather, cat, "없는도").count() == 0
+
+
+def test_locations_and_seed(spark):
+    weather = _weather(spark, [("P", "a", 0, 20.0), ("P", "b", 0, 20.0), ("Q", "c", 1, 20.0)])
+    rows = [(f"a{i}", f"t{i}", "pop", i) for i in range(25)]
+    cat = _catalog(spark, rows)
+    only = recommend.recommend_by_weather(weather, cat, 10, locations=[("P", "b")]).collect()
+    assert {(r.level1, r.level2) for r in only} == {("P", "b")} and len(only) == 10
+    seeded = rows_of_spark(recommend.recommend_by_weather(weather, cat, 10, seed="s", locations=[("P", "a")]))
+    newest = rows_of_spark(recommend.recommend_by_weather(weather, cat, 10, locations=[("P", "a")]))
+    assert len(seeded) == 10 and not same_bag(seeded, newest)

@@ -28,6 +28,16 @@ def as_column(value) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def stamp_load_time(staging: DataFrame, as_of_utc, suffix: str) -> DataFrame:
+    """Add the Seoul wall-clock load_time of a UTC instant (UTC+9, no daylight saving)
+    and the batch file name track_data_<yyyyMMdd_HHmmss>_<suffix>."""
+    load_time = F.convert_timezone(F.lit("UTC"), F.lit("Asia/Seoul"), as_column(as_of_utc))
+    return staging.withColumn("load_time", load_time).withColumn(
+        "file_name",
+        F.concat(F.lit("track_data_"), F.date_format("load_time", "yyyyMMdd_HHmmss"), F.lit("_" + suffix)),
+    )
+
+
 def _present(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 

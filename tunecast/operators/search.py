@@ -58,18 +58,21 @@ def search_predicate(query: str) -> Column:
     return cond
 
 
-def search_tracks(catalog: DataFrame, query: str, limit: int = 20) -> DataFrame:
+def search_tracks(catalog: DataFrame, query: str, limit: int = 20, seed: str | None = None) -> DataFrame:
+    """Catalog rows matching the query, newest first (or in the seeded sample order)."""
     hits = catalog.filter(search_predicate(query))
-    return top_k(hits, newest_first(), limit).select("rank", *CATALOG_COLUMNS[:-1])
+    order = newest_first() if seed is None else seeded_order(seed)
+    return top_k(hits, order, limit).select("rank", *CATALOG_COLUMNS[:-1])
 
 
 def query_tracks(catalog: DataFrame, condition: str | None = None, tags: list[str] | None = None,
-                 query: str | None = None, limit: int = 10) -> DataFrame:
-    """AND of the given predicates, newest first, top `limit` with a rank."""
+                 query: str | None = None, limit: int = 10, seed: str | None = None) -> DataFrame:
+    """AND of the given predicates, newest first (or seeded order), top `limit` with a rank."""
     cond = condition_predicate(condition) & tags_predicate(tags)
     if query is not None:
         cond = cond & search_predicate(query)
-    return top_k(catalog.filter(cond), newest_first(), limit).select("rank", *CATALOG_COLUMNS[:-1])
+    order = newest_first() if seed is None else seeded_order(seed)
+    return top_k(catalog.filter(cond), order, limit).select("rank", *CATALOG_COLUMNS[:-1])
 
 
 def recent_tracks(catalog: DataFrame, limit: int = 10) -> DataFrame:

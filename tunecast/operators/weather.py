@@ -101,6 +101,22 @@ def type_forecast(forecast_payloads: DataFrame) -> DataFrame:
     return typed.select(*SLOT_COLUMNS, *wx.MEASURES)
 
 
+def forecast_slot(df: DataFrame, ts_col: str = "fetched_at") -> DataFrame:
+    """Add the forecast slot a fetch at `ts_col` (Seoul wall clock) requests.
+
+    slot_date 'yyyyMMdd' and slot_time 'HH30' come from the time 45 minutes
+    earlier (before minute 45 the previous hour's slot is requested); slot_day
+    is that moment's date.
+    """
+    ts = F.col(ts_col)
+    return df.select(
+        "*",
+        wx.slot_date_text(ts).alias("slot_date"),
+        wx.slot_time_text(ts).alias("slot_time"),
+        F.to_date(wx.slot_start(ts)).alias("slot_day"),
+    )
+
+
 def classify_weather(weather: DataFrame) -> DataFrame:
     """Add weather_condition to each row by the ordered rules."""
     return weather.withColumn("weather_condition", wx.condition())

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunecast.functions.weather import slot_date_text, slot_start, slot_time_text
 from tunecast.operators import catalog as cat
 from tunecast.operators import charts, lookups, search, weather
 from tunecast.plans import ingest, pages, recommend
@@ -112,15 +111,8 @@ def load_staging_batch(spark, root):
 
 
 def stamp_load_time(spark, root):
-    staging = _t(spark, root, "track_staging")
-    as_of = F.lit(DEFAULT_UTC_INSTANT).cast("timestamp_ntz")
-    load_time = F.convert_timezone(F.lit("UTC"), F.lit("Asia/Seoul"), as_of)
-    suffix = files.batch_suffix()
-    return staging.withColumn("load_time", load_time).withColumn(
-        "file_name",
-        F.concat(F.lit("track_data_"), F.date_format("load_time", "yyyyMMdd_HHmmss"),
-                 F.lit("_" + suffix)),
-    )
+    return cat.stamp_load_time(_t(spark, root, "track_staging"), DEFAULT_UTC_INSTANT,
+                               files.batch_suffix())
 
 
 def table_counts(spark, root, tables=("weather_hourly", "track_catalog", "lyrics_scores")):
@@ -281,13 +273,8 @@ def weather_report(spark, root):
 
 
 def forecast_slot(spark, root):
-    p = _t(spark, root, "forecast_payloads")
-    out = p.select(
-        "nx", "ny", "base_date", "base_time", "fetched_at",
-        slot_date_text(F.col("fetched_at")).alias("slot_date"),
-        slot_time_text(F.col("fetched_at")).alias("slot_time"),
-        F.to_date(slot_start(F.col("fetched_at"))).alias("slot_day"),
-    )
+    p = _t(spark, root, "forecast_payloads").select("nx", "ny", "base_date", "base_time", "fetched_at")
+    out = weather.forecast_slot(p, "fetched_at")
     return out.withColumn(
         "matches_base",
         F.coalesce((F.col("slot_date") == F.col("base_date")) & (F.col("slot_time") == F.col("base_time")),

@@ -75,8 +75,17 @@ def recommendation_lists(catalog: DataFrame, limit: int = 10, seed: str | None =
     return matched.unionByName(messages).unionByName(fallback_rows)
 
 
-def district_conditions(weather: DataFrame) -> DataFrame:
-    """Each district with its current condition, also as the key of its track list."""
+def district_conditions(weather: DataFrame, locations: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Each district with its current condition, also as the key of its track list.
+
+    `locations` restricts the answer to those (level1, level2) districts; the
+    filter reaches the weather scan.
+    """
+    if locations is not None:
+        wanted = F.lit(False)
+        for level1, level2 in locations:
+            wanted = wanted | ((F.col("level1") == level1) & (F.col("level2") == level2))
+        weather = weather.filter(wanted)
     return current_weather(weather).select(
         "level1", "level2", F.col("description").alias("condition")
     ).withColumn("key", F.col("condition"))
@@ -86,10 +95,13 @@ def _bound(limit: int) -> int:
     return len(CONDITIONS) * max(limit, FALLBACK_SIZE + 1)
 
 
-def recommend_by_weather(weather: DataFrame, catalog: DataFrame, limit: int = 10) -> DataFrame:
-    """For every district, the newest `limit` catalog tracks that suit its current condition."""
-    lists = recommendation_lists(catalog, limit)
-    districts = district_conditions(weather)
+def recommend_by_weather(weather: DataFrame, catalog: DataFrame, limit: int = 10,
+                         seed: str | None = None,
+                         locations: list[tuple[str, str]] | None = None) -> DataFrame:
+    """For every district (or the given `locations`), the newest `limit` catalog tracks
+    that suit its current condition; with `seed`, a repeatable random choice instead."""
+    lists = recommendation_lists(catalog, limit, seed)
+    districts = district_conditions(weather, locations)
     out = districts.join(by_size_bound(lists, _bound(limit)), "key")
     return out.select(*RECOMMENDATION_COLUMNS)
 
