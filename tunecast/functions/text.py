@@ -63,10 +63,12 @@ def percent_encode(col: Column) -> Column:
 
 
 def youtube_search_url(artist: Column, title: Column) -> Column:
+    """YouTube search link for artist and title (joined by '+')."""
     return F.concat(F.lit("https://www.youtube.com/results?search_query="), artist, F.lit("+"), title)
 
 
 def spotify_search_url(artist: Column, title: Column) -> Column:
+    """Spotify search link for artist and title (joined by '%20')."""
     return F.concat(F.lit("https://open.spotify.com/search/"), artist, F.lit("%20"), title)
 
 

@@ -45,10 +45,12 @@ def slot_start(fetched_at: Column) -> Column:
 
 
 def slot_date_text(fetched_at: Column) -> Column:
+    """The requested slot's date as 'yyyyMMdd'."""
     return F.date_format(slot_start(fetched_at), "yyyyMMdd")
 
 
 def slot_time_text(fetched_at: Column) -> Column:
+    """The requested slot's time as 'HH30'."""
     return F.concat(F.date_format(slot_start(fetched_at), "HH"), F.lit("30"))
 
 

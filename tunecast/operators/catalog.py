@@ -68,6 +68,7 @@ def failed_rule() -> Column:
 
 
 def valid_tracks(staging: DataFrame) -> DataFrame:
+    """Staging rows that pass every validation rule."""
     return staging.filter(is_valid())
 
 

@@ -25,6 +25,7 @@ def tags_predicate(tags: list[str] | None) -> Column:
 
 
 def filter_by_tags(catalog: DataFrame, tags: list[str] | None) -> DataFrame:
+    """Catalog rows where some given tag occurs inside some slot, ignoring case."""
     return catalog.filter(tags_predicate(tags))
 
 
@@ -76,6 +77,7 @@ def query_tracks(catalog: DataFrame, condition: str | None = None, tags: list[st
 
 
 def recent_tracks(catalog: DataFrame, limit: int = 10) -> DataFrame:
+    """The newest `limit` catalog rows with their rank."""
     return top_k(catalog, newest_first(), limit).select("rank", *CATALOG_COLUMNS)
 
 
@@ -85,6 +87,7 @@ def sample_hash(seed: str) -> Column:
 
 
 def seeded_order(seed: str) -> list[Column]:
+    """Sample order for a seed: the seeded hash, then the remaining columns."""
     return [sample_hash(seed).asc_nulls_last()] + asc(
         "play_cnt", "listener_cnt", *TAG_SLOTS, "load_time"
     )

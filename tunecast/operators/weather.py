@@ -97,6 +97,7 @@ def type_measures(wide: DataFrame) -> DataFrame:
 
 
 def type_forecast(forecast_payloads: DataFrame) -> DataFrame:
+    """Typed measures of every usable forecast response."""
     typed = type_measures(pivot_forecast(forecast_payloads))
     return typed.select(*SLOT_COLUMNS, *wx.MEASURES)
 

@@ -70,6 +70,7 @@ def load_slot_batches(spark: SparkSession, csv_root: str, table_root: str,
 
 
 def read_weather_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The weather table's rows in column order."""
     cols = [c.split()[0] for c in schemas.WEATHER_CLASSIFIED.split(", ")]
     return spark.read.parquet(table_root).select(*cols)
 
@@ -95,10 +96,12 @@ def version_dirs(spark: SparkSession, catalog_root: str) -> list[str]:
 
 
 def version_name(seq: int, batch_name: str) -> str:
+    """Folder name of a catalog version: sequence number and batch name."""
     return f"{VERSION_PREFIX}{seq:08d}_{batch_name}"
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """A catalog version read with the declared catalog schema."""
     return spark.read.schema(schemas.CATALOG).parquet(path)
 
 

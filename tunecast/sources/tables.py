@@ -26,6 +26,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a named table under a tables folder."""
     return os.path.join(root, f"{name}.parquet")
 
 

@@ -40,6 +40,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def read_weather_stream_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The streamed weather table's rows in column order."""
     cols = [c.split()[0] for c in schemas.WEATHER_CLASSIFIED.split(", ")]
     return spark.read.schema(schemas.WEATHER_CLASSIFIED + ", batch_id bigint").parquet(
         table_root
@@ -99,6 +100,7 @@ def stream_catalog_upserts(spark: SparkSession, staging_folder: str, catalog: Da
 
 def latest_catalog(spark: SparkSession, initial: DataFrame, out_root: str,
                    versions: list[str] | None = None) -> DataFrame:
+    """The newest complete catalog version, or the initial catalog before the first one."""
     versions = ingest.version_dirs(spark, f"{out_root}/catalog") if versions is None else versions
     if not versions:
         return initial
