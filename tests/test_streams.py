@@ -79,3 +79,13 @@ def test_chart_run_stream_applies_each_run_once_across_restarts(spark, data_dir)
     assert same_bag(rows_of_spark(got), rows_of_spark(want))
     n_runs = runs.count()
     assert len(ingest.version_dirs(spark, f"{work}/catalog")) == n_runs
+
+
+def test_paged_rows_visit_every_key_once_in_order(spark):
+    import datetime as dt
+
+    keys = {(dt.datetime(2025, 1, 1, 0, i % 7), i % 3) for i in range(40)}
+    df = spark.createDataFrame([(t, w, f"b{t:%M}{w}") for t, w in keys],
+                               "run_start timestamp_ntz, window int, batch_name string")
+    got = [(r.run_start, r.window) for r in ingest.paged_rows(df, ["run_start", "window"], page=4)]
+    assert got == sorted(keys)

@@ -157,9 +157,14 @@ def insert_new(catalog: DataFrame, staging: DataFrame, as_of,
     return fresh.select(*STAGING_COLUMNS, as_column(as_of).alias("load_time"))
 
 
-def upsert_catalog(catalog: DataFrame, staging: DataFrame, as_of) -> DataFrame:
-    """The next catalog: updated-or-untouched rows plus new valid rows. Never deletes."""
-    small = batch_is_small(staging)
+def upsert_catalog(catalog: DataFrame, staging: DataFrame, as_of,
+                   small_batch: bool | None = None) -> DataFrame:
+    """The next catalog: updated-or-untouched rows plus new valid rows. Never deletes.
+
+    `small_batch` is the result of `batch_is_small` when the caller knows the
+    batch size already (it is checked here otherwise).
+    """
+    small = batch_is_small(staging) if small_batch is None else small_batch
     return update_changed(catalog, staging, as_of, small).unionByName(
         insert_new(catalog, staging, as_of, small)
     )

@@ -21,6 +21,7 @@ from tunecast.functions.text import CATALOG_COLUMNS, STAGING_COLUMNS
 from tunecast.operators import catalog as cat
 from tunecast.operators import lookups
 from tunecast.operators.weather import forecast_weather
+from tunecast.plans.joins import DEFAULT_BROADCAST_ROWS
 from tunecast.sources import files, fs, payloads
 
 VERSION_PREFIX = "v"
@@ -113,10 +114,11 @@ def publish_version(catalog: DataFrame, catalog_root: str, name: str) -> str:
 
 
 def apply_batch(spark: SparkSession, base: DataFrame, batch: DataFrame, batch_name: str,
-                as_of, out_root: str, seq: int) -> DataFrame:
+                as_of, out_root: str, seq: int, batch_rows: int | None = None) -> DataFrame:
     """Upsert one staging batch onto `base`, writing its version and side outputs.
 
     Quarantined rows go to `quarantine/batch=<name>`; a rerun overwrites them.
+    `batch_rows`, when known, decides the broadcast without another count.
     """
     catalog_root = f"{out_root}/catalog"
     name = version_name(seq, batch_name)
@@ -126,7 +128,8 @@ def apply_batch(spark: SparkSession, base: DataFrame, batch: DataFrame, batch_na
         # Side output first: a version is complete only once everything of its batch is written.
         bad = cat.quarantine_tracks(batch, as_of)
         files.write_parquet(bad, f"{out_root}/quarantine/batch={batch_name}", mode="overwrite")
-        publish_version(cat.upsert_catalog(base, batch, as_of), catalog_root, name)
+        small = None if batch_rows is None else batch_rows <= DEFAULT_BROADCAST_ROWS
+        publish_version(cat.upsert_catalog(base, batch, as_of, small), catalog_root, name)
     return read_catalog(spark, path)
 
 
@@ -176,21 +179,24 @@ def catalog_replay(spark: SparkSession, catalog: DataFrame, staging_batches: Dat
     already written are skipped. Batches are staged once into a folder
     partitioned by batch name, so each step reads only its own batch.
     """
-    names = batch_names(staging_batches) if names is None else names
     staged_root = f"{out_root}/staging_by_batch"
     if not fs.is_complete(spark, staged_root):
         files.write_parquet(staging_batches, staged_root, mode="overwrite",
                             partition_by=["batch_name"])
     staged = spark.read.parquet(staged_root)
     done = set(version_dirs(spark, f"{out_root}/catalog"))
+    sizes = staged.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
     current = catalog
-    for seq, name in enumerate(names, start=1):
+    batches = ((r.batch_name, r.rows) for r in paged_rows(sizes, ["batch_name"]))
+    if names is not None:
+        batches = ((n, None) for n in names)
+    for seq, (name, rows) in enumerate(batches, start=1):
         vname = version_name(seq, name)
         if vname in done:
             current = read_catalog(spark, f"{out_root}/catalog/{vname}")
             continue
         batch = staged.filter(F.col("batch_name") == name)
-        current = apply_batch(spark, current, batch, name, name_time(name), out_root, seq)
+        current = apply_batch(spark, current, batch, name, name_time(name), out_root, seq, rows)
     return current
 
 
@@ -317,8 +323,9 @@ def apply_runs(spark: SparkSession, runs: DataFrame, landed_root: str, initial:
     applied = {v.split("_", 1)[1] for v in versions}
     current = read_catalog(spark, f"{catalog_root}/{versions[-1]}") if versions else initial
     seq = len(versions)
-    ordered = runs.select("run_start", "window", "batch_name")
-    for run in _paged(ordered, ["run_start", "window"]):
+    sizes = spark.read.parquet(landed_root).groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
+    ordered = runs.select("run_start", "window", "batch_name").join(sizes, "batch_name", "left")
+    for run in paged_rows(ordered, ["run_start", "window"]):
         if run.batch_name in applied:
             continue
         landed = f"{landed_root}/batch_name={run.batch_name}"
@@ -326,20 +333,32 @@ def apply_runs(spark: SparkSession, runs: DataFrame, landed_root: str, initial:
             continue
         staging = files.load_staging(spark, landed, f"{out_root}/staging")
         seq += 1
-        current = apply_batch(spark, current, staging, run.batch_name, run.run_start, out_root, seq)
+        current = apply_batch(spark, current, staging, run.batch_name, run.run_start, out_root, seq,
+                              run.rows)
         applied.add(run.batch_name)
     return current
 
 
-def _paged(df: DataFrame, order: list[str], page: int = BATCH_NAME_PAGE):
-    """Rows of a small ordered listing, fetched `page` rows at a time."""
-    offset = 0
+def paged_rows(df: DataFrame, order: list[str], page: int = BATCH_NAME_PAGE):
+    """Rows of an ordered listing (one row per batch or run), fetched `page` rows at a time.
+
+    Each page starts after the last key of the previous one (keyset paging), so
+    no page re-reads the rows before it and the driver holds one page at a time.
+    The order columns must identify a row.
+    """
+    key = F.struct(*[F.col(c) for c in order])
+    last = None
     while True:
-        rows = df.orderBy(*order).offset(offset).limit(page).collect()
+        if last is None:
+            chunk = df
+        else:
+            bound = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order, last)])
+            chunk = df.filter(key > bound)
+        rows = chunk.orderBy(*order).limit(page).collect()
         yield from rows
         if len(rows) < page:
             return
-        offset += page
+        last = [rows[-1][c] for c in order]
 
 
 def track_ingest(spark: SparkSession, chart_payloads: DataFrame, info_payloads: DataFrame,

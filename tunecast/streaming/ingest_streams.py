@@ -86,12 +86,14 @@ def stream_catalog_upserts(spark: SparkSession, staging_folder: str, catalog: Da
         applied = {v.split("_", 1)[1] for v in versions}
         current = latest_catalog(spark, catalog, out_root, versions)
         seq = len(versions)
-        for name in ingest.batch_names(staged):
+        sizes = staged.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
+        for row in ingest.paged_rows(sizes, ["batch_name"]):
+            name = row.batch_name
             if name in applied:
                 continue
             seq += 1
             current = ingest.apply_batch(spark, current, staged.filter(F.col("batch_name") == name),
-                                         name, ingest.name_time(name), out_root, seq)
+                                         name, ingest.name_time(name), out_root, seq, row.rows)
             applied.add(name)
 
     _run(source, handle, checkpoint)
