@@ -155,6 +155,12 @@ def test_replay_matches_sequential_rules_and_resumes(spark):
     # A second run over the same folder resumes from the complete versions and changes nothing.
     again = rows_of_spark(ingest.catalog_replay(spark, _catalog(spark, catalog_rows), staging, out_root))
     assert same_bag(again, want)
+    # Each batch's invalid rows are quarantined once, at the time in its name.
+    quarantined = spark.read.parquet(f"{out_root}/quarantine").collect()
+    assert sorted((r.batch, r.artist, r.error_reason, r.load_time) for r in quarantined) == [
+        ("track_data_20250301_000000_aaaaaaaa", "C", "no tags", dt.datetime(2025, 3, 1)),
+        ("track_data_20250303_000000_cccccccc", "D", "no tags", dt.datetime(2025, 3, 3)),
+    ]
 
 
 def test_upserting_a_batch_twice_changes_nothing(spark):

@@ -114,11 +114,13 @@ def publish_version(catalog: DataFrame, catalog_root: str, name: str) -> str:
 
 
 def apply_batch(spark: SparkSession, base: DataFrame, batch: DataFrame, batch_name: str,
-                as_of, out_root: str, seq: int, batch_rows: int | None = None) -> DataFrame:
+                as_of, out_root: str, seq: int, batch_rows: int | None = None,
+                quarantined: bool = False) -> DataFrame:
     """Upsert one staging batch onto `base`, writing its version and side outputs.
 
     Quarantined rows go to `quarantine/batch=<name>`; a rerun overwrites them.
-    `batch_rows`, when known, decides the broadcast without another count.
+    `batch_rows`, when known, decides the broadcast without another count;
+    `quarantined` says the batch's quarantine rows were already written.
     """
     catalog_root = f"{out_root}/catalog"
     name = version_name(seq, batch_name)
@@ -126,8 +128,9 @@ def apply_batch(spark: SparkSession, base: DataFrame, batch: DataFrame, batch_na
     if not fs.is_complete(spark, path):
         batch = batch.select(*STAGING_COLUMNS)
         # Side output first: a version is complete only once everything of its batch is written.
-        bad = cat.quarantine_tracks(batch, as_of)
-        files.write_parquet(bad, f"{out_root}/quarantine/batch={batch_name}", mode="overwrite")
+        if not quarantined:
+            bad = cat.quarantine_tracks(batch, as_of)
+            files.write_parquet(bad, f"{out_root}/quarantine/batch={batch_name}", mode="overwrite")
         small = None if batch_rows is None else batch_rows <= DEFAULT_BROADCAST_ROWS
         publish_version(cat.upsert_catalog(base, batch, as_of, small), catalog_root, name)
     return read_catalog(spark, path)
@@ -143,6 +146,25 @@ def catalog_upsert(spark: SparkSession, catalog: DataFrame, staging_batches: Dat
 BATCH_NAME_PAGE = 1000
 
 
+def name_time_column(batch_name: Column) -> Column:
+    """The yyyyMMdd_HHmmss time in a batch name column, as a wall-clock timestamp."""
+    stamp = F.regexp_extract(batch_name, r"(\d{8}_\d{6})", 1)
+    return F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss"))
+
+
+def quarantine_batches(staging_batches: DataFrame, out_root: str) -> None:
+    """Quarantine the invalid rows of many batches in one job, each at its batch's time.
+
+    Rows land in `quarantine/batch=<name>`, the folder a single-batch upsert
+    writes; only the batches present are replaced on a rerun.
+    """
+    bad = cat.quarantine_tracks(staging_batches, name_time_column(F.col("batch_name")))
+    out = bad.withColumn("batch", F.col("batch_name")).drop("batch_name")
+    out.write.option("compression", "snappy").option("partitionOverwriteMode", "dynamic").mode(
+        "overwrite"
+    ).partitionBy("batch").parquet(f"{out_root}/quarantine")
+
+
 def batch_names(staging_batches: DataFrame, after: str | None = None,
                 page: int = BATCH_NAME_PAGE):
     """Distinct batch names in ascending order, fetched a page at a time.
@@ -184,6 +206,9 @@ def catalog_replay(spark: SparkSession, catalog: DataFrame, staging_batches: Dat
         files.write_parquet(staging_batches, staged_root, mode="overwrite",
                             partition_by=["batch_name"])
     staged = spark.read.parquet(staged_root)
+    # Quarantine depends only on each batch, so every batch is quarantined in one job.
+    if not fs.is_complete(spark, f"{out_root}/quarantine"):
+        quarantine_batches(staged, out_root)
     done = set(version_dirs(spark, f"{out_root}/catalog"))
     sizes = staged.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
     current = catalog
@@ -196,7 +221,8 @@ def catalog_replay(spark: SparkSession, catalog: DataFrame, staging_batches: Dat
             current = read_catalog(spark, f"{out_root}/catalog/{vname}")
             continue
         batch = staged.filter(F.col("batch_name") == name)
-        current = apply_batch(spark, current, batch, name, name_time(name), out_root, seq, rows)
+        current = apply_batch(spark, current, batch, name, name_time(name), out_root, seq, rows,
+                              quarantined=True)
     return current
 
 
