@@ -89,3 +89,20 @@ def test_paged_rows_visit_every_key_once_in_order(spark):
                                "run_start timestamp_ntz, window int, batch_name string")
     got = [(r.run_start, r.window) for r in ingest.paged_rows(df, ["run_start", "window"], page=4)]
     assert got == sorted(keys)
+
+
+def test_catalog_stream_quarantines_each_batch_once(spark, data_dir):
+    from tunecast.operators import catalog as cat
+
+    root = str(data_dir / "sf0.001")
+    staging = read_table(spark, root, "track_staging")
+    work = new_work_dir(spark, "test-stream-quarantine")
+    landed = new_work_dir(spark, "test-stream-quarantine-in")
+    _land(staging, landed)
+    ckpt = f"{work}/_ckpt"
+    catalog = read_table(spark, root, "track_catalog")
+    ingest_streams.stream_catalog_upserts(spark, landed, catalog, work, ckpt)
+    ingest_streams.stream_catalog_upserts(spark, landed, catalog, work, ckpt)
+    got = spark.read.parquet(f"{work}/quarantine").drop("batch")
+    want = cat.quarantine_tracks(staging, ingest.name_time_column(F.col("batch_name"))).drop("batch_name")
+    assert same_bag(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))

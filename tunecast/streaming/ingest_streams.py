@@ -86,6 +86,8 @@ def stream_catalog_upserts(spark: SparkSession, staging_folder: str, catalog: Da
         applied = {v.split("_", 1)[1] for v in versions}
         current = latest_catalog(spark, catalog, out_root, versions)
         seq = len(versions)
+        # Quarantine depends only on each batch: one job for the whole micro-batch.
+        ingest.quarantine_batches(staged, out_root)
         sizes = staged.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
         for row in ingest.paged_rows(sizes, ["batch_name"]):
             name = row.batch_name
@@ -93,7 +95,8 @@ def stream_catalog_upserts(spark: SparkSession, staging_folder: str, catalog: Da
                 continue
             seq += 1
             current = ingest.apply_batch(spark, current, staged.filter(F.col("batch_name") == name),
-                                         name, ingest.name_time(name), out_root, seq, row.rows)
+                                         name, ingest.name_time(name), out_root, seq, row.rows,
+                                         quarantined=True)
             applied.add(name)
 
     _run(source, handle, checkpoint)
