@@ -14,6 +14,7 @@ T = dt.datetime(2025, 1, 1, 12, 0, 0, 123456)
 
 
 def _odd_catalog(spark):
+    # Made-up rows for the test with deliberately awkward text (quotes, tabs, padding).
     rows = [
         ("A", "x", 1, 2, "", None, " pad ", "\ttab", "quote \"q\"", T),
         (" ", "comma, here", 3, 4, None, None, None, None, None, T),

@@ -30,6 +30,7 @@ def test_run_pages_wrap():
 
 
 def test_chart_entries_skip_bad_bodies_and_keep_repeats(spark):
+    # Made-up chart pages for the test, including deliberately broken bodies.
     good = json.dumps({"tracks": {"track": [
         {"name": "s1", "artist": {"name": "a1"}},
         {"name": "s1", "artist": {"name": "a1"}},
@@ -44,6 +45,7 @@ def test_chart_entries_skip_bad_bodies_and_keep_repeats(spark):
 
 
 def test_tag_pages_skip_failures_and_stop_at_first_empty_page(spark):
+    # Made-up tag pages for the test, including a deliberately failed one.
     def page(*names, as_object=False):
         return json.dumps({"tracks": {"track": [
             {"name": n, "url": f"u/{n}", "artist": {"name": "x"} if as_object else "x"} for n in names
@@ -63,6 +65,7 @@ def test_tag_pages_skip_failures_and_stop_at_first_empty_page(spark):
 
 
 def test_enrichment_failures_and_error_bodies(spark):
+    # Made-up lookups for the test: error bodies, HTML and bad counts are deliberately broken input.
     rows = [
         ("e", "1", 200, '{"error":6,"message":"Track not found"}'),
         ("h", "1", 502, "<html>bad gateway</html>"),
@@ -98,6 +101,7 @@ def test_latest_lookup_wins(spark):
 
 
 def test_album_image_choice(spark):
+    # Made-up lookups for the test, including a deliberately non-JSON body.
     def body(images):
         return _track(album={"image": [{"#text": u, "size": s} for s, u in images]})
 

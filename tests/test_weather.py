@@ -57,6 +57,7 @@ def _payloads(spark, rows):
 
 
 def test_typed_forecast_rows(spark):
+    # Made-up forecast responses for the test; some are deliberately broken or truncated.
     base = dict(pty="0", reh="50", sky="1", t1h="20", wsd="2.0")
     rows = [
         (200, _body(_items(**base, rn1="강수없음"))),            # 00: rn1 0.0
