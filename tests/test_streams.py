@@ -106,3 +106,23 @@ def test_catalog_stream_quarantines_each_batch_once(spark, data_dir):
     got = spark.read.parquet(f"{work}/quarantine").drop("batch")
     want = cat.quarantine_tracks(staging, ingest.name_time_column(F.col("batch_name"))).drop("batch_name")
     assert same_bag(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+
+
+def test_track_ingest_quarantines_the_run_once(spark, data_dir):
+    from tunecast.operators import catalog as cat
+    from tunecast.operators import lookups
+    from tunecast.functions import schemas
+
+    root = str(data_dir / "sf0.001")
+    charts = read_table(spark, root, "chart_payloads")
+    info = read_table(spark, root, "info_payloads")
+    work = new_work_dir(spark, "test-track-ingest")
+    ingest.track_ingest(spark, charts, info, read_table(spark, root, "track_catalog"), work, 0)
+    runs = ingest.chart_runs(charts).orderBy("run_start", "window").limit(1)
+    run = runs.first()
+    staged = lookups.stage_tracks(ingest.run_entries(charts, runs), info)
+    staging_cols = [c.split()[0] for c in schemas.STAGING.split(", ")]
+    want = cat.quarantine_tracks(staged.select(*staging_cols), run.run_start)
+    got = spark.read.parquet(f"{work}/quarantine")
+    assert {r.batch for r in got.select("batch").distinct().collect()} <= {run.batch_name}
+    assert same_bag(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))

@@ -330,7 +330,7 @@ def land_runs(spark: SparkSession, entries: DataFrame, info_payloads: DataFrame,
     if not fs.is_complete(spark, landed_root):
         staged = lookups.stage_tracks(entries, info_payloads)
         files.write_parquet(
-            staged.select("batch_name", *STAGING_COLUMNS, "failed", "fetched_at"),
+            staged.select("batch_name", "run_start", *STAGING_COLUMNS, "failed", "fetched_at"),
             landed_root, mode="overwrite", partition_by=["batch_name"],
         )
     landed = spark.read.parquet(landed_root)
@@ -349,7 +349,17 @@ def apply_runs(spark: SparkSession, runs: DataFrame, landed_root: str, initial:
     applied = {v.split("_", 1)[1] for v in versions}
     current = read_catalog(spark, f"{catalog_root}/{versions[-1]}") if versions else initial
     seq = len(versions)
-    sizes = spark.read.parquet(landed_root).groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
+    landed_rows = spark.read.parquet(landed_root)
+    # Quarantine depends only on each run's rows: one job for all landed runs.
+    bad = cat.quarantine_tracks(
+        landed_rows.select("batch_name", "run_start", *STAGING_COLUMNS), F.col("run_start")
+    )
+    bad.drop("run_start").withColumnRenamed("batch_name", "batch").write.option(
+        "compression", "snappy"
+    ).option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch").parquet(
+        f"{out_root}/quarantine"
+    )
+    sizes = landed_rows.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
     ordered = runs.select("run_start", "window", "batch_name").join(sizes, "batch_name", "left")
     for run in paged_rows(ordered, ["run_start", "window"]):
         if run.batch_name in applied:
@@ -360,7 +370,7 @@ def apply_runs(spark: SparkSession, runs: DataFrame, landed_root: str, initial:
         staging = files.load_staging(spark, landed, f"{out_root}/staging")
         seq += 1
         current = apply_batch(spark, current, staging, run.batch_name, run.run_start, out_root, seq,
-                              run.rows)
+                              run.rows, quarantined=True)
         applied.add(run.batch_name)
     return current
 
