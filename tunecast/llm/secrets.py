@@ -1,0 +1,133 @@
+"""Find credentials in texts: known forms by pattern, unknown ones by how random a token looks.
+
+A long token is tested against the alphabet of the encoding it seems to use: are its symbols
+uniform (chi-squared), do they alternate around the middle of the alphabet as often as chance has
+it (runs), and is a symbol independent of the one before (serial correlation)? Tokens that pass
+are reported if their mix of letters and digits is too unlike written text, with the false
+discoveries of a document held down and longer tokens given more weight.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tunecast.llm.texts import with_text_results
+
+ASSIGNED, ACCESS_KEY, HEX, RANDOM = "assign", "access", "hex", "random"
+KINDS = (ASSIGNED, ACCESS_KEY, HEX, RANDOM)
+
+_ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
+_ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
+_HEX = re.compile(r"[0-9a-f]{16,}")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+
+# Alphabets of the encodings that tokens use, smallest first: a token belongs to the first that has all its symbols.
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+ALPHABETS = {
+    "hex": _DIGITS + "abcdef",
+    "upper hex": _DIGITS + "ABCDEF",
+    "base32": _UPPER + "234567",
+    "upper base36": _DIGITS + _UPPER,
+    "lower base36": _DIGITS + _LOWER,
+    "base62": _DIGITS + _UPPER + _LOWER,
+    "base64": _UPPER + _LOWER + _DIGITS + "+/",
+    "url base64": _UPPER + _LOWER + _DIGITS + "-_",
+}
+_PLACES = {name: {c: i for i, c in enumerate(symbols)} for name, symbols in ALPHABETS.items()}
+
+RANDOM_LEVEL = 0.01  # a token is no longer taken for random if all tests together are less likely than this
+TEXT_SWITCHES = 0.1  # how often written text changes between lower case, upper case, digits and signs
+FALSE_DISCOVERIES = 0.001
+
+
+def _beyond(z: float) -> float:
+    """Chance that a standard normal value exceeds z."""
+    return 0.5 * math.erfc(z / math.sqrt(2))
+
+
+def randomness(token: str) -> float:
+    """How likely a token at least this irregular is if its symbols are drawn at random (three tests, corrected)."""
+    places = next((p for p in _PLACES.values() if all(c in p for c in token)), None)
+    if places is None:
+        return 0.0
+    n, size = len(token), len(places)
+    at = np.array([places[c] for c in token], float)
+    counts = np.bincount(at.astype(int), minlength=size)
+    chi = float(((counts - n / size) ** 2).sum() * size / n)
+    uniform = _beyond((chi - (size - 1)) / math.sqrt(2 * (size - 1) * (n - 1) / n))
+    high = at >= size / 2
+    a, b = int(high.sum()), int((~high).sum())
+    if not a or not b:
+        return 0.0
+    mean = 2 * a * b / n + 1
+    spread = math.sqrt(max((mean - 1) * (mean - 2) / (n - 1), 1e-9))
+    runs = 2 * _beyond(abs(1 + int((high[1:] != high[:-1]).sum()) - mean) / spread)
+    centred = at - at.mean()
+    serial = 2 * _beyond(abs(float((centred[1:] * centred[:-1]).sum() / max((centred**2).sum(), 1e-9))) * math.sqrt(n))
+    return min(1.0, 3 * min(uniform, runs, serial))
+
+
+def _like_text(token: str) -> float:
+    """Chance of so many changes between kinds of characters in written text of this length."""
+    kinds = [c.islower() + 2 * c.isupper() + 3 * c.isdigit() for c in token]
+    k, n = sum(a != b for a, b in zip(kinds, kinds[1:])), len(token) - 1
+    return sum(math.comb(n, i) * TEXT_SWITCHES**i * (1 - TEXT_SWITCHES) ** (n - i) for i in range(k, min(n, k + 60) + 1))
+
+
+def random_tokens(text: str) -> list[tuple[int, int]]:
+    """Spans of tokens that look generated, at the document's false discovery rate."""
+    found = [m.span() for m in _TOKEN.finditer(text)]
+    if not found:
+        return []
+    mean = sum(b - a for a, b in found) / len(found)
+    ranked = sorted((_like_text(text[a : min(b, a + 400)]) * mean / (b - a), a, b) for a, b in found)
+    last = max((i for i, (p, *_) in enumerate(ranked, 1) if p <= FALSE_DISCOVERIES * i / len(ranked)), default=0)
+    return sorted((a, b) for _, a, b in ranked[:last] if randomness(text[a:b]) >= RANDOM_LEVEL)
+
+
+def find(text: str | None) -> list[tuple[int, int, int]]:
+    """(start, end, number of the kind in KINDS) of every secret, by start and kind; ends are exclusive."""
+    if not text:
+        return []
+    spans = [(*m.span(), 0) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
+    spans += [(*m.span(), 1) for m in _ACCESS.finditer(text)]
+    spans += [(*m.span(), 2) for m in _HEX.finditer(text)]
+    known = [s[:2] for s in spans]
+    spans += [(a, b, 3) for a, b in random_tokens(text) if not any(a < d and c < b for c, d in known)]
+    return sorted(spans, key=lambda s: (s[0], s[2]))
+
+
+def redact(text: str | None, spans: list[tuple[int, int, int]], mask: str = "[secret]") -> str | None:
+    """The text with every stretch covered by spans replaced by the mask."""
+    if not spans:
+        return text
+    out, done, masked = [], 0, -1
+    for start, end, _ in sorted(spans):
+        if start > masked:
+            out += [text[done:start], mask]
+        done = masked = max(masked, end)
+    return "".join([*out, text[done:]])
+
+
+def scan_secrets(df: DataFrame, text_col: str) -> DataFrame:
+    """Add secrets (array of kind, start and end in code points) and redacted_text to the rows of `df`.
+
+    Null and empty texts have no secrets and stay as they are. Each row is judged by itself, so
+    repeated rows have equal results.
+    """
+
+    def make():
+        def scan(batch: list) -> dict:
+            found = [find(text) for text in batch]
+            return {
+                "secrets": [[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in spans] for spans in found],
+                "redacted_text": [redact(text, spans) for text, spans in zip(batch, found, strict=True)],
+            }
+
+        return scan
+
+    return with_text_results(df, text_col, make, "secrets array<struct<kind:string,start:int,end:int>>, redacted_text string")
