@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunecast.llm import decontamination, near_duplicates, packing, secrets, toxicity
+from tunecast.llm import credentials, decontamination, near_duplicates, packing, toxicity
 from tunecast.llm.tables import saved
 from tunecast.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials replaced by a mask."""
-    return _with_text(secrets.scan_secrets(docs, "text"), "redacted_text", docs.columns)
+    return _with_text(credentials.scan_secrets(docs, "text"), "redacted_text", docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,20 +12,19 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunecast.llm.texts import with_text_results
+from tunecast.llm.texts import LETTERS_AND_DIGITS, with_text_results
 
 WINDOW = 10
 # The automaton is held by every worker: a larger set of items has to be passed in several calls.
 MAX_ITEM_BYTES = 64_000_000
 
-# Letters A-Z in lower case; digits, a-z and all bytes of other scripts stay; the rest separates words.
-_NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+# The same words as `words_of` finds, as a pattern over the text itself.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def words_of(text: str | None) -> list[bytes]:
     """The normalised words of a text."""
-    return (text or "").encode("utf-8", "surrogatepass").translate(_NORMAL).split()
+    return (text or "").encode("utf-8", "surrogatepass").translate(LETTERS_AND_DIGITS).split()
 
 
 class ItemAutomaton:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunecast.llm import decontamination, language, near_duplicates, packing, secrets, toxicity
+from tunecast.llm import credentials, decontamination, language, licenses, links, near_duplicates, packing, quality, repeats, toxicity
 from tunecast.sources.tables import read_table
 
 
@@ -20,8 +20,8 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: numbers of assigned secrets, access keys and hex strings, their digest, and all spans."""
-    found = secrets.scan_secrets(_documents(spark, folder).select("doc_id", "text"), "text")
-    known = F.filter("secrets", lambda s: s.kind != secrets.RANDOM)
+    found = credentials.scan_secrets(_documents(spark, folder).select("doc_id", "text"), "text")
+    known = F.filter("secrets", lambda s: s.kind != credentials.RANDOM)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
@@ -30,7 +30,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     return found.select(
-        "doc_id", count(secrets.ASSIGNED), count(secrets.ACCESS_KEY), count(secrets.HEX),
+        "doc_id", count(credentials.ASSIGNED), count(credentials.ACCESS_KEY), count(credentials.HEX),
         F.sha2(listed(known), 256).alias("base_sha256"), listed("secrets").alias("spans"))
 
 
@@ -71,3 +71,38 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the group of documents with at least 85 % equal three-word shingles that it belongs to."""
     return near_duplicates.group_near_duplicates(_documents(spark, folder), "doc_id", "text", size=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: what is left when every byte of a 200-byte string that occurs twice or more is removed."""
+    found = repeats.remove_repeats(_documents(spark, folder), "doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: measures of its text and whether it is fit for training."""
+    return quality.judge(_documents(spark, folder), "doc_id", "text")
+
+
+# Hosts and paths that are wanted or unwanted in the training data.
+URL_RULES = [
+    links.Rule("allow", "com", "/"),
+    links.Rule("block", "example.com", "/en/"),
+    links.Rule("allow", "www.example.com", "/en/"),
+    links.Rule("block", "net", "/es/"),
+    links.Rule("block", "net", "/fr/"),
+]
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: whether its url is allowed, by rule or by the links of its host."""
+    return links.judge_urls(read_table(spark, folder, "pages"), "page_id", "url", "html", URL_RULES)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the licenses that its text names, and where (word numbers)."""
+    found = licenses.scan_licenses(_documents(spark, folder).select("doc_id", "text"), "text")
+    names = F.array_sort(F.array_distinct(F.col("notices.license")))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_join(names, ",").alias("licenses"), "notices")

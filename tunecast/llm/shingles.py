@@ -16,9 +16,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the words, with A-Z in lower case; white space is space and \\x09-\\x0D."""
-    words = (text or "").encode("utf-8", "surrogatepass").translate(LOWER_ASCII).split()
+def word_hashes(text: str | None, table: bytes = LOWER_ASCII) -> np.ndarray:
+    """Hashes of the words between white space (space and \\x09-\\x0D), after mapping the text's bytes by a table."""
+    words = (text or "").encode("utf-8", "surrogatepass").translate(table).split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 

@@ -18,6 +18,9 @@ _LOWER = bytes(range(97, 123))
 # Lower-case A-Z and keep everything else; `bytes.split()` then cuts at space and \x09-\x0D.
 LOWER_ASCII = bytes.maketrans(_UPPER, _LOWER)
 
+# Lower-case A-Z, keep a-z, digits and all bytes of other scripts, and let everything else separate words.
+LETTERS_AND_DIGITS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+
 # Characters of text handled at a time by array code, so that memory does not follow the batch size.
 SLICE_CHARS = 2_000_000
 
