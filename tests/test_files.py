@@ -27,7 +27,7 @@ def test_csv_round_trip_keeps_empty_null_and_padding(spark):
     df = _odd_catalog(spark)
     path = f"{new_work_dir(spark, 'test-csv')}/out"
     files.write_csv(df, path)
-    back = files.read_csv(spark, path, schemas.CATALOG)
+    back = files.read_batch_csv(spark, path, schemas.CATALOG)
     assert same_bag(rows_of_spark(back), rows_of_spark(df))
 
 

@@ -82,4 +82,7 @@ INFO_DETAIL_BODY = (
 # Track lookup: the tag list only.
 INFO_TAGS_BODY = "track struct<toptags: struct<tag: array<struct<name: string>>>>, _corrupt_record string"
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}

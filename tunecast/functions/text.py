@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunecast.functions.weather import parse_decimal
+
 from tunecast.functions.vocabulary import TAG_SLOTS
 
 CATALOG_COLUMNS = ("artist", "title", "play_cnt", "listener_cnt", *TAG_SLOTS, "load_time")
@@ -82,7 +84,7 @@ def grouped_count_text(text: Column) -> Column:
 
     NULL stays NULL; text that is not a finite decimal number gives ''.
     """
-    num = F.trim(text).try_cast("double")
+    num = parse_decimal(F.trim(text))
     finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
     whole = num - (num % F.lit(1.0))
     whole = F.when(whole == 0, F.lit(0.0)).otherwise(whole)
@@ -99,8 +101,16 @@ def percent_text(fraction: Column, places: int = 3) -> Column:
 
 
 def decimal_text(col: Column) -> Column:
-    """Shortest decimal text of a double with at least one fractional digit."""
-    return col.cast("string")
+    """Shortest decimal text of a double with at least one fractional digit, never with an exponent."""
+    text = col.cast("string")
+    mantissa, power = F.regexp_extract(text, r"^-?([0-9.]+)E", 1), F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.replace(mantissa, F.lit("."), F.lit("")), "0+$", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.concat(F.rpad(digits, power + 1, "0"), F.lit(".0"))
+    # The digits of a large number may go on behind the point.
+    large = F.when(F.length(digits) > power + 1, F.concat(F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits)))).otherwise(large)
+    plain = F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.when(power < 0, small).otherwise(large))
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def like_contains(col: Column, needle: Column) -> Column:

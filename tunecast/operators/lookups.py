@@ -34,10 +34,9 @@ def first_image(images: Column, size: str, non_empty: bool) -> Column:
     return F.get(F.filter(images, keep), 0).getField("#text")
 
 
-def link_fields(status: Column, body: Column) -> list[Column]:
-    """image_url, artist_url and track_url of a lookup; '' when unavailable."""
-    b = parse_body(body, schemas.INFO_LINKS_BODY)
-    usable = is_ok_status(status) & b.isNotNull() & b[schemas.CORRUPT].isNull()
+def link_fields(status: Column, b: Column) -> list[Column]:
+    """image_url, artist_url and track_url of a lookup with its parsed body; '' when unavailable."""
+    usable = is_ok_status(status) & b.isNotNull()
     images = b["track"]["album"]["image"]
     image = F.coalesce(first_image(images, "extralarge", True), first_image(images, "large", True))
     out = []
@@ -49,8 +48,8 @@ def link_fields(status: Column, body: Column) -> list[Column]:
 
 def pick_album_image(info_payloads: DataFrame) -> DataFrame:
     """One image URL per lookup row: extra-large, then large, else ''."""
-    image = link_fields(F.col("status"), F.col("body"))[0]
-    return payloads.spread_for_parsing(info_payloads).select("artist", "title", "fetched_at", image)
+    image = link_fields(F.col("status"), F.col("b"))[0]
+    return payloads.with_parsed(info_payloads, "body", schemas.INFO_LINKS_BODY).select("artist", "title", "fetched_at", image)
 
 
 def latest_links(info_payloads: DataFrame, keys: DataFrame | None = None,
@@ -68,7 +67,8 @@ def latest_links(info_payloads: DataFrame, keys: DataFrame | None = None,
             wanted = by_size_bound(wanted, bound_rows)
         src = src.join(wanted, KEY, "left_semi")
     latest = payloads.latest_lookups(src)
-    return latest.select(*KEY, *link_fields(F.col("status"), F.col("body")))
+    parsed = payloads.with_parsed(latest, "body", schemas.INFO_LINKS_BODY)
+    return parsed.select(*KEY, *link_fields(F.col("status"), F.col("b")))
 
 
 def attach_links(rows: DataFrame, info_payloads: DataFrame, key_filter: bool = True,
@@ -89,23 +89,22 @@ def attach_links(rows: DataFrame, info_payloads: DataFrame, key_filter: bool = T
 
 def tags_to_slots(info_payloads: DataFrame) -> DataFrame:
     """Five tag slots from each lookup's tag list (status ignored)."""
-    rows = payloads.spread_for_parsing(info_payloads).select("artist", "title", "fetched_at", "body")
+    rows = info_payloads.select("artist", "title", "fetched_at", "body")
     parsed = payloads.with_parsed(rows, "body", schemas.INFO_TAGS_BODY)
     tags = F.col("b.track.toptags.tag")
-    return parsed.filter(F.col(f"b.{schemas.CORRUPT}").isNull() & tags.isNotNull()).select(
+    return parsed.filter(tags.isNotNull()).select(
         "artist", "title", "fetched_at",
         *[F.get(tags, i)["name"].alias(s) for i, s in enumerate(TAG_SLOTS)],
     )
 
 
-def enrichment(status: Column, body: Column) -> Column:
-    """Struct of (failed, play_cnt, listener_cnt, tag1..tag5) for one lookup.
+def enrichment(status: Column, b: Column) -> Column:
+    """Struct of (failed, play_cnt, listener_cnt, tag1..tag5) for one lookup with its parsed body.
 
     The lookup fails on a transport failure, a body that is not JSON, a count
     that is present but not an integer literal, or a tag list of another
     shape. Otherwise absent counts are 0; an error body gives 0, 0, no tags.
     """
-    b = parse_body(body, schemas.INFO_COUNTS_BODY)
     t = b["track"]
     play, listen, tags = t["playcount"], t["listeners"], t["toptags"]["tag"]
 
@@ -113,7 +112,7 @@ def enrichment(status: Column, body: Column) -> Column:
         return c.isNotNull() & ~c.rlike(INTEGER_TEXT)
 
     failed = (
-        status.isNull() | body.isNull() | b.isNull() | b[schemas.CORRUPT].isNotNull()
+        status.isNull() | b.isNull()
         | bad_count(play) | bad_count(listen)
         | F.coalesce(F.exists(tags, lambda x: x.isNull() | x["name"].isNull()), F.lit(False))
     )
@@ -140,7 +139,8 @@ def stage_tracks(entries: DataFrame, info_payloads: DataFrame) -> DataFrame:
     """
     keys = entries.select(*KEY).distinct()
     latest = payloads.latest_lookups(info_payloads.join(keys, KEY, "left_semi"))
-    enriched = latest.select(*KEY, enrichment(F.col("status"), F.col("body")).alias("e"))
+    parsed = payloads.with_parsed(latest, "body", schemas.INFO_COUNTS_BODY)
+    enriched = parsed.select(*KEY, enrichment(F.col("status"), F.col("b")).alias("e"))
     joined = entries.join(enriched, KEY, "left")
     e = F.col("e")
     missing = e.isNull()
@@ -172,10 +172,9 @@ def _na(c: Column) -> Column:
     return F.coalesce(c, F.lit("N/A"))
 
 
-def detail_fields(status: Column, body: Column) -> list[Column]:
-    """Detail columns of one lookup; a non-200 or non-JSON lookup is an empty record."""
-    b = parse_body(body, schemas.INFO_DETAIL_BODY)
-    usable = F.coalesce(status == 200, F.lit(False)) & b.isNotNull() & b[schemas.CORRUPT].isNull()
+def detail_fields(status: Column, b: Column) -> list[Column]:
+    """Detail columns of one lookup with its parsed body; a non-200 or non-JSON lookup is an empty record."""
+    usable = F.coalesce(status == 200, F.lit(False)) & b.isNotNull()
     t = F.when(usable, b["track"])
     images = t["album"]["image"]
     duration = F.trim(t["duration"]).try_cast("double")
@@ -205,7 +204,8 @@ def detail_fields(status: Column, body: Column) -> list[Column]:
 def track_details(info_payloads: DataFrame) -> DataFrame:
     """One detail record per distinct looked-up (artist, title), from its latest lookup."""
     latest = payloads.latest_lookups(info_payloads)
-    return latest.select(*KEY, *detail_fields(F.col("status"), F.col("body")))
+    parsed = payloads.with_parsed(latest, "body", schemas.INFO_DETAIL_BODY)
+    return parsed.select(*KEY, *detail_fields(F.col("status"), F.col("b")))
 
 
 def tag_track_details(tag_payloads: DataFrame, info_payloads: DataFrame,
@@ -232,9 +232,10 @@ def tag_track_details(tag_payloads: DataFrame, info_payloads: DataFrame,
     )
     keys = numbered.select(F.col("artist"), F.col("title")).distinct()
     latest = payloads.latest_lookups(info_payloads.join(keys, KEY, "left_semi"))
-    details = latest.select(*KEY, *detail_fields(F.col("status"), F.col("body")))
+    parsed = payloads.with_parsed(latest, "body", schemas.INFO_DETAIL_BODY)
+    details = parsed.select(*KEY, *detail_fields(F.col("status"), F.col("b")))
     joined = numbered.join(details, KEY, "left")
-    empty = detail_fields(F.lit(None).cast("int"), F.lit(None).cast("string"))
+    empty = detail_fields(F.lit(None).cast("int"), parse_body(F.lit(None).cast("string"), schemas.INFO_DETAIL_BODY))
     names = ["album", "cover", "playcount", "listeners", "minutes", "artist_url", "tags", "description"]
     filled = [
         F.when(F.col("_matched"), F.col(n)).otherwise(e).alias(n) for n, e in zip(names, empty)

@@ -21,7 +21,8 @@ def tags_predicate(tags: list[str] | None) -> Column:
     cond = F.lit(False)
     for g in tags:
         cond = cond | slot_text.contains(F.lower(F.lit(g)))
-    return cond
+    # The empty tag is in every text, but not in a missing one.
+    return cond & F.coalesce(*TAG_SLOTS).isNotNull()
 
 
 def filter_by_tags(catalog: DataFrame, tags: list[str] | None) -> DataFrame:

@@ -12,6 +12,7 @@ overwritten on a rerun, never appended twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,35 +38,20 @@ def slot_file_name() -> Column:
     )
 
 
-# Rows one slot file may hold before the slot is split over several writers.
-MAX_ROWS_PER_SLOT_FILE = 2_000_000
-
-
-def write_slot_batches(weather: DataFrame, csv_root: str,
-                       max_rows_per_file: int = MAX_ROWS_PER_SLOT_FILE) -> None:
+def write_slot_batches(weather: DataFrame, csv_root: str) -> None:
     """Write each (date, time) slot's rows as one CSV batch with a header.
 
     Files live in `batch_file=weather_data_<date>_<time>.csv` folders; writing a
-    slot again replaces only that slot's files (dynamic partition overwrite).
-    Rows are hash-partitioned by slot so a slot is written by one task as one
-    file; a slot with more than `max_rows_per_file` rows is split by a hash of
-    the district over several writers, so a hot slot never lands in one task.
-    Slot sizes come from one grouped count (one row per slot).
+    slot again replaces only that slot's file (dynamic partition overwrite).
     """
     named = weather.withColumn("batch_file", slot_file_name())
-    sizes = named.groupBy("batch_file").agg(F.count(F.lit(1)).alias("_slot_rows"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_slot_rows") / F.lit(max_rows_per_file))).cast("int")
-    salted = named.join(sizes, "batch_file").withColumn(
-        "_part", F.pmod(F.xxhash64("level1", "level2"), parts)
-    )
-    out = salted.repartition("batch_file", "_part").drop("_slot_rows", "_part")
-    files.write_csv(out, csv_root, partition_by=["batch_file"])
+    files.write_csv(named.repartition("batch_file"), csv_root, partition_by=["batch_file"])
 
 
 def load_slot_batches(spark: SparkSession, csv_root: str, table_root: str,
                       schema: str = schemas.WEATHER_CLASSIFIED) -> DataFrame:
-    """Append every slot batch to the weather table, partitioned by date, by column position."""
-    batches = files.read_csv(spark, csv_root, schema + ", batch_file string").drop("batch_file")
+    """Append every slot batch under a folder to the weather table, partitioned by date, by column position."""
+    batches = files.read_batch_csv(spark, csv_root, schema + ", batch_file string").drop("batch_file")
     files.write_parquet(batches, table_root, mode="append", partition_by=["date"])
     return read_weather_table(spark, table_root)
 
@@ -80,12 +66,14 @@ def weather_ingest(spark: SparkSession, grid_csv: str, forecast_payloads: DataFr
                    work_root: str) -> DataFrame:
     """Forecast responses + grid CSV -> slot CSV batches -> appended weather table.
 
+    Each call has a batch folder of its own and appends only what it wrote.
     Returns the weather table after the load.
     """
     grid = files.scan_grid(spark, grid_csv)
     rows = forecast_weather(grid, forecast_payloads)
-    write_slot_batches(rows, f"{work_root}/batches")
-    return load_slot_batches(spark, f"{work_root}/batches", f"{work_root}/weather")
+    batches = f"{work_root}/batches/load-{files.batch_suffix()}"
+    write_slot_batches(rows, batches)
+    return load_slot_batches(spark, batches, f"{work_root}/weather")
 
 
 # ----------------------------------------------------------------------------- catalog versions
@@ -115,17 +103,18 @@ def publish_version(catalog: DataFrame, catalog_root: str, name: str) -> str:
 
 def apply_batch(spark: SparkSession, base: DataFrame, batch: DataFrame, batch_name: str,
                 as_of, out_root: str, seq: int, batch_rows: int | None = None,
-                quarantined: bool = False) -> DataFrame:
+                quarantined: bool = False, replace: bool = False) -> DataFrame:
     """Upsert one staging batch onto `base`, writing its version and side outputs.
 
     Quarantined rows go to `quarantine/batch=<name>`; a rerun overwrites them.
     `batch_rows`, when known, decides the broadcast without another count;
-    `quarantined` says the batch's quarantine rows were already written.
+    `quarantined` says the batch's quarantine rows were already written, and
+    `replace` that an existing version is out of date.
     """
     catalog_root = f"{out_root}/catalog"
     name = version_name(seq, batch_name)
     path = f"{catalog_root}/{name}"
-    if not fs.is_complete(spark, path):
+    if replace or not fs.is_complete(spark, path):
         batch = batch.select(*STAGING_COLUMNS)
         # Side output first: a version is complete only once everything of its batch is written.
         if not quarantined:
@@ -143,6 +132,26 @@ def catalog_upsert(spark: SparkSession, catalog: DataFrame, staging_batches: Dat
     return apply_batch(spark, catalog, batch, batch_name, as_of, out_root, 1)
 
 
+def apply_from(spark: SparkSession, catalog: DataFrame, ordered: Iterable[tuple], read_batch: Callable[[str], DataFrame],
+               out_root: str, changed) -> tuple[DataFrame, str | None]:
+    """Apply batches in order, going back to the version before the first changed one.
+
+    `ordered` gives (key, name, time, rows) of every batch ever landed, by
+    ascending key; versions of batches with a key below `changed` are kept.
+    Returns the last catalog and the name of its version.
+    """
+    current, version, redo = catalog, None, False
+    for seq, (key, name, as_of, rows) in enumerate(ordered, start=1):
+        version = version_name(seq, name)
+        redo = redo or key >= changed or not fs.is_complete(spark, f"{out_root}/catalog/{version}")
+        if redo:
+            current = apply_batch(spark, current, read_batch(name), name, as_of, out_root, seq, rows,
+                                  quarantined=True, replace=True)
+        else:
+            current = read_catalog(spark, f"{out_root}/catalog/{version}")
+    return current, version
+
+
 BATCH_NAME_PAGE = 1000
 
 
@@ -296,6 +305,12 @@ def chart_runs(chart_payloads: DataFrame) -> DataFrame:
     return runs.withColumn("batch_name", run_batch_name(F.col("run_start"), F.col("window")))
 
 
+def runs_of_pages(chart_payloads: DataFrame, some: DataFrame) -> DataFrame:
+    """(window, run_start) of the runs, among those of all pages, that some pages belong to."""
+    places = some.select(_window_of_page().alias("window"), _bucket(F.col("fetched_at")).alias("bucket")).distinct()
+    return bucket_runs(chart_payloads).join(places, ["window", "bucket"], "left_semi").select("window", "run_start").distinct()
+
+
 def run_batch_name(run_start: Column, window: Column) -> Column:
     """track_data_<Seoul time>_<8 hex>; the hex is derived from the run, so a
     rerun of the same run lands under the same name."""
@@ -338,6 +353,16 @@ def land_runs(spark: SparkSession, entries: DataFrame, info_payloads: DataFrame,
     return landed
 
 
+def quarantine_runs(landed: DataFrame, out_root: str) -> None:
+    """Quarantine the invalid rows of landed runs, each at its run's time, replacing only these runs' rows."""
+    bad = cat.quarantine_tracks(landed.select("batch_name", "run_start", *STAGING_COLUMNS), F.col("run_start"))
+    bad.drop("run_start").withColumnRenamed("batch_name", "batch").write.option(
+        "compression", "snappy"
+    ).option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch").parquet(
+        f"{out_root}/quarantine"
+    )
+
+
 def apply_runs(spark: SparkSession, runs: DataFrame, landed_root: str, initial: DataFrame,
                out_root: str) -> DataFrame:
     """Stage and upsert landed runs one at a time in fetch order; skip runs already applied.
@@ -351,14 +376,7 @@ def apply_runs(spark: SparkSession, runs: DataFrame, landed_root: str, initial:
     seq = len(versions)
     landed_rows = spark.read.parquet(landed_root)
     # Quarantine depends only on each run's rows: one job for all landed runs.
-    bad = cat.quarantine_tracks(
-        landed_rows.select("batch_name", "run_start", *STAGING_COLUMNS), F.col("run_start")
-    )
-    bad.drop("run_start").withColumnRenamed("batch_name", "batch").write.option(
-        "compression", "snappy"
-    ).option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch").parquet(
-        f"{out_root}/quarantine"
-    )
+    quarantine_runs(landed_rows, out_root)
     sizes = landed_rows.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
     ordered = runs.select("run_start", "window", "batch_name").join(sizes, "batch_name", "left")
     for run in paged_rows(ordered, ["run_start", "window"]):
@@ -405,6 +423,14 @@ def track_ingest(spark: SparkSession, chart_payloads: DataFrame, info_payloads:
     """
     runs = chart_runs(chart_payloads)
     picked = runs.orderBy("run_start", "window").offset(run_index).limit(1)
-    entries = run_entries(chart_payloads, picked)
-    land_runs(spark, entries, info_payloads, f"{out_root}/landed", f"{out_root}/dead_letter")
-    return apply_runs(spark, picked, f"{out_root}/landed", catalog, out_root)
+    run = picked.first()
+    if run is None:
+        return catalog
+    # Only the run's own pages, of the days it can touch, are read with their bodies.
+    first_page = run.window * payloads.PAGES_PER_RUN + 1
+    pages = chart_payloads.where(
+        F.col("page").between(first_page, first_page + payloads.PAGES_PER_RUN - 1) & (F.col("fetched_at") >= F.lit(run.run_start)))
+    entries = run_entries(pages, picked)
+    landed = f"{out_root}/landed/run={run.batch_name}"
+    land_runs(spark, entries, info_payloads, landed, f"{out_root}/dead_letter/run={run.batch_name}")
+    return apply_runs(spark, picked, landed, catalog, out_root)

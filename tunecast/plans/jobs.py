@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,16 @@ def _first_batch(spark: SparkSession, root: str) -> str:
     return _t(spark, root, "track_staging").agg(F.min("batch_name")).first()[0]
 
 
+# The district that the dashboard shows first.
+DEFAULT_LEVEL1, DEFAULT_LEVEL2 = "서울특별시", "강남구"
+
+
+def _preferred(names, wanted):
+    """The wanted name if it is in the column `name`, else the smallest one; None if there is none."""
+    row = names.agg(F.max(F.col("name") == F.lit(wanted)).alias("has"), F.min("name").alias("least")).first()
+    return wanted if row.has else row.least
+
+
 def _first_district(spark: SparkSession, root: str) -> tuple[str, str]:
     """The smallest named (level1, level2) of the weather history, used as the requested district."""
     row = _t(spark, root, "weather_hourly").filter(F.col("level2").isNotNull()).agg(
@@ -130,13 +142,14 @@ def table_counts(spark, root, tables=("weather_hourly", "track_catalog", "lyrics
     parts = []
     for name in tables:
         path = table_path(root, name)
-        if fs.exists(spark, path):
-            parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(name).alias("table_name"), F.lit(True).alias("present"),
-                                 "row_count"))
-        else:
+        try:
+            rows = spark.read.parquet(path)
+        except (AnalysisException, Py4JJavaError):  # missing, or nothing that reads as a table
             parts.append(spark.createDataFrame([(name, False, None)],
                                                "table_name string, present boolean, row_count bigint"))
+            continue
+        parts.append(rows.agg(F.count(F.lit(1)).alias("row_count"))
+                     .select(F.lit(name).alias("table_name"), F.lit(True).alias("present"), "row_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -291,10 +304,16 @@ def current_weather(spark, root):
     return weather.current_weather(_t(spark, root, "weather_hourly"))
 
 
-def district_weather(spark, root):
-    """Current weather of one requested district (the first named one here)."""
-    level1, level2 = _first_district(spark, root)
-    return weather.district_weather(_t(spark, root, "weather_hourly"), level1, level2)
+def district_weather(spark, root, level1=None, level2=None):
+    """Current weather of one requested district, by default the one that the dashboard shows first."""
+    history = _t(spark, root, "weather_hourly")
+    if level1 is None:
+        regions = _t(spark, root, "lyrics_scores").select(F.col("region").alias("name")).where("name != ''")
+        level1 = _preferred(regions, DEFAULT_LEVEL1)
+    if level2 is None:
+        names = history.where(F.col("level1") == F.lit(level1)).select(F.col("level2").alias("name"))
+        level2 = _preferred(names, DEFAULT_LEVEL2 if level1 == DEFAULT_LEVEL1 else None)
+    return weather.district_weather(history, level1, level2)
 
 
 def list_districts(spark, root):
@@ -373,9 +392,13 @@ def recommendation_service(spark, root):
                                             _t(spark, root, "info_payloads"), 10)
 
 
-def recommend_for_district(spark, root):
-    """The recommendation request of one district (the first named one here)."""
-    level1, level2 = _first_district(spark, root)
+def recommend_for_first_district(spark, root):
+    """The recommendation request of the first named district of the weather history."""
+    return recommend_for_district(spark, root, *_first_district(spark, root))
+
+
+def recommend_for_district(spark, root, level1=DEFAULT_LEVEL1, level2=DEFAULT_LEVEL2):
+    """The recommendation request of one district; a district without weather gives no rows."""
     return recommend.recommend_for_district(_t(spark, root, "weather_hourly"),
                                             _t(spark, root, "track_catalog"), level1, level2)
 

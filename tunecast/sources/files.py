@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunecast.functions import schemas
@@ -51,10 +51,41 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
+# Backslash and line breaks are written as two characters, so that a record stays on one line (and
+# files stay splittable) and no text equals the NULL marker.
+CSV_ESCAPES = {"\\": "\\\\", "\n": "\\n", "\r": "\\r"}
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    """`change` applied to every text column."""
+    return df.select(*[change(F.col(f"`{n}`")).alias(n) if t == "string" else F.col(f"`{n}`") for n, t in df.dtypes])
+
+
+def _escaped(text: Column) -> Column:
+    for plain, written in CSV_ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _restored(text: Column) -> Column:
+    # An escaped backslash is set aside as a NUL character pair first, so that "\\\\n" is not read as a line break.
+    aside = F.lit("\x00\x01")
+    text = F.replace(text, F.lit("\\\\"), aside)
+    text = F.replace(F.replace(text, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.replace(text, aside, F.lit("\\"))
+
+
+def read_batch_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV that `write_csv` wrote, with its texts restored."""
+    return _texts(read_csv(spark, path, schema), _restored)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
               mode: str = "overwrite") -> None:
     """Write CSV with a header; with `partition_by`, only the partitions written are replaced."""
-    writer = df.write.options(**CSV_WRITE_OPTIONS).mode(mode)
+    kept = set(partition_by or [])
+    texts = df.select(*[_escaped(F.col(f"`{n}`")).alias(n) if t == "string" and n not in kept else F.col(f"`{n}`") for n, t in df.dtypes])
+    writer = texts.write.options(**CSV_WRITE_OPTIONS).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
@@ -91,7 +122,7 @@ def append_parquet(spark: SparkSession, batch_path: str, table_path: str, schema
 def append_csv(spark: SparkSession, csv_path: str, table_path: str, schema: str,
                partition_by: list[str] | None = None) -> None:
     """Append a CSV batch to a Parquet table by column position (no dedup)."""
-    write_parquet(read_csv(spark, csv_path, schema), table_path, "append", partition_by)
+    write_parquet(read_batch_csv(spark, csv_path, schema), table_path, "append", partition_by)
 
 
 def snapshot_json(spark: SparkSession, compute, path: str, schema: str) -> DataFrame:
@@ -103,7 +134,8 @@ def snapshot_json(spark: SparkSession, compute, path: str, schema: str) -> DataF
     if not fs.is_complete(spark, path):
         rows = compute()
         if rows.limit(1).count() > 0:
-            rows.write.mode("ignore").option("ignoreNullFields", "false").json(path)
+            # What is there without its marker is left from an interrupted write: replace it.
+            rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
         else:
             return rows
     return spark.read.schema(schema).json(path)

@@ -12,18 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunecast.functions import schemas
-from tunecast.sources.tables import spread_small_input
 
 # A chart run reads three consecutive pages of 50 and wraps after 67 runs.
 PAGES_PER_RUN = 3
 RUNS_PER_CYCLE = 67
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before JSON parsing when the scan gives fewer tasks."""
-    return spread_small_input(df)
-
-
 def with_parsed(df: DataFrame, body: str, schema: str, name: str = "b") -> DataFrame:
     """Add the parsed body as one column, parsed exactly once per row.
 
@@ -35,9 +29,16 @@ def with_parsed(df: DataFrame, body: str, schema: str, name: str = "b") -> DataF
 
 
 def parse_body(body: Column, schema: str) -> Column:
-    """Parsed body struct; its `_corrupt_record` is set when the body is not JSON
-    or lacks the declared shape."""
-    return F.from_json(body, schema, schemas.JSON_OPTIONS)
+    """Parsed body struct; NULL when the body is not JSON or lacks the declared shape.
+
+    The body is parsed as one member of an object that another member follows, so
+    text after the body's end makes it invalid instead of being ignored.
+    """
+    fields = schema.removesuffix(f", {schemas.CORRUPT} string")
+    wrapped = F.concat(F.lit('{"v":'), body, F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, f"v struct<{fields}>, end int, {schemas.CORRUPT} string", schemas.JSON_OPTIONS)
+    # The one-element list binds the parsed value, so that the two uses of it parse once.
+    return F.get(F.transform(F.array(parsed), lambda p: F.when(p[schemas.CORRUPT].isNull() & (p["end"] == 1), p["v"])), 0)
 
 
 def is_ok_status(status: Column) -> Column:
@@ -59,7 +60,7 @@ def chart_entries(chart_payloads: DataFrame, run_no: int | None = None,
     Status is not consulted; a body without a track list gives no rows.
     """
     keep = keep or []
-    df = spread_for_parsing(chart_payloads)
+    df = chart_payloads
     if run_no is not None:
         first, last = run_pages(run_no)
         df = df.filter(F.col("page").between(first, last))
@@ -111,7 +112,7 @@ def tag_entries(tag_payloads: DataFrame, start_page: int = 1, end_page: int = 2)
     usable = parsed.filter(
         F.coalesce(F.col("status") == 200, F.lit(False))
         & F.col("b").isNotNull()
-        & F.col(f"b.{schemas.CORRUPT}").isNull()
+        & F.col("b").isNotNull()
     ).select("tag", "page", F.col("b.tracks.track").alias("tracks"))
     # A tag's stop page is its first usable page without entries; at most one
     # value per tag, found with a grouped min rather than a sequential walk.
@@ -145,13 +146,13 @@ def forecast_item_lists(forecast_payloads: DataFrame) -> DataFrame:
     A response is usable when status is 200, the body is JSON and its
     response.body.items.item is a list (an empty list counts).
     """
-    rows = spread_for_parsing(forecast_payloads).select(
+    rows = forecast_payloads.select(
         "nx", "ny", "base_date", "base_time", "fetched_at", "status", "body"
     )
     parsed = with_parsed(rows, "body", schemas.FORECAST_BODY)
     return parsed.filter(
         F.coalesce(F.col("status") == 200, F.lit(False))
-        & F.col(f"b.{schemas.CORRUPT}").isNull()
+        & F.col("b").isNotNull()
         & F.col("b.response.body.items.item").isNotNull()
     ).select(
         "nx", "ny", "base_date", "base_time", "fetched_at",

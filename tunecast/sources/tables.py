@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,41 +39,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer tasks than cores.
-
-    A small table stored as one large row group is read by a single task, so
-    CPU-heavy work after it (JSON parsing, sorting aggregations) would run on
-    one core. Such input is repartitioned: by `keys` when the next step groups
-    by them (the grouping then needs no further exchange), else round-robin.
-    Input with at least as many splits as cores, i.e. any large table, is
-    returned unchanged, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (e.g. Spark Connect) keep the scan as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
-    When the session names none (a local run), a fresh local folder is made and
-    registered as the checkpoint folder, so later calls share it.
+    A session on one machine that names none gets a fresh local folder, which is
+    registered as the checkpoint folder. On a cluster that is an error: executors
+    would write to disks that no other node can read.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
+        registered = context._jsc.sc().getCheckpointDir()
+        path = registered.get() if registered.isDefined() else None
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
         path = tempfile.mkdtemp(prefix="tunecast-")
-        spark.sparkContext.setCheckpointDir(path)
+        context.setCheckpointDir(path)
     return path
 
 

@@ -2,9 +2,9 @@
 
 Each stream reads landed files with a declared schema, keeps its progress
 in a checkpoint folder and writes every micro-batch with `foreachBatch`.
-Outputs are keyed by the micro-batch id (weather) or by the staging batch
-name (catalog), so a micro-batch replayed after a failure overwrites only
-its own output and a restart never applies a batch twice. No watermark is
+Outputs are keyed by the micro-batch id, so a micro-batch replayed after a
+failure overwrites only its own output. The catalog streams land rows and then
+apply whole batches or runs in order, however their files arrived. No watermark is
 needed: late forecast rows are appended like any other.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tunecast.functions import schemas
 from tunecast.operators.weather import forecast_weather
 from tunecast.plans import ingest
-from tunecast.sources import files
+from tunecast.sources import files, fs
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None,
@@ -66,50 +66,64 @@ def stream_weather(spark: SparkSession, payload_folder: str, grid: DataFrame, ta
     return read_weather_stream_table(spark, table_root)
 
 
+def _applied(spark: SparkSession, out_root: str) -> tuple[int, str | None]:
+    """The last micro-batch whose rows are in the catalog, and the catalog version that has them."""
+    done = [int(n.split("=")[1]) for n in fs.list_children(spark, f"{out_root}/applied") if n.startswith("upto=")]
+    done = [n for n in sorted(done, reverse=True) if fs.is_complete(spark, f"{out_root}/applied/upto={n}")]
+    if not done:
+        return -1, None
+    return done[0], spark.read.schema("version string").parquet(f"{out_root}/applied/upto={done[0]}").first().version
+
+
+def _mark_applied(spark: SparkSession, out_root: str, batch_id: int, version: str) -> None:
+    marker = spark.createDataFrame([(version,)], "version string")
+    files.write_parquet(marker, f"{out_root}/applied/upto={batch_id}", mode="overwrite")
+
+
+def _land(stream: DataFrame, folder: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
+    """Write every new micro-batch to `batch_id=<id>`; one that is replayed replaces its own rows."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files.write_parquet(batch, f"{folder}/batch_id={batch_id}", mode="overwrite", partition_by=partition_by)
+
+    _run(stream, handle, checkpoint)
+
+
 def stream_catalog_upserts(spark: SparkSession, staging_folder: str, catalog: DataFrame,
                            out_root: str, checkpoint: str, glob: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Keep the catalog upserted from landed staging batches, in ascending batch name.
 
-    Versions are named by batch, so a batch applied before a stop is skipped
-    after the restart. Returns the newest complete catalog.
+    The stream only lands rows. When it has drained the folder, whole batches
+    are applied in name order; rows of an earlier or already applied batch take
+    the catalog back to the version before it. What was applied is marked last,
+    so a stopped run does the same work again. Returns the newest catalog.
     """
+    landed_root = f"{out_root}/stream_batches"
     source = _file_stream(spark, staging_folder, schemas.STAGING_BATCHES, glob, files_per_trigger)
+    _land(source, landed_root, checkpoint, ["batch_name"])
+    done, version = _applied(spark, out_root)
+    landed = _landed(spark, landed_root, schemas.STAGING_BATCHES)
+    new = landed.where(F.col("batch_id") > done).agg(F.min("batch_name").alias("first"), F.max("batch_id").alias("last")).first()
+    if new.first is None:
+        return _catalog_version(spark, catalog, out_root, version)
+    ingest.quarantine_batches(landed.where(F.col("batch_name") >= new.first).drop("batch_id"), out_root)
+    sizes = landed.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
+    ordered = ((r.batch_name, r.batch_name, ingest.name_time(r.batch_name), r.rows) for r in ingest.paged_rows(sizes, ["batch_name"]))
+    current, version = ingest.apply_from(
+        spark, catalog, ordered, lambda name: landed.where(F.col("batch_name") == name), out_root, new.first)
+    _mark_applied(spark, out_root, new.last, version)
+    return current
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        staged_root = f"{out_root}/stream_batches/batch_id={batch_id}"
-        files.write_parquet(batch, staged_root, mode="overwrite", partition_by=["batch_name"])
-        staged = spark.read.parquet(staged_root)
-        versions = ingest.version_dirs(spark, f"{out_root}/catalog")
-        applied = {v.split("_", 1)[1] for v in versions}
-        current = latest_catalog(spark, catalog, out_root, versions)
-        seq = len(versions)
-        # Quarantine depends only on each batch: one job for the whole micro-batch.
-        ingest.quarantine_batches(staged, out_root)
-        sizes = staged.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
-        for row in ingest.paged_rows(sizes, ["batch_name"]):
-            name = row.batch_name
-            if name in applied:
-                continue
-            seq += 1
-            current = ingest.apply_batch(spark, current, staged.filter(F.col("batch_name") == name),
-                                         name, ingest.name_time(name), out_root, seq, row.rows,
-                                         quarantined=True)
-            applied.add(name)
 
-    _run(source, handle, checkpoint)
-    return latest_catalog(spark, catalog, out_root)
+def _landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All landed rows with their batch_id; none if nothing has landed yet."""
+    full = f"{schema}, batch_id bigint"
+    return spark.read.schema(full).parquet(folder) if fs.list_children(spark, folder) else spark.createDataFrame([], full)
 
 
-def latest_catalog(spark: SparkSession, initial: DataFrame, out_root: str,
-                   versions: list[str] | None = None) -> DataFrame:
-    """The newest complete catalog version, or the initial catalog before the first one."""
-    versions = ingest.version_dirs(spark, f"{out_root}/catalog") if versions is None else versions
-    if not versions:
-        return initial
-    return ingest.read_catalog(spark, f"{out_root}/catalog/{versions[-1]}")
+def _catalog_version(spark: SparkSession, initial: DataFrame, out_root: str, version: str | None) -> DataFrame:
+    return initial if version is None else ingest.read_catalog(spark, f"{out_root}/catalog/{version}")
 
 
 def stream_chart_runs(spark: SparkSession, chart_folder: str, info_payloads: DataFrame,
@@ -117,21 +131,32 @@ def stream_chart_runs(spark: SparkSession, chart_folder: str, info_payloads: Dat
                       glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Apply every landed chart run in fetch order: stage, upsert, quarantine, dead-letter.
 
-    Each micro-batch enriches all of its runs in one pass and lands them per
-    batch name; the upserts then run in fetch order. A run's batch name is
-    derived from the run, so a run applied before a stop is skipped after the
-    restart and a replayed micro-batch overwrites only its own landed files.
+    The stream only lands pages. When it has drained the folder, runs are found
+    over all landed pages, so a run whose pages come in several files is one
+    run. Runs from the first changed one on are enriched in one pass and applied
+    in order, on the version before them. Returns the newest catalog.
     """
+    landed_root = f"{out_root}/pages"
     source = _file_stream(spark, chart_folder, schemas.CHART_PAYLOADS, glob, files_per_trigger)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        runs = ingest.chart_runs(batch)
-        landed_root = f"{out_root}/landed/batch_id={batch_id}"
-        ingest.land_runs(spark, ingest.run_entries(batch, runs), info_payloads, landed_root,
-                         f"{out_root}/dead_letter/batch_id={batch_id}")
-        ingest.apply_runs(spark, runs, landed_root, catalog, out_root)
-
-    _run(source, handle, checkpoint)
-    return latest_catalog(spark, catalog, out_root)
+    _land(source, landed_root, checkpoint)
+    done, version = _applied(spark, out_root)
+    pages = _landed(spark, landed_root, schemas.CHART_PAYLOADS)
+    new = pages.where(F.col("batch_id") > done)
+    last = new.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return _catalog_version(spark, catalog, out_root, version)
+    pages = pages.drop("batch_id")
+    runs = ingest.chart_runs(pages)
+    key = F.struct("run_start", "window")
+    changed = ingest.runs_of_pages(pages, new.drop("batch_id")).agg(F.min(key).alias("k")).first().k
+    redone = runs.where(key >= F.struct(F.lit(changed.run_start).alias("run_start"), F.lit(changed.window).alias("window")))
+    staged = f"{out_root}/landed/upto={last}"
+    landed = ingest.land_runs(spark, ingest.run_entries(pages, redone), info_payloads, staged, f"{out_root}/dead_letter/upto={last}")
+    ingest.quarantine_runs(landed, out_root)
+    sizes = landed.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
+    listed = runs.join(sizes, "batch_name", "left").where(F.col("rows").isNotNull() | (key < F.struct(F.lit(changed.run_start).alias("run_start"), F.lit(changed.window).alias("window"))))
+    ordered = (((r.run_start, r.window), r.batch_name, r.run_start, r.rows) for r in ingest.paged_rows(listed, ["run_start", "window"]))
+    current, version = ingest.apply_from(
+        spark, catalog, ordered, lambda name: landed.where(F.col("batch_name") == name), out_root, (changed.run_start, changed.window))
+    _mark_applied(spark, out_root, last, version)
+    return current
