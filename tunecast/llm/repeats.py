@@ -208,7 +208,8 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     data = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary")
     source = df.select(F.col(f"`{id_col}`").alias("key"), data.alias("data")).withColumn("version", F.xxhash64("data"))
     blocks = _blocks(source)
-    shared = blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored first: only then can the join split an anchor that very many blocks share.
+    shared = saved(blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeat-anchors")
     members = saved(blocks.join(shared, "anchor"), "repeat-blocks")
     distinct = members.groupBy("anchor", "block").agg(F.count("*").alias("places"), F.first("windows").alias("windows"), F.min(F.struct("key", "version", "place")).alias("at"))
     strings = saved(_strings(source, distinct).dropDuplicates(["anchor", "block"]), "repeat-strings")

@@ -22,7 +22,7 @@ LOWER_ASCII = bytes.maketrans(_UPPER, _LOWER)
 LETTERS_AND_DIGITS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 # Characters of text handled at a time by array code, so that memory does not follow the batch size.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
@@ -71,8 +71,12 @@ def with_text_results(df: DataFrame, text_col: str, make: Callable[[], Callable[
 def labelled_sample(df: DataFrame, id_col: str, label_col: str, limit: int) -> DataFrame:
     """(id, label as text) of at most `limit` rows of each label, the first by a hash of the id."""
     rows = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("string").alias("label")).dropna()
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    return rows.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+    # First the best of each of 64 parts of a label, then the best of those: no task sees a whole label.
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(64)))
+    for keys in (["label", "part"], ["label"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("id"), "id"))
+        rows = rows.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+    return rows.drop("part")
 
 
 def labelled_texts(df: DataFrame, sample: DataFrame, id_col: str, text_col: str, chars: int) -> list[tuple[str, str]]:

@@ -93,13 +93,13 @@ def _kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     marks = np.zeros((len(used), len(landmarks)))
     np.add.at(marks, (place, lr), lv)
     out = np.zeros((len(words), len(landmarks)))
-    for at in range(0, len(words), 2000):
-        r, c, v = _features(words[at : at + 2000])
+    for at in range(0, len(words), 500):
+        r, c, v = _features(words[at : at + 500])
         i = np.minimum(np.searchsorted(used, c), len(used) - 1)
         ok = used[i] == c
-        block = np.zeros((min(2000, len(words) - at), len(used)))
+        block = np.zeros((min(500, len(words) - at), len(used)))
         np.add.at(block, (r[ok], i[ok]), v[ok])
-        out[at : at + 2000] = block @ marks
+        out[at : at + 500] = block @ marks
     return out
 
 
@@ -188,8 +188,10 @@ def fit(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityModel:
             found.setdefault(w, [0, 0])[label] += 1
     every = sorted(found)
     counts = np.array([found[w] for w in every], float)
-    rows, cols, _ = _features(every)
-    marked = np.bincount(rows, weights=telling[cols], minlength=len(every)) > 0
+    marked = np.zeros(len(every), bool)
+    for at in range(0, len(every), 20_000):
+        rows, cols, _ = _features(every[at : at + 20_000])
+        marked[at + rows[telling[cols]]] = True
     # Suspicious words are those with a telling subsequence that toxic texts use and clean ones hardly do.
     suspect = np.flatnonzero(marked & (counts[:, 1] / y.sum() > LEAST_LIFT * counts[:, 0] / (len(y) - y.sum())))
     clean = np.flatnonzero(counts[:, 0] > 0)
