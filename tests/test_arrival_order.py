@@ -11,7 +11,7 @@ from tests.conftest import rows_of_spark, same_bag
 from tunecast.functions import schemas
 from tunecast.functions.text import decimal_text, grouped_count_text
 from tunecast.operators.search import filter_by_tags
-from tunecast.plans import ingest, jobs
+from tunecast.plans import ingest, jobs, pages, recommend
 from tunecast.sources import files, payloads
 from tunecast.sources.tables import new_work_dir, read_table
 from tunecast.streaming import ingest_streams
@@ -116,3 +116,23 @@ def test_an_unreadable_table_is_not_present(spark):
     spark.range(1).selectExpr("'x' AS value").write.text(f"{root}/bad.parquet")
     found = {r.table_name: (r.present, r.row_count) for r in jobs.table_counts(spark, root, ("good", "bad", "none")).collect()}
     assert found == {"good": (True, 3), "bad": (False, None), "none": (False, None)}
+
+
+def test_a_seed_orders_the_services(spark, root):
+    tables = [read_table(spark, root, t) for t in ("weather_hourly", "track_catalog", "info_payloads")]
+    found = {}
+    for seed in ("one", "one", "two", None):
+        tracks = rows_of_spark(pages.search_service(*tables[1:], "an", 5, seed).select("rank", "artist", "title"))
+        lists = rows_of_spark(recommend.recommendation_service(*tables, 3, seed).select("level1", "level2", "rank", "artist", "title"))
+        assert found.setdefault(seed, (sorted(tracks), sorted(lists, key=repr))) == (sorted(tracks), sorted(lists, key=repr))
+    assert found["one"][0] != found["two"][0] and found["one"][1] != found["two"][1]
+
+
+def test_a_saved_chart_is_served_after_the_catalog_changed(spark, root):
+    folder = new_work_dir(spark, "test-chart")
+    catalog = read_table(spark, root, "track_catalog")
+    read_table(spark, root, "info_payloads").write.parquet(f"{folder}/info_payloads.parquet")
+    catalog.write.parquet(f"{folder}/track_catalog.parquet")
+    first = rows_of_spark(jobs.chart_snapshot(spark, folder))
+    catalog.where("play_cnt < 10").write.mode("overwrite").parquet(f"{folder}/track_catalog.parquet")
+    assert same_bag(rows_of_spark(jobs.chart_snapshot(spark, folder)), first)

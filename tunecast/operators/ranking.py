@@ -38,13 +38,24 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "pos",
     return out.drop("_mid", "_pid", "_off")
 
 
+# Parts of a group whose first rows are found separately.
+PARTS = 64
+
+
 def top_per_group(df: DataFrame, keys: list[str], order: list[Column], limit: int,
                   name: str = "rank") -> DataFrame:
     """The first `limit` rows of each group in `order`, numbered 1..limit.
 
     Spark applies the limit per group before the shuffle (WindowGroupLimit), so
-    a hot group sends at most `limit` rows per task across the network.
+    a hot group sends at most `limit` rows per task across the network. Longer
+    lists are first cut within 64 parts of each group, so that no single task
+    merges the lists of all others.
     """
+    if limit > 1:
+        part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(PARTS))
+        w = Window.partitionBy(*keys, "_part").orderBy(*order)
+        df = df.withColumn("_part", part).withColumn(name, F.row_number().over(w))
+        df = df.filter(F.col(name) <= limit).drop("_part", name)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= limit)
 

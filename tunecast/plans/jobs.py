@@ -9,6 +9,7 @@ fresh folder in the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -19,7 +20,7 @@ from tunecast.operators import catalog as cat
 from tunecast.operators import charts, lookups, search, weather
 from tunecast.plans import ingest, pages, recommend
 from tunecast.sources import files, formats, fs, payloads
-from tunecast.sources.tables import new_work_dir, read_table, table_path
+from tunecast.sources.tables import new_work_dir, read_table, shared_dir, table_path
 from tunecast.streaming import ingest_streams
 
 # Defaults of the parameterised jobs. A fixed quarantine/stamp time keeps
@@ -226,7 +227,7 @@ def chart_rank(spark, root):
 
 def dedupe_chart(spark, root):
     """The top-hundred chart with repeated tracks removed, renumbered, with top tags."""
-    return charts.dedupe_chart(chart_rank(spark, root))
+    return charts.dedupe_chart(charts.top_tracks(_t(spark, root, "track_catalog")))
 
 
 def filter_chart(spark, root):
@@ -239,16 +240,21 @@ def paginate_chart(spark, root):
     return charts.paginate(charts.filter_chart(chart_rank(spark, root), ""), 1, 20)
 
 
+def _snapshot_path(spark, root):
+    """Where the chart of a tables folder is saved: the same place on every call."""
+    return f"{shared_dir(spark).rstrip('/')}/tunecast/chart-snapshot/{hashlib.md5(root.encode()).hexdigest()}/chart.json"
+
+
 def chart_snapshot(spark, root):
     """The top-hundred chart served from a JSON snapshot made on first use."""
-    path = f"{new_work_dir(spark, 'chart-snapshot')}/chart.json"
+    path = _snapshot_path(spark, root)
     return pages.chart_snapshot(spark, _t(spark, root, "track_catalog"),
                                 _t(spark, root, "info_payloads"), path)
 
 
 def chart_page(spark, root):
     """The first chart page from the snapshot with raw listening-search links."""
-    path = f"{new_work_dir(spark, 'chart-page')}/chart.json"
+    path = _snapshot_path(spark, root)
     return pages.chart_page(spark, _t(spark, root, "track_catalog"),
                             _t(spark, root, "info_payloads"), path, "", 1)
 
@@ -412,8 +418,7 @@ def search_service(spark, root):
 def main_page(spark, root):
     """The dashboard cards of one district: weather texts, recommendations, deduplicated chart."""
     level1, level2 = _first_district(spark, root)
-    return pages.main_page(_t(spark, root, "weather_hourly"), _t(spark, root, "track_catalog"),
-                           _t(spark, root, "info_payloads"), level1, level2)
+    return pages.main_page(_t(spark, root, "weather_hourly"), _t(spark, root, "track_catalog"), level1, level2)
 
 
 # ----------------------------------------------------------------------------- payloads and tracks

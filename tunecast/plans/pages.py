@@ -22,9 +22,9 @@ CHART_SCHEMA = (
 
 
 def search_service(catalog: DataFrame, info_payloads: DataFrame, query: str,
-                   limit: int = 20) -> DataFrame:
-    """Search results with tag lists and links (links looked up for the hits only)."""
-    hits = search.search_tracks(catalog, query, limit)
+                   limit: int = 20, seed: str | None = None) -> DataFrame:
+    """Search results, newest first or in a seed's random order, with tag lists and links (looked up for the hits only)."""
+    hits = search.search_tracks(catalog, query, limit, seed)
     with_tags = hits.select("rank", "artist", "title", "play_cnt", "listener_cnt",
                             slots_to_tags().alias("tags"))
     return attach_links(with_tags, info_payloads, bound_rows=limit).select(*charts.CHART_COLUMNS)
@@ -79,7 +79,7 @@ def weather_report(current: DataFrame) -> DataFrame:
     )
 
 
-def main_page(weather: DataFrame, catalog: DataFrame, info_payloads: DataFrame,
+def main_page(weather: DataFrame, catalog: DataFrame,
               level1: str = "서울특별시", level2: str | None = "강남구") -> DataFrame:
     """The dashboard of one district as one table of cards.
 
@@ -102,7 +102,7 @@ def main_page(weather: DataFrame, catalog: DataFrame, info_payloads: DataFrame,
         F.coalesce(F.col("message"), F.col("condition")).alias("headline"),
         join_tags(slots_to_tags(), None, "No Tags").alias("detail"), "artist", "title",
     )
-    chart = charts.dedupe_chart(charts.chart_rank(catalog, info_payloads, 100))
+    chart = charts.dedupe_chart(charts.top_tracks(catalog, 100))
     chart_cards = chart.select(
         F.lit("chart").alias("section"), "pos",
         F.concat(F.lit("#"), F.col("old_rank").cast("string")).alias("headline"),

@@ -116,14 +116,16 @@ def recommend_with_fallback(weather: DataFrame, catalog: DataFrame, limit: int =
 
 
 def recommendation_service(weather: DataFrame, catalog: DataFrame, info_payloads: DataFrame,
-                           limit: int = 10) -> DataFrame:
+                           limit: int = 10, seed: str | None = None) -> DataFrame:
     """The recommendation endpoint for all districts: fallback lists with tags and links.
 
+    With `seed`, matching tracks come in its random order instead of newest first.
+
     Tags and links are attached to the bounded per-condition lists before the
     districts are joined, so each track's lookup is parsed once, not once per
     district.
     """
-    lists = recommendation_lists(catalog, limit, fallback=True)
+    lists = recommendation_lists(catalog, limit, seed, fallback=True)
     track_rows = lists.filter(F.col("rank") > 0)
     enriched = attach_links(
         track_rows.withColumn("tags", slots_to_tags()), info_payloads, bound_rows=_bound(limit)
