@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark, same_bag
 from tunecast.functions import schemas
 from tunecast.operators import catalog as cat
+from tunecast.operators.history import catalog_after
 from tunecast.plans import ingest
 from tunecast.sources.tables import new_work_dir
 
@@ -151,8 +155,11 @@ def test_replay_matches_sequential_rules_and_resumes(spark):
     out_root = new_work_dir(spark, "test-replay")
     got = rows_of_spark(ingest.catalog_replay(spark, _catalog(spark, catalog_rows), staging, out_root))
     assert same_bag(got, want)
-    assert len(ingest.version_dirs(spark, f"{out_root}/catalog")) == 3
-    # A second run over the same folder resumes from the complete versions and changes nothing.
+    # The catalog after each batch stays readable.
+    past = ingest.newest_history(spark, out_root)[1]
+    for i, (name, _) in enumerate(batches, start=1):
+        assert same_bag(rows_of_spark(catalog_after(past, F.lit(name))), _brute_replay(catalog_rows, batches[:i]))
+    # A second run over the same folder has nothing left to do and changes nothing.
     again = rows_of_spark(ingest.catalog_replay(spark, _catalog(spark, catalog_rows), staging, out_root))
     assert same_bag(again, want)
     # Each batch's invalid rows are quarantined once, at the time in its name.
@@ -163,6 +170,27 @@ def test_replay_matches_sequential_rules_and_resumes(spark):
     ]
 
 
+def test_replay_goes_on_after_a_stop_and_takes_late_batches(spark):
+    rng = random.Random(5)
+    times = [f"track_data_202503{day:02d}_000000_aaaaaaaa" for day in range(1, 13)]
+
+    def row():
+        counts = [rng.choice([None, -1, 0, 1, 2]) for _ in range(2)]
+        return (rng.choice(["A", "B", "", None]), rng.choice(["x", "y", "z"]), *counts, rng.choice([None, "pop"]), *[None] * 4)
+
+    catalog_rows = [("A", "x", n, None, None, None, None, None, None, T0) for n in (None, 1, 1)]
+    batches = [(name, [row() for _ in range(6)]) for name in times]
+    out_root = new_work_dir(spark, "test-replay-late")
+    for kept in (range(2, 7), [*range(2, 7), 9], range(12)):
+        part = [batches[i] for i in kept]
+        staging = spark.createDataFrame([(name, *r) for name, rows in part for r in rows], schemas.STAGING_BATCHES)
+        got = ingest.catalog_replay(spark, _catalog(spark, catalog_rows), staging, out_root)
+        assert same_bag(rows_of_spark(got), _brute_replay(catalog_rows, part))
+    past = ingest.newest_history(spark, out_root)[1]
+    for i in (1, 5, 11):
+        assert same_bag(rows_of_spark(catalog_after(past, F.lit(times[i]))), _brute_replay(catalog_rows, batches[:i + 1]))
+
+
 def test_upserting_a_batch_twice_changes_nothing(spark):
     from hypothesis import given, settings, strategies as st
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark, same_bag
+from tunecast.operators.history import catalog_after
 from tunecast.operators.weather import forecast_weather
 from tunecast.plans import ingest
 from tunecast.sources import files
@@ -42,7 +43,7 @@ def test_catalog_stream_equals_replay_with_restart(spark, data_dir):
     staging = read_table(spark, root, "track_staging")
     want = rows_of_spark(ingest.catalog_replay(spark, catalog, staging, new_work_dir(spark, "test-replay")))
     work = new_work_dir(spark, "test-catalog-stream")
-    names = list(ingest.batch_names(staging))
+    names = sorted(r.batch_name for r in staging.select("batch_name").distinct().collect())
     landed, ckpt = f"{work}/landed", f"{work}/_ckpt"
     half = max(1, len(names) // 2)
     for name in names[:half]:
@@ -52,7 +53,9 @@ def test_catalog_stream_equals_replay_with_restart(spark, data_dir):
         _land(staging.filter(F.col("batch_name") == name), landed)
     got = ingest_streams.stream_catalog_upserts(spark, landed, catalog, work, ckpt, files_per_trigger=1)
     assert same_bag(rows_of_spark(got), want)
-    assert len(ingest.version_dirs(spark, f"{work}/catalog")) == len(names)
+    early = rows_of_spark(ingest.catalog_replay(
+        spark, catalog, staging.filter(F.col("batch_name") <= names[half]), new_work_dir(spark, "test-replay")))
+    assert same_bag(rows_of_spark(catalog_after(ingest.newest_history(spark, work)[1], F.lit(names[half]))), early)
 
 
 def test_chart_run_stream_applies_each_run_once_across_restarts(spark, data_dir):
@@ -77,8 +80,7 @@ def test_chart_run_stream_applies_each_run_once_across_restarts(spark, data_dir)
                      f"{batch_root}/dead_letter")
     want = ingest.apply_runs(spark, runs, f"{batch_root}/landed", catalog, batch_root)
     assert same_bag(rows_of_spark(got), rows_of_spark(want))
-    n_runs = runs.count()
-    assert len(ingest.version_dirs(spark, f"{work}/catalog")) == n_runs
+    assert len(ingest.version_dirs(spark, f"{batch_root}/catalog")) == runs.count()
 
 
 def test_paged_rows_visit_every_key_once_in_order(spark):

@@ -90,17 +90,23 @@ def quarantine_summary(staging: DataFrame) -> DataFrame:
     )
 
 
-def reduce_batch(staging: DataFrame) -> DataFrame:
+def reduce_batch(staging: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One source row per exact key: the greatest by (play_cnt, listener_cnt, tags), NULLs lowest.
 
-    A grouped max over a struct, so repeated keys are combined map-side.
+    A grouped max over a struct, so repeated keys are combined map-side. `by`
+    names columns that tell several batches apart.
     """
     best = F.max(F.struct(*[F.col(c) for c in ("play_cnt", "listener_cnt", *TAG_SLOTS)]))
-    return staging.groupBy(*KEY).agg(best.alias("s")).select(
-        *KEY, *[F.col(f"s.{c}").alias(c) for c in ("play_cnt", "listener_cnt", *TAG_SLOTS)]
+    return staging.groupBy(*KEY, *(by or [])).agg(best.alias("s")).select(
+        *KEY, *(by or []), *[F.col(f"s.{c}").alias(c) for c in ("play_cnt", "listener_cnt", *TAG_SLOTS)]
     )
 
 
+def counts_differ(row: Column, source: Column) -> Column:
+    """Whether a source row changes a catalog row (both structs): a count differs; a NULL is no difference."""
+    return F.coalesce((row.play_cnt != source.play_cnt) | (row.listener_cnt != source.listener_cnt), F.lit(False))
+
+
 def batch_is_small(staging: DataFrame) -> bool:
     """Whether a staging batch has few enough rows to broadcast."""
     return fits_broadcast(staging)

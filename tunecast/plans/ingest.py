@@ -1,10 +1,11 @@
 """Ingest jobs: forecast responses into weather history, chart runs into the catalog.
 
-Catalog versions. Plain Parquet has no in-place update, so every upsert
+Catalog versions. Plain Parquet has no in-place update, so a single upsert
 writes the whole next catalog to a new `v<seq>_<batch>` folder and marks it
 complete with `_SUCCESS`; readers take the newest complete version, so the
 previous one stays readable until the next is done. A rerun finds its
-version complete and skips it, which makes replays idempotent. Side outputs
+version complete and skips it. Many batches at once go into one history table
+that holds the catalog after each of them (`operators.history`). Side outputs
 (quarantine, dead letters) are written per batch into their own folders and
 overwritten on a rerun, never appended twice.
 """
@@ -12,7 +13,6 @@ overwritten on a rerun, never appended twice.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tunecast.functions import schemas
 from tunecast.functions.text import CATALOG_COLUMNS, STAGING_COLUMNS
 from tunecast.operators import catalog as cat
+from tunecast.operators import history as hist
 from tunecast.operators import lookups
 from tunecast.operators.weather import forecast_weather
 from tunecast.plans.joins import DEFAULT_BROADCAST_ROWS
@@ -103,18 +104,17 @@ def publish_version(catalog: DataFrame, catalog_root: str, name: str) -> str:
 
 def apply_batch(spark: SparkSession, base: DataFrame, batch: DataFrame, batch_name: str,
                 as_of, out_root: str, seq: int, batch_rows: int | None = None,
-                quarantined: bool = False, replace: bool = False) -> DataFrame:
+                quarantined: bool = False) -> DataFrame:
     """Upsert one staging batch onto `base`, writing its version and side outputs.
 
     Quarantined rows go to `quarantine/batch=<name>`; a rerun overwrites them.
     `batch_rows`, when known, decides the broadcast without another count;
-    `quarantined` says the batch's quarantine rows were already written, and
-    `replace` that an existing version is out of date.
+    `quarantined` says the batch's quarantine rows were already written.
     """
     catalog_root = f"{out_root}/catalog"
     name = version_name(seq, batch_name)
     path = f"{catalog_root}/{name}"
-    if replace or not fs.is_complete(spark, path):
+    if not fs.is_complete(spark, path):
         batch = batch.select(*STAGING_COLUMNS)
         # Side output first: a version is complete only once everything of its batch is written.
         if not quarantined:
@@ -132,27 +132,31 @@ def catalog_upsert(spark: SparkSession, catalog: DataFrame, staging_batches: Dat
     return apply_batch(spark, catalog, batch, batch_name, as_of, out_root, 1)
 
 
-def apply_from(spark: SparkSession, catalog: DataFrame, ordered: Iterable[tuple], read_batch: Callable[[str], DataFrame],
-               out_root: str, changed) -> tuple[DataFrame, str | None]:
-    """Apply batches in order, going back to the version before the first changed one.
+def newest_history(spark: SparkSession, out_root: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest complete catalog history; -1 and None before the first."""
+    numbers = [int(n.split("=")[1]) for n in fs.list_children(spark, f"{out_root}/history")]
+    for number in sorted(numbers, reverse=True):
+        path = f"{out_root}/history/upto={number}"
+        if fs.is_complete(spark, path):
+            return number, spark.read.parquet(path)
+    return -1, None
 
-    `ordered` gives (key, name, time, rows) of every batch ever landed, by
-    ascending key; versions of batches with a key below `changed` are kept.
-    Returns the last catalog and the name of its version.
+
+def redo_from(spark: SparkSession, catalog: DataFrame, batches: DataFrame, first: Column, out_root: str, number: int) -> DataFrame:
+    """Write history `number`: the newest one before the batch at `first`, then `batches` from there on.
+
+    Returns the newest catalog. A stopped write leaves the previous history in
+    force, so the same call does the work again.
     """
-    current, version, redo = catalog, None, False
-    for seq, (key, name, as_of, rows) in enumerate(ordered, start=1):
-        version = version_name(seq, name)
-        redo = redo or key >= changed or not fs.is_complete(spark, f"{out_root}/catalog/{version}")
-        if redo:
-            current = apply_batch(spark, current, read_batch(name), name, as_of, out_root, seq, rows,
-                                  quarantined=True, replace=True)
-        else:
-            current = read_catalog(spark, f"{out_root}/catalog/{version}")
-    return current, version
+    past = newest_history(spark, out_root)[1]
+    if past is None:
+        past = hist.start_history(catalog, batches.schema["place"].dataType)
+    later = batches.where(F.col("place") >= first)
+    files.write_parquet(hist.apply_batches(hist.history_before(past, first), later), f"{out_root}/history/upto={number}")
+    return hist.catalog_after(newest_history(spark, out_root)[1])
 
 
-BATCH_NAME_PAGE = 1000
+LISTING_PAGE = 1000
 
 
 def name_time_column(batch_name: Column) -> Column:
@@ -174,24 +178,6 @@ def quarantine_batches(staging_batches: DataFrame, out_root: str) -> None:
     ).partitionBy("batch").parquet(f"{out_root}/quarantine")
 
 
-def batch_names(staging_batches: DataFrame, after: str | None = None,
-                page: int = BATCH_NAME_PAGE):
-    """Distinct batch names in ascending order, fetched a page at a time.
-
-    Only `page` names are on the driver at once, however many batches exist.
-    """
-    names = staging_batches.select("batch_name").distinct()
-    last = after
-    while True:
-        chunk = names if last is None else names.filter(F.col("batch_name") > last)
-        rows = chunk.orderBy("batch_name").limit(page).collect()
-        for r in rows:
-            yield r.batch_name
-        if len(rows) < page:
-            return
-        last = rows[-1].batch_name
-
-
 def name_time(batch_name: str) -> dt.datetime:
     """The yyyyMMdd_HHmmss time in a batch name, as a wall-clock datetime."""
     import re
@@ -202,37 +188,29 @@ def name_time(batch_name: str) -> dt.datetime:
     return dt.datetime.strptime(m.group(1), "%Y%m%d_%H%M%S")
 
 
-def catalog_replay(spark: SparkSession, catalog: DataFrame, staging_batches: DataFrame,
-                   out_root: str, names=None) -> DataFrame:
-    """Apply every staging batch in batch-name order, one catalog version per batch.
+def placed(staging_batches: DataFrame) -> DataFrame:
+    """Staging rows with their batch's place in the order (its name) and its time."""
+    name = F.col("batch_name")
+    return staging_batches.select(name.alias("place"), name_time_column(name).alias("load_time"), *STAGING_COLUMNS)
+
 
-    After a stop, the run resumes from the newest complete version: versions
-    already written are skipped. Batches are staged once into a folder
-    partitioned by batch name, so each step reads only its own batch.
+def catalog_replay(spark: SparkSession, catalog: DataFrame, staging_batches: DataFrame, out_root: str) -> DataFrame:
+    """Apply every staging batch in batch-name order; the history keeps the catalog after each.
+
+    Called again on the same folder, it goes on from the first batch that was
+    not applied yet.
     """
-    staged_root = f"{out_root}/staging_by_batch"
-    if not fs.is_complete(spark, staged_root):
-        files.write_parquet(staging_batches, staged_root, mode="overwrite",
-                            partition_by=["batch_name"])
-    staged = spark.read.parquet(staged_root)
-    # Quarantine depends only on each batch, so every batch is quarantined in one job.
-    if not fs.is_complete(spark, f"{out_root}/quarantine"):
-        quarantine_batches(staged, out_root)
-    done = set(version_dirs(spark, f"{out_root}/catalog"))
-    sizes = staged.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
-    current = catalog
-    batches = ((r.batch_name, r.rows) for r in paged_rows(sizes, ["batch_name"]))
-    if names is not None:
-        batches = ((n, None) for n in names)
-    for seq, (name, rows) in enumerate(batches, start=1):
-        vname = version_name(seq, name)
-        if vname in done:
-            current = read_catalog(spark, f"{out_root}/catalog/{vname}")
-            continue
-        batch = staged.filter(F.col("batch_name") == name)
-        current = apply_batch(spark, current, batch, name, name_time(name), out_root, seq, rows,
-                              quarantined=True)
-    return current
+    number, _ = newest_history(spark, out_root)
+    names = staging_batches.select("batch_name").distinct()
+    new = names
+    if number >= 0:
+        new = names.join(spark.read.parquet(f"{out_root}/applied/upto={number}"), "batch_name", "left_anti")
+    first = new.agg(F.min("batch_name")).first()[0]
+    if first is None:
+        return catalog if number < 0 else hist.catalog_after(newest_history(spark, out_root)[1])
+    quarantine_batches(staging_batches.where(F.col("batch_name") >= first), out_root)
+    files.write_parquet(names, f"{out_root}/applied/upto={number + 1}")
+    return redo_from(spark, catalog, placed(staging_batches), F.lit(first), out_root, number + 1)
 
 
 # ----------------------------------------------------------------------------- chart runs
@@ -345,7 +323,7 @@ def land_runs(spark: SparkSession, entries: DataFrame, info_payloads: DataFrame,
     if not fs.is_complete(spark, landed_root):
         staged = lookups.stage_tracks(entries, info_payloads)
         files.write_parquet(
-            staged.select("batch_name", "run_start", *STAGING_COLUMNS, "failed", "fetched_at"),
+            staged.select("batch_name", "run_start", "window", *STAGING_COLUMNS, "failed", "fetched_at"),
             landed_root, mode="overwrite", partition_by=["batch_name"],
         )
     landed = spark.read.parquet(landed_root)
@@ -393,7 +371,7 @@ def apply_runs(spark: SparkSession, runs: DataFrame, landed_root: str, initial:
     return current
 
 
-def paged_rows(df: DataFrame, order: list[str], page: int = BATCH_NAME_PAGE):
+def paged_rows(df: DataFrame, order: list[str], page: int = LISTING_PAGE):
     """Rows of an ordered listing (one row per batch or run), fetched `page` rows at a time.
 
     Each page starts after the last key of the previous one (keyset paging), so

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunecast.functions import schemas
+from tunecast.functions.text import STAGING_COLUMNS
+from tunecast.operators.history import catalog_after
 from tunecast.operators.weather import forecast_weather
 from tunecast.plans import ingest
 from tunecast.sources import files, fs
@@ -66,25 +68,11 @@ def stream_weather(spark: SparkSession, payload_folder: str, grid: DataFrame, ta
     return read_weather_stream_table(spark, table_root)
 
 
-def _applied(spark: SparkSession, out_root: str) -> tuple[int, str | None]:
-    """The last micro-batch whose rows are in the catalog, and the catalog version that has them."""
-    done = [int(n.split("=")[1]) for n in fs.list_children(spark, f"{out_root}/applied") if n.startswith("upto=")]
-    done = [n for n in sorted(done, reverse=True) if fs.is_complete(spark, f"{out_root}/applied/upto={n}")]
-    if not done:
-        return -1, None
-    return done[0], spark.read.schema("version string").parquet(f"{out_root}/applied/upto={done[0]}").first().version
-
-
-def _mark_applied(spark: SparkSession, out_root: str, batch_id: int, version: str) -> None:
-    marker = spark.createDataFrame([(version,)], "version string")
-    files.write_parquet(marker, f"{out_root}/applied/upto={batch_id}", mode="overwrite")
-
-
-def _land(stream: DataFrame, folder: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
+def _land(stream: DataFrame, folder: str, checkpoint: str) -> None:
     """Write every new micro-batch to `batch_id=<id>`; one that is replayed replaces its own rows."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files.write_parquet(batch, f"{folder}/batch_id={batch_id}", mode="overwrite", partition_by=partition_by)
+        files.write_parquet(batch, f"{folder}/batch_id={batch_id}", mode="overwrite")
 
     _run(stream, handle, checkpoint)
 
@@ -96,24 +84,20 @@ def stream_catalog_upserts(spark: SparkSession, staging_folder: str, catalog: Da
 
     The stream only lands rows. When it has drained the folder, whole batches
     are applied in name order; rows of an earlier or already applied batch take
-    the catalog back to the version before it. What was applied is marked last,
+    the catalog back to the state before it. The new history is complete last,
     so a stopped run does the same work again. Returns the newest catalog.
     """
     landed_root = f"{out_root}/stream_batches"
     source = _file_stream(spark, staging_folder, schemas.STAGING_BATCHES, glob, files_per_trigger)
-    _land(source, landed_root, checkpoint, ["batch_name"])
-    done, version = _applied(spark, out_root)
+    _land(source, landed_root, checkpoint)
+    done, past = ingest.newest_history(spark, out_root)
     landed = _landed(spark, landed_root, schemas.STAGING_BATCHES)
     new = landed.where(F.col("batch_id") > done).agg(F.min("batch_name").alias("first"), F.max("batch_id").alias("last")).first()
     if new.first is None:
-        return _catalog_version(spark, catalog, out_root, version)
-    ingest.quarantine_batches(landed.where(F.col("batch_name") >= new.first).drop("batch_id"), out_root)
-    sizes = landed.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
-    ordered = ((r.batch_name, r.batch_name, ingest.name_time(r.batch_name), r.rows) for r in ingest.paged_rows(sizes, ["batch_name"]))
-    current, version = ingest.apply_from(
-        spark, catalog, ordered, lambda name: landed.where(F.col("batch_name") == name), out_root, new.first)
-    _mark_applied(spark, out_root, new.last, version)
-    return current
+        return catalog if past is None else catalog_after(past)
+    landed = landed.drop("batch_id")
+    ingest.quarantine_batches(landed.where(F.col("batch_name") >= new.first), out_root)
+    return ingest.redo_from(spark, catalog, ingest.placed(landed), F.lit(new.first), out_root, new.last)
 
 
 def _landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -122,10 +106,6 @@ def _landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(folder) if fs.list_children(spark, folder) else spark.createDataFrame([], full)
 
 
-def _catalog_version(spark: SparkSession, initial: DataFrame, out_root: str, version: str | None) -> DataFrame:
-    return initial if version is None else ingest.read_catalog(spark, f"{out_root}/catalog/{version}")
-
-
 def stream_chart_runs(spark: SparkSession, chart_folder: str, info_payloads: DataFrame,
                       catalog: DataFrame, out_root: str, checkpoint: str,
                       glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -134,29 +114,23 @@ def stream_chart_runs(spark: SparkSession, chart_folder: str, info_payloads: Dat
     The stream only lands pages. When it has drained the folder, runs are found
     over all landed pages, so a run whose pages come in several files is one
     run. Runs from the first changed one on are enriched in one pass and applied
-    in order, on the version before them. Returns the newest catalog.
+    in order, on the catalog before them. Returns the newest catalog.
     """
     landed_root = f"{out_root}/pages"
     source = _file_stream(spark, chart_folder, schemas.CHART_PAYLOADS, glob, files_per_trigger)
     _land(source, landed_root, checkpoint)
-    done, version = _applied(spark, out_root)
+    done, past = ingest.newest_history(spark, out_root)
     pages = _landed(spark, landed_root, schemas.CHART_PAYLOADS)
     new = pages.where(F.col("batch_id") > done)
     last = new.agg(F.max("batch_id")).first()[0]
     if last is None:
-        return _catalog_version(spark, catalog, out_root, version)
+        return catalog if past is None else catalog_after(past)
     pages = pages.drop("batch_id")
-    runs = ingest.chart_runs(pages)
-    key = F.struct("run_start", "window")
-    changed = ingest.runs_of_pages(pages, new.drop("batch_id")).agg(F.min(key).alias("k")).first().k
-    redone = runs.where(key >= F.struct(F.lit(changed.run_start).alias("run_start"), F.lit(changed.window).alias("window")))
-    staged = f"{out_root}/landed/upto={last}"
-    landed = ingest.land_runs(spark, ingest.run_entries(pages, redone), info_payloads, staged, f"{out_root}/dead_letter/upto={last}")
+    place = F.struct("run_start", "window")
+    changed = ingest.runs_of_pages(pages, new.drop("batch_id")).agg(F.min(place).alias("run")).first().run
+    first = F.struct(F.lit(changed.run_start).alias("run_start"), F.lit(changed.window).alias("window"))
+    entries = ingest.run_entries(pages, ingest.chart_runs(pages).where(place >= first))
+    landed = ingest.land_runs(spark, entries, info_payloads, f"{out_root}/landed/upto={last}", f"{out_root}/dead_letter/upto={last}")
     ingest.quarantine_runs(landed, out_root)
-    sizes = landed.groupBy("batch_name").agg(F.count(F.lit(1)).alias("rows"))
-    listed = runs.join(sizes, "batch_name", "left").where(F.col("rows").isNotNull() | (key < F.struct(F.lit(changed.run_start).alias("run_start"), F.lit(changed.window).alias("window"))))
-    ordered = (((r.run_start, r.window), r.batch_name, r.run_start, r.rows) for r in ingest.paged_rows(listed, ["run_start", "window"]))
-    current, version = ingest.apply_from(
-        spark, catalog, ordered, lambda name: landed.where(F.col("batch_name") == name), out_root, (changed.run_start, changed.window))
-    _mark_applied(spark, out_root, last, version)
-    return current
+    batches = landed.select(place.alias("place"), F.col("run_start").alias("load_time"), *STAGING_COLUMNS)
+    return ingest.redo_from(spark, catalog, batches, first, out_root, last)
