@@ -176,6 +176,22 @@ def upsert_catalog(catalog: DataFrame, staging: DataFrame, as_of,
     )
 
 
+def repair_catalog(catalog: DataFrame, staging: DataFrame) -> DataFrame:
+    """One row per catalog track: its newest good row, else the newest good staged row, else its newest row.
+
+    `staging` has each row's batch order in `place` and its time in `load_time`.
+    `state` says which it was: kept, restored or spoiled. All candidates meet in
+    one grouped max, so a track with very many rows is reduced before the shuffle.
+    """
+    values = ["load_time", "play_cnt", "listener_cnt", *TAG_SLOTS]
+    own = catalog.select(*KEY, F.when(is_valid(), 2).otherwise(0).alias("standing"), F.lit(None).cast("string").alias("place"), *values)
+    staged = valid_tracks(staging).select(*KEY, F.lit(1).alias("standing"), "place", *values)
+    found = own.unionByName(staged).groupBy(*KEY).agg(
+        F.max(F.struct("standing", "place", *values)).alias("best"), F.bool_or(F.col("standing") != 1).alias("listed"))
+    state = F.element_at(F.array(*map(F.lit, ("spoiled", "restored", "kept"))), F.col("best.standing") + 1)
+    return found.where("listed").select(*[F.col(c) if c in KEY else F.col(f"best.{c}") for c in CATALOG_COLUMNS], state.alias("state"))
+
+
 def batch_rows(staging_batches: DataFrame, batch_name) -> DataFrame:
     """The staging rows of one batch (a name or a column expression)."""
     name = batch_name if isinstance(batch_name, Column) else F.lit(batch_name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunecast.functions import weather as wx
@@ -215,3 +215,36 @@ def condition_hours(weather: DataFrame) -> DataFrame:
     return per_district.groupBy("level1", "date", "condition").agg(
         F.sum("n").alias("slots"), F.count(F.lit(1)).alias("districts")
     )
+
+
+def _slots(rows: DataFrame, loaded: int) -> DataFrame:
+    """District and hour (counted from 1970) of rows whose time is a forecast slot."""
+    hour = F.datediff("date", F.lit("1970-01-01").cast("date")) * 24 + F.substring("time", 1, 2).cast("int")
+    slots = rows.where(F.col("time").rlike(r"^([01][0-9]|2[0-3])30\z"))
+    return slots.select("level1", F.coalesce("level2", F.lit("")).alias("level2"), hour.alias("hour"), F.lit(loaded).alias("loaded"))
+
+
+def weather_gaps(grid: DataFrame, weather: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Stretches of slots that a grid district lacks in the weather history, and how many `forecasts` can fill.
+
+    The period runs from the first to the last slot of either table, for all
+    districts. Each district gets a loaded slot just before and just after the
+    period, so what lies between neighbouring loaded slots is a gap. A district
+    has at most one row per hour of the period when its slots are put in order.
+    """
+    slots = _slots(weather, 1).unionByName(_slots(forecasts, 0)).groupBy("level1", "level2", "hour").agg(F.max("loaded").alias("loaded"))
+    period = slots.agg((F.min("hour") - 1).alias("before"), (F.max("hour") + 1).alias("after")).where("before is not null")
+    districts = districts_from_grid(grid).select("level1", "level2").distinct()
+    edges = districts.join(F.broadcast(period)).select("level1", "level2", F.explode(F.array("before", "after")).alias("hour"), F.lit(1).alias("loaded"))
+    known = slots.join(districts, ["level1", "level2"], "left_semi").unionByName(edges)
+    district = Window.partitionBy("level1", "level2")
+    parts = known.withColumn("part", F.sum("loaded").over(district.orderBy("hour"))).groupBy("level1", "level2", "part").agg(
+        F.min("hour").alias("last"), F.sum(1 - F.col("loaded")).alias("fillable_hours"))
+    gaps = parts.withColumn("next", F.lead("last").over(district.orderBy("part"))).where("next > last + 1")
+
+    def moment(hour):
+        return F.lit("1970-01-01 00:30:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour)
+
+    return gaps.select(
+        "level1", "level2", moment(F.col("last") + 1).alias("gap_start"), moment(F.col("next") - 1).alias("gap_end"),
+        (F.col("next") - F.col("last") - 1).cast("bigint").alias("hours"), "fillable_hours")

@@ -213,6 +213,14 @@ def catalog_replay(spark: SparkSession, catalog: DataFrame, staging_batches: Dat
     return redo_from(spark, catalog, placed(staging_batches), F.lit(first), out_root, number + 1)
 
 
+def repair_catalog(spark: SparkSession, catalog: DataFrame, staging_batches: DataFrame, out_root: str) -> DataFrame:
+    """The catalog with one good row per track where there is one, written as a new complete version."""
+    versions = version_dirs(spark, f"{out_root}/catalog")
+    path = f"{out_root}/catalog/{version_name(len(versions) + 1, 'repaired')}"
+    files.write_parquet(cat.repair_catalog(catalog, placed(staging_batches)), path)
+    return spark.read.parquet(path)
+
+
 # ----------------------------------------------------------------------------- chart runs
 
 RUN_GAP_MINUTES = 10
@@ -323,7 +331,7 @@ def land_runs(spark: SparkSession, entries: DataFrame, info_payloads: DataFrame,
     if not fs.is_complete(spark, landed_root):
         staged = lookups.stage_tracks(entries, info_payloads)
         files.write_parquet(
-            staged.select("batch_name", "run_start", "window", *STAGING_COLUMNS, "failed", "fetched_at"),
+            staged.select("batch_name", "run_start", "window", "page", "fetched_at", "pos", *STAGING_COLUMNS, "failed"),
             landed_root, mode="overwrite", partition_by=["batch_name"],
         )
     landed = spark.read.parquet(landed_root)

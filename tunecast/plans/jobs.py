@@ -122,6 +122,12 @@ def catalog_upsert_stream(spark, root):
     )
 
 
+def repair_catalog(spark, root):
+    """The catalog with tracks restored that failed lookups or bad updates spoiled."""
+    return ingest.repair_catalog(
+        spark, _t(spark, root, "track_catalog"), _t(spark, root, "track_staging"), new_work_dir(spark, "catalog-repair"))
+
+
 def load_staging_batch(spark, root):
     """The staging table after replacing its contents with the first landed batch."""
     name = _first_batch(spark, root)
@@ -429,10 +435,11 @@ def ingest_chart_pages(spark, root):
 
 
 def stage_tracks(spark, root):
-    """Chart entries enriched with counts and tags from their latest lookups."""
-    entries = payloads.chart_entries(_t(spark, root, "chart_payloads"), None)
-    staged = lookups.stage_tracks(entries, _t(spark, root, "info_payloads"))
-    return staged
+    """Chart entries enriched with counts and tags from their latest lookups, landed as one batch per chart run."""
+    pages_read, work = _t(spark, root, "chart_payloads"), new_work_dir(spark, "stage-tracks")
+    entries = ingest.run_entries(pages_read, ingest.chart_runs(pages_read))
+    landed = ingest.land_runs(spark, entries, _t(spark, root, "info_payloads"), f"{work}/landed", f"{work}/dead_letter")
+    return landed.drop("batch_name", "run_start", "window")
 
 
 def dead_letter_tracks(spark, root):
@@ -487,3 +494,9 @@ def track_ingest_stream(spark, root):
         spark, root, _t(spark, root, "info_payloads"), _t(spark, root, "track_catalog"), work,
         f"{work}/_checkpoint", glob="chart_payloads.parquet",
     )
+
+
+def weather_gaps(spark, root):
+    """Stretches of hours that each district's weather history lacks, and how much landed forecasts can fill."""
+    grid = _t(spark, root, "grid")
+    return weather.weather_gaps(grid, _t(spark, root, "weather_hourly"), weather.forecast_weather(grid, _t(spark, root, "forecast_payloads")))
