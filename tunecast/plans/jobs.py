@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tunecast.operators import catalog as cat
 from tunecast.operators import charts, lookups, search, weather
 from tunecast.plans import ingest, pages, recommend
-from tunecast.sources import files, formats, fs, payloads
+from tunecast.sources import files, formats, payloads
 from tunecast.sources.tables import new_work_dir, read_table, shared_dir, table_path
 from tunecast.streaming import ingest_streams
 
