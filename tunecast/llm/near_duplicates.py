@@ -1,8 +1,8 @@
 """Group documents that share most of their word shingles.
 
 One-permutation hashing sketches each set of shingles in a single pass: the hash range is cut into
-bins, each bin keeps its smallest hash, and an empty bin borrows from a fixed random sequence of
-others (optimal densification). Runs of bins form bands; documents that agree in a band are
+bins, each bin keeps its smallest hash, and an empty bin borrows from the first full one in a fixed
+random order of the others (optimal densification). Runs of bins form bands; documents that agree in a band are
 candidates. In each bucket the candidates are compared with one central document only, so the
 number of pairs follows the number of documents. Every link is confirmed on the full sets.
 """
@@ -47,7 +47,11 @@ def bands(shingles: np.ndarray) -> np.ndarray:
         if len(empty):
             some = tries[first:last, empty]
             source[empty] = some[full[some].argmax(0), np.arange(len(empty))]
-    source[~full[source]] = np.flatnonzero(full)[0]
+    empty = np.flatnonzero(~full[source])
+    if len(empty):  # few shingles: the order goes on by rank, so that no shingle stands for more bins than the others
+        some = np.flatnonzero(full)
+        ranks = mix((empty[:, None] * BINS + some + 1).astype(np.uint64) * factors[0])
+        source[empty] = some[ranks.argmin(1)]
     sketch = mix(shingles[at[source]]) * factors
     return mix(sketch.reshape(BANDS, ROWS).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
