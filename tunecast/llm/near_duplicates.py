@@ -3,8 +3,10 @@
 One-permutation hashing sketches each set of shingles in a single pass: the hash range is cut into
 bins, each bin keeps its smallest hash, and an empty bin borrows from the first full one in a fixed
 random order of the others (optimal densification). Runs of bins form bands; documents that agree in a band are
-candidates. In each bucket the candidates are compared with one central document only, so the
-number of pairs follows the number of documents. Every link is confirmed on the full sets.
+candidates. In each bucket the candidates are first compared with central documents only, which
+joins large groups of copies with few pairs. Documents of a bucket that are still in different
+groups are then compared if they share one of their rarest shingles, as all similar sets do
+(prefix filter). Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from tunecast.llm.texts import with_text_results
 BANDS, ROWS = 64, 8
 BINS = BANDS * ROWS
 _TRIES = 96
+# Shingles are ordered by how many documents have one of the same cell.
+_CELLS = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -83,6 +87,69 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
+def _size_class(n: np.ndarray) -> np.ndarray:
+    """Classes of set sizes: single sizes up to 50, then steps of two per cent."""
+    return np.where(n <= 50, n, 50 + np.floor(np.log(np.maximum(n, 50) / 50) / np.log(1.02))).astype(np.int64)
+
+
+def prefix_keys(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys under which a set meets every similar one: (key, whether as the smaller set, largest size of a partner).
+
+    All sets are ordered alike, rare shingles first. If the first shingle that two sets share has
+    place i in one of n shingles, they share at most n - i, which bounds the size of the other set.
+    A key is a shingle and the size class of the smaller set. Shingles of one document have no key.
+    """
+    n = len(shingles)
+    cells = counts[shingles & np.uint64(_CELLS - 1)]
+    order = np.lexsort((shingles, cells))
+    reach = (n - np.arange(n)) * (100 + percent) // percent - n
+    order, reach = order[reach * 100 >= percent * n], reach[reach * 100 >= percent * n]
+    reach, order = reach[cells[order] > 1], order[cells[order] > 1]
+    least = -(-percent * n // 100)
+    first, last = _size_class(np.array([least])), _size_class(np.minimum(reach, n))
+    many = np.maximum(last - first + 1, 0)
+    classes = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + first
+    small = reach >= n
+    key = np.concatenate((shingles[order[small]], np.repeat(shingles[order], many)))
+    of = np.concatenate((np.full(small.sum(), _size_class(np.array([n]))[0]), classes)).astype(np.uint64)
+    role = np.arange(len(key)) < small.sum()
+    return mix(key + mix(of + np.uint64(1))), role, np.concatenate((reach[small], np.repeat(reach, many)))
+
+
+def _remaining(now: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of different components that may be similar, among documents of buckets with several components."""
+    mixed = now.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+    mixed = mixed.where("n > 2 and least < most").select("bucket")  # two members have been compared
+    wanted = saved(now.join(mixed, "bucket", "left_semi").select("id", "component").distinct(), "open")
+    sets = saved(sets.join(wanted, "id"), "open-shingles")
+    cells = sets.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(F.lit(_CELLS - 1)).alias("cell")).count()
+    cells = cells.where("count > 1").toArrow()
+    counts = np.ones(_CELLS, np.int64)
+    counts[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+    shared = now.sparkSession.sparkContext.broadcast(counts)
+
+    def make():
+        def keys(batch: list) -> dict:
+            found = [prefix_keys(np.array(s, np.int64).view(np.uint64), shared.value, percent) for s in batch]
+            key, smaller, reach = zip(*found, strict=True) if found else ((), (), ())
+            return {"size": [len(s) for s in batch], "key": [k.view(np.int64) for k in key], "smaller": smaller, "reach": reach}
+
+        return keys
+
+    keyed = with_text_results(sets, "shingles", make, "size long, key array<long>, smaller array<boolean>, reach array<long>")
+    keyed = saved(keyed.select("id", "component", "size", F.explode(F.arrays_zip("key", "smaller", "reach")).alias("k")).select("id", "component", "size", "k.*"), "keys")
+    # Members of a key's largest component are not compared with each other, however many they are.
+    main = keyed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+    main = main.where("components > 1").select("key", F.col("main.component").alias("main"))
+    keyed = saved(keyed.join(main, "key").withColumn("main", F.col("main") == F.col("component")), "keys")
+    small, large = keyed.where("smaller").alias("x"), keyed.where("not smaller").alias("y")
+    fits = F.expr("x.key = y.key and x.component != y.component and x.size <= y.size and x.reach >= y.size and y.reach >= x.size")
+    pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
+    pairs = small.where("not main").join(large, fits).select(*pair)
+    return pairs.unionByName(small.where("main").join(large.where("not main"), fits).select(*pair)).distinct()
+
+
 def _links(df: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame | None:
     """(id, component) of the classes that have links, the id being the class's smallest document."""
     spread = classes.select("id", F.explode("bands").alias("bucket"))
@@ -113,7 +180,7 @@ def _links(df: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFr
         pairs = saved(pairs, "pairs")
         new = saved(_confirmed(pairs, sets, percent), "links")
         if new.isEmpty():
-            return groups
+            break
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = new if links is None else links.unionByName(new)
         groups = saved(components(links), "components")
@@ -123,6 +190,12 @@ def _links(df: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFr
         done = done.select("bucket", F.coalesce("component", "hub").alias("done"))
         now = now.join(done, "bucket").withColumn("open", F.col("open") & (F.col("component") != F.col("done"))).drop("done")
         now = saved(now, "buckets")
+    tried = pairs if tried is None else tried.unionByName(pairs)
+    rest = saved(_remaining(now, sets, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+    new = saved(_confirmed(rest, sets, percent), "links")
+    if new.isEmpty():
+        return groups
+    return saved(components(new if links is None else links.unionByName(new)), "components")
 
 
 def group_near_duplicates(df: DataFrame, id_col: str, text_col: str, size: int = 3, percent: int = 85) -> DataFrame:
