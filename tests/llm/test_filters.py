@@ -145,3 +145,20 @@ def test_toxicity_tolerates_inserted_letters():
     scores = model.score([plain[1] + " grumpfik", plain[1] + " grum.pfik", plain[1] + " grumxpfik", plain[1], "", None])
     assert (scores[:3] > 0.3).all() and (scores[3:] < 0.3).all()
     assert (toxicity.fit(plain, [0] * 600).score(["x", None]) < 0.01).all()
+
+
+def test_language_of_very_long_texts():
+    # Made-up languages: the same letters, each language with other frequent ones.
+    rng = np.random.default_rng(6)
+    letters = np.frombuffer(b" etaoinshrdlucmfwypvbgkjqxz", np.uint8)
+    share = 1 / np.arange(1, 28) ** 1.2
+    orders = [np.append(letters[0], np.roll(letters[1:], 3 * k)) for k in range(4)]
+
+    def text(k: int, n: int) -> str:
+        return rng.choice(orders[k], n, p=share / share.sum()).tobytes().decode()
+
+    model = language.fit([text(k, 1500) for k in range(4) for _ in range(60)], [f"l{k}" for k in range(4) for _ in range(60)])
+    for n in (300, 20_001, 3_000_000):
+        names, scores = model.predict([text(k, n) for k in range(4)] + [None])
+        assert names == ["l0", "l1", "l2", "l3", language.UNKNOWN]
+        assert (scores[:4] > 0.5).all() and scores[4] == 0

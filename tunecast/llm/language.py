@@ -3,7 +3,8 @@
 Two texts are alike when the same n-grams of one to four bytes are present in both. A text is
 described by its kernel values with a set of landmark texts (Nystroem approximation), and one
 ridge regression per language scores it against the rest. Batches of texts are scored with three
-matrix products.
+matrix products. A long text would hold nearly every n-gram in any language, so it is scored in
+pieces that together cover it, and each language gets the mean of its values.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tunecast.llm.texts import labelled_sample, labelled_texts, slices, with_tex
 SAMPLE_TEXTS = 1500
 SAMPLE_CHARS = 20_000
 MAX_LANGUAGES = 200
+# Longer texts are scored in pieces of at most so many characters.
+PIECE_CHARS = 4000
 LANDMARKS = 192
 RIDGE = 1e-2
 UNKNOWN = "und"
@@ -64,14 +67,20 @@ class LanguageModel:
         known = [i for i, t in enumerate(texts) if has_letter(t)]
         if not self.languages:
             return names, scores
-        for a, b in slices([texts[i] for i in known]):
+        pieces, owner = [], []
+        for k, i in enumerate(known):
+            size, n = len(texts[i]), -(-len(texts[i]) // PIECE_CHARS)
+            pieces += [texts[i][size * j // n : size * (j + 1) // n] for j in range(n)]
+            owner += [k] * n
+        values = np.zeros((len(known), len(self.languages)))
+        for a, b in slices(pieces):
             for at in range(a, b, 512):
-                rows = known[at : min(b, at + 512)]
-                values = presence([texts[i] for i in rows]) @ self.landmarks.T @ self.weights
-                best = values.argmax(1)
-                chance = np.exp(6 * (values - values.max(1, keepdims=True)))
-                for i, k, p in zip(rows, best, 1 / chance.sum(1), strict=True):
-                    names[i], scores[i] = self.languages[k], p
+                end = min(b, at + 512)
+                np.add.at(values, owner[at:end], presence(pieces[at:end]) @ self.landmarks.T @ self.weights)
+        values /= np.bincount(owner, minlength=len(known))[:, None]
+        chance = np.exp(6 * (values - values.max(1, keepdims=True))) if known else values
+        for i, own, total in zip(known, values, chance.sum(1), strict=True):
+            names[i], scores[i] = self.languages[own.argmax()], 1 / total
         return names, scores
 
 
