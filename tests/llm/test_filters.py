@@ -110,6 +110,29 @@ def test_changed_and_long_notices():
     assert [(a, b) for _, a, b in twice] == [(0, 3), (503, 506)]
 
 
+@pytest.mark.parametrize("text, name", [
+    ("This program is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("It is free software under version 2 of the GNU General Public License.", "GPL-2.0"),
+    ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"), ("# SPDX-License-Identifier: AGPL-3.0-only", "AGPL-3.0"),
+    ("Photo: CC BY-SA 3.0, by a friend", "CC-BY-SA-3.0"), ("To the public domain with CC0 1.0 Universal", "CC0-1.0"),
+    ("You can use it under the ISC license", "ISC"), ("SPDX-License-Identifier: Unlicense", "Unlicense"),
+])
+def test_named_licenses(text, name):
+    assert {n for n, *_ in licenses.TemplateIndex(licenses.TEMPLATES).find(text)} == {name}
+
+
+def test_full_license_texts():
+    index = licenses.TemplateIndex(licenses.TEMPLATES, licenses.full_texts())
+    filler = " ".join(f"w{i}" for i in range(300))
+    for name, text in licenses.full_texts():
+        found = [f for f in index.find(f"{filler} {text} {filler}") if f[0] != "all rights reserved"]
+        assert {n for n, *_ in found} == {name}
+        assert max(b - a for _, a, b in found) > 0.8 * len(re.findall(r"[a-zA-Z0-9]+", text))
+    gpl = dict(licenses.full_texts())["GPL-3.0"]
+    affero = gpl.replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1)
+    assert {n for n, *_ in index.find(affero)} == {"AGPL-3.0"}
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     rows = queries.language_id(spark, str(data_dir / "sf0.01")).where("held_out")
     lang = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")).select("doc_id", "lang")

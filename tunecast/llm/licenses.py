@@ -3,11 +3,15 @@
 Windows about as long as a template are sketched with MinHash, and templates that share a band with
 a window are retrieved. A window with a similarity of one half to a template shares one of the 32
 bands of two rows in 9,999 of 10,000 cases. Each retrieved template is confirmed by counting how
-many of its five-word shingles the passage really holds.
+many of its five-word shingles the passage really holds. Full license texts are found by the runs
+of words they share with the text.
 """
 
 from __future__ import annotations
 
+import pathlib
+from functools import lru_cache
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -37,15 +41,53 @@ TEMPLATES = {
     "all rights reserved": ["All rights reserved."],
 }
 
+# The words by which a license is named, whatever the sentence around them.
+_NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"],
+    "MIT": ["MIT License", "SPDX-License-Identifier: MIT"],
+    "BSD": ["BSD License", "BSD-2-Clause", "BSD-3-Clause", "2-Clause BSD", "3-Clause BSD"],
+    "ISC": ["ISC License", "SPDX-License-Identifier: ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"],
+    "Unlicense": ["SPDX-License-Identifier: Unlicense", "This is free and unencumbered software released into the public domain", "released under the Unlicense", "licensed under the Unlicense"],
+}
+for _short, _long, _versions in (("GPL", "GNU General Public License", ("2", "3")), ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+                                 ("LGPL", "GNU Library General Public License", ("2",)), ("AGPL", "GNU Affero General Public License", ("3",))):
+    for _v in _versions:
+        _NAMES.setdefault(f"{_short}-{_v if '.' in _v else _v + '.0'}", []).extend([
+            f"{_long}, version {_v}", f"{_long} v{_v}", f"version {_v} of the {_long}", f"{_short}v{_v}", f"{_short}-{_v if '.' in _v else _v + '.0'}",
+            f"under the terms of the {_long} as published by the Free Software Foundation, either version {_v} of the License",
+            f"under the terms of the {_long} as published by the Free Software Foundation, version {_v}"])
+for _short, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _NAMES[f"CC-{_short}-{_v}"] = [f"CC {_short} {_v}", f"Creative Commons {_long} {_v}", f"creativecommons.org/licenses/{_short}/{_v}"]
+        if "NoDerivatives" in _long and _v != "4.0":
+            _NAMES[f"CC-{_short}-{_v}"].append(f"Creative Commons {_long.replace('NoDerivatives', 'NoDerivs')} {_v}")
+for _name, _notices in _NAMES.items():
+    TEMPLATES[_name] = [*TEMPLATES.get(_name, []), *_notices]
+
+
+@lru_cache(maxsize=1)
+def full_texts() -> list[tuple[str, str]]:
+    """(license, full text) of the licenses in the folder `license_texts`; what follows `_` in a file name tells variants apart."""
+    folder = pathlib.Path(__file__).parent / "license_texts"
+    return [(f.stem.split("_")[0], f.read_text(encoding="utf-8")) for f in sorted(folder.glob("*.txt"))]
+
+
 SHINGLE = 5
 CONTAINED = 0.8
 BANDS, ROWS = 32, 2
+# Words of other text that a full license text may hold in one place.
+GAP = 100
 
 
 class TemplateIndex:
-    """Templates by the bands of their MinHash sketches, grouped by shingle size and number of shingles."""
+    """Templates by the bands of their MinHash sketches, grouped by shingle size and number of shingles; and full texts."""
 
-    def __init__(self, templates: dict[str, list[str]]):
+    def __init__(self, templates: dict[str, list[str]], full: list[tuple[str, str]] | None = None):
+        self.full = [(name, np.unique(runs_of(word_hashes(text, LETTERS_AND_DIGITS), SHINGLE))) for name, text in full or ()]
+        self.any_full = np.unique(np.concatenate([s for _, s in self.full])) if self.full else np.zeros(0, np.uint64)
         rng = np.random.default_rng(5)
         self.factors = rng.integers(1, 2**62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
         self.groups: dict[tuple[int, int], dict[int, list[tuple[str, np.ndarray]]]] = {}
@@ -68,6 +110,28 @@ class TemplateIndex:
         least = np.stack([mix(windows * f).min(1) for f in self.factors], 1).reshape(len(windows), BANDS, ROWS)
         return mix(least[..., 0] * self.factors[0] + least[..., 1] * self.factors[1] + np.arange(BANDS, dtype=np.uint64))
 
+    def _full_texts(self, words: np.ndarray) -> list[tuple[str, int, int]]:
+        """(license, first word, word after the last) of full license texts; of licenses alike, the one that fits best."""
+        if not self.full or len(words) < SHINGLE:
+            return []
+        shingles = runs_of(words, SHINGLE)
+        at = np.minimum(np.searchsorted(self.any_full, shingles), len(self.any_full) - 1)
+        places = np.flatnonzero(self.any_full[at] == shingles)
+        found = []
+        for name, template in self.full:
+            if len(places) < CONTAINED * len(template):
+                continue
+            inside = places[np.isin(shingles[places], template)]
+            for run in np.split(inside, np.flatnonzero(np.diff(inside) > GAP) + 1):
+                share = len(np.unique(shingles[run])) / len(template)
+                if share >= CONTAINED:
+                    found.append((share, name, int(run[0]), int(run[-1] + SHINGLE)))
+        best: list[tuple[str, int, int]] = []
+        for _, name, a, b in sorted(found, key=lambda f: (-f[0], f[1], f[2])):
+            if all(b <= c or d <= a for _, c, d in best):
+                best.append((name, a, b))
+        return best
+
     def find(self, text: str | None) -> list[tuple[str, int, int]]:
         """(license, first word, word after the last) of every notice, by place."""
         words = word_hashes(text, LETTERS_AND_DIGITS)
@@ -96,6 +160,10 @@ class TemplateIndex:
                         inside = np.flatnonzero(np.isin(near, template))
                         if len(np.unique(near[inside])) >= CONTAINED * len(np.unique(template)):
                             found.add((name, int(low + inside[0]), int(low + inside[-1] + size)))
+        for name, a, b in self._full_texts(words):
+            # A title where the shared words begin names the text; other licenses named inside are only mentioned.
+            titles = [f for f in found if f[1] <= a < f[2] and f[0] != name]
+            found = {f for f in found if f[2] <= a or b <= f[1]} | {(titles[0][0] if titles else name, min([a, *(t[1] for t in titles)]), b)}
         out: list[tuple[str, int, int]] = []
         for name, a, b in sorted(found, key=lambda f: (f[0], f[1], f[2])):
             if out and out[-1][0] == name and a < out[-1][2]:
@@ -109,12 +177,13 @@ def scan_licenses(df: DataFrame, text_col: str, templates: dict[str, list[str]]
     """Add notices (array of license, first and end word number) to every row of `df`.
 
     Words are runs of letters and digits, in any case. A notice is found when the text holds at
-    least four fifths of a template's shingles in one place. Null and empty texts have none.
+    least four fifths of a template's shingles in one place. Without `templates`, the usual licenses
+    are found by their names, standard notices and full texts. Null and empty texts have none.
     """
-    chosen = templates or TEMPLATES
+    chosen, full = templates or TEMPLATES, None if templates else full_texts()
 
     def make():
-        index = TemplateIndex(chosen)
+        index = TemplateIndex(chosen, full)
 
         def scan(texts: list) -> dict:
             return {"notices": [[{"license": n, "first": a, "end": b} for n, a, b in index.find(t)] for t in texts]}
