@@ -3,8 +3,9 @@
 A long token is tested against the alphabet of the encoding it seems to use: are its symbols
 uniform (chi-squared), do they alternate around the middle of the alphabet as often as chance has
 it (runs), and is a symbol independent of the one before (serial correlation)? Tokens that pass
-are reported if their mix of letters and digits is too unlike written text, with the false
-discoveries of a document held down and longer tokens given more weight.
+are reported if they are far less likely as written text (by letters, pairs of letters and changes
+between kinds of characters) than as random symbols of their alphabet, with the false discoveries of
+a document held down and longer tokens given more weight.
 """
 
 from __future__ import annotations
@@ -40,9 +41,43 @@ ALPHABETS = {
 _PLACES = {name: {c: i for i, c in enumerate(symbols)} for name, symbols in ALPHABETS.items()}
 
 RANDOM_LEVEL = 0.01  # a token is no longer taken for random if all tests together are less likely than this
-TEXT_SWITCHES = 0.1  # how often written text changes between lower case, upper case, digits and signs
 FALSE_DISCOVERIES = 0.001
 
+# Written text: how likely each letter is, and each letter after another one (a row per first letter), as
+# -2 log2 of the share in base 36; and what follows lower case, upper case, digits and signs.
+_LETTERS = "8daa6aba8fd8a88af887adedcf"
+_PAIRS = (
+    "db89bdbe9gd687dag676bbedcg 7eac5eee87f7dc8cg9ac7fgf7e 7fcd6df79g87cc5df9b6aeffeg 7dc93dfe6ffbec8ega9b8fffdg "
+    "9e8899decge6a7cad677edd9cg 7fdc88ee4gg9dc5cf7aa8fffdg aedd4ec97gf9c8adg86b8dfffe 5fee3efe7gfcdc6egacacfgfeg "
+    "bc9ba7bfdge8948bga67ebgdfc 9fce2efebgbded6cgcbc7gffeg 9fcb3dce7gf8e9bcfb7cbe8ffg 7eda56fe6gf8ec8dgc899fffaf "
+    "5aec3efe9gfcac66gc9bafffeg 7f876b7eagcceb6dgd86acffdg caa8b9decgda95b9g5989cbfff 6fdc5dfd9gf7ec79g6b7adef9g "
+    "dfedbefedfgbebcdfabc1ffffg 7ebb4d9e7gdca87dg898bdefag afbd3eda7gdcdc9afc759fefbg 7fcc5df56gfbdc8cg79a8fdfaf "
+    "bbbc6bcfagf786c8g577dfgefg 4fee2efe7gfdccbegddceffffg 6edb6df65gfae97ef6acefdffg 8d5d7cfd8gfbddc7gcb4effbdf "
+    "cdcc7cee9ggba994gb65debfef afee2dfc6ggbbb9egcccegffde "
+)
+_NEXT_KIND = np.array([[0.9, 0.03, 0.02, 0.05], [0.4, 0.5, 0.05, 0.05], [0.07, 0.03, 0.8, 0.1], [0.4, 0.15, 0.15, 0.3]])
+
+
+def _text_model() -> tuple[np.ndarray, np.ndarray]:
+    """The natural logarithm of each byte's chance at the start of written text and after each other byte."""
+    def chances(row: str) -> np.ndarray:
+        found = np.array([2.0 ** (-int(c, 36) / 2) for c in row])
+        return found / found.sum()
+
+    kind, alone = np.full(128, 3), np.full(128, 1 / 4)
+    kind[97:123], kind[65:91], kind[48:58] = 0, 1, 2
+    alone[97:123] = alone[65:91] = chances(_LETTERS)
+    alone[48:58] = 1 / 10
+    after = np.tile(alone, (128, 1))
+    for i, row in enumerate(_PAIRS.split()):
+        for a in (97, 65):
+            for b in (97, 65):
+                after[a + i, b : b + 26] = chances(row)
+    return np.log(alone / 4), np.log(after * _NEXT_KIND[kind[:, None], kind])
+
+
+_FIRST, _AFTER = _text_model()
+
 
 def _beyond(z: float) -> float:
     """Chance that a standard normal value exceeds z."""
@@ -72,10 +107,11 @@ def randomness(token: str) -> float:
 
 
 def _like_text(token: str) -> float:
-    """Chance of so many changes between kinds of characters in written text of this length."""
-    kinds = [c.islower() + 2 * c.isupper() + 3 * c.isdigit() for c in token]
-    k, n = sum(a != b for a, b in zip(kinds, kinds[1:])), len(token) - 1
-    return sum(math.comb(n, i) * TEXT_SWITCHES**i * (1 - TEXT_SWITCHES) ** (n - i) for i in range(k, min(n, k + 60) + 1))
+    """Bound on the chance that written text looks this random: its likelihood as text over that as random symbols."""
+    size = next((len(p) for p in _PLACES.values() if all(c in p for c in token)), 66)
+    at = np.frombuffer(token.encode(), np.uint8)
+    text = _FIRST[at[0]] + _AFTER[at[:-1], at[1:]].sum()
+    return math.exp(min(0.0, text + len(token) * math.log(size)))
 
 
 def random_tokens(text: str) -> list[tuple[int, int]]:
@@ -84,9 +120,14 @@ def random_tokens(text: str) -> list[tuple[int, int]]:
     if not found:
         return []
     mean = sum(b - a for a, b in found) / len(found)
-    ranked = sorted((_like_text(text[a : min(b, a + 400)]) * mean / (b - a), a, b) for a, b in found)
-    last = max((i for i, (p, *_) in enumerate(ranked, 1) if p <= FALSE_DISCOVERIES * i / len(ranked)), default=0)
-    return sorted((a, b) for _, a, b in ranked[:last] if randomness(text[a:b]) >= RANDOM_LEVEL)
+    ranked = []
+    for a, b in found:
+        chance = _like_text(text[a:b]) * mean / (b - a)
+        if chance <= FALSE_DISCOVERIES and randomness(text[a:b]) >= RANDOM_LEVEL:
+            ranked.append((chance, a, b))
+    ranked.sort()
+    last = max((i for i, (p, *_) in enumerate(ranked, 1) if p <= FALSE_DISCOVERIES * i / len(found)), default=0)
+    return sorted((a, b) for _, a, b in ranked[:last])
 
 
 def find(text: str | None) -> list[tuple[int, int, int]]:
