@@ -185,3 +185,10 @@ def test_language_of_very_long_texts():
         names, scores = model.predict([text(k, n) for k in range(4)] + [None])
         assert names == ["l0", "l1", "l2", "l3", language.UNKNOWN]
         assert (scores[:4] > 0.5).all() and scores[4] == 0
+
+
+def test_distrust_reaches_distant_hosts(spark):
+    chain = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1.0) for i in range(16)], "source string, target string, weight double")
+    seeds = spark.createDataFrame([("h16", 0.0, 1.0)], "host string, trust double, distrust double")
+    found = {r.host: r.distrust for r in links.propagate(seeds, chain).collect()}
+    assert found == {f"h{i}": pytest.approx(links.DAMPING ** (16 - i)) for i in range(17)}

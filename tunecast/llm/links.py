@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tunecast.llm.tables import saved
 
 DAMPING = 0.85
-ROUNDS = 12
+# Trust and distrust have settled when a round adds no more than this share to their sum.
+TOLERANCE = 1e-6
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
 _LINKED = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -56,10 +57,14 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
     flows = saved(flows.unionByName(back.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "weight")), "host-links")
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "value"))
     start = saved(start.where("value > 0"), "host-seeds")
-    now = start
-    for _ in range(ROUNDS):
+    now, total = start, 0.0
+    while True:
         moved = now.join(flows, ["kind", "host"]).select("kind", F.col("to").alias("host"), (DAMPING * F.col("value") * F.col("weight")).alias("value"))
         now = saved(moved.unionByName(start.select("kind", "host", "value")).groupBy("kind", "host").agg(F.sum("value").alias("value")), "host-ranks")
+        # Values only grow from round to round, so the change is the difference of the sums.
+        before, total = total, now.agg(F.sum("value")).first()[0] or 0.0
+        if total - before <= TOLERANCE * total:
+            break
     pick = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("value"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")]
     return now.groupBy("host").agg(*pick)
 
