@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunecast.llm import credentials, decontamination, language, licenses, links, near_duplicates, packing, quality, repeats, toxicity
+from tunecast.llm import (
+    credentials, decontamination, language, licenses, links, near_duplicates, nearest, packing, quality, repeats, toxicity, whitening,
+)
 from tunecast.sources.tables import read_table
 
 
@@ -106,3 +108,22 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     found = licenses.scan_licenses(_documents(spark, folder).select("doc_id", "text"), "text")
     names = F.array_sort(F.array_distinct(F.col("notices.license")))
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_join(names, ",").alias("licenses"), "notices")
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding and leading component: the whitened coordinate, with measures of the fit."""
+    vectors = whitening.on_grid(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding", 64, 1_000_000)
+    model = whitening.fit(vectors, "embedding", 16)
+    found = whitening.whiten(vectors, "embedding", model)
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]) if model else F.array().cast("array<double>")
+    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = nearest.nearest(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, 20)
+    return found.withColumnRenamed("id", "vec_id")
