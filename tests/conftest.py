@@ -53,7 +53,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
+        # Sums of large numbers depend on their order in the last digits.
+        return round(v, 9) if abs(v) < 1000 else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
     if isinstance(v, (list, tuple)):

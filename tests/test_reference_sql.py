@@ -9,7 +9,7 @@ from tests.conftest import PACKAGE_DIR, reference_sql, rows_of_duckdb, rows_of_s
 from tunecast.plans import jobs
 
 TABLES = ["grid", "weather_hourly", "forecast_payloads", "chart_payloads", "info_payloads",
-          "tag_payloads", "track_catalog", "track_staging", "lyrics_scores"]
+          "tag_payloads", "track_catalog", "track_staging", "lyrics_scores", "headlines", "track_lyrics"]
 
 # Every query with a reference SQL file beside its code.
 QUERIES = sorted(p.stem for p in PACKAGE_DIR.rglob("*.sql"))

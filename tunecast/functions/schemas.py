@@ -28,6 +28,8 @@ LYRICS_SCORES = (
     "listeners string, playcount string, headline string, run_time timestamp_ntz, "
     "similarity_to_headline double"
 )
+HEADLINES = "region string, weather string, headline string, run_time timestamp_ntz"
+TRACK_LYRICS = "artist string, title string, lyrics string, run_time timestamp_ntz"
 
 FORECAST_PAYLOADS = (
     "nx int, ny int, base_date string, base_time string, status int, body string, "
@@ -45,6 +47,9 @@ FORECAST_BODY = (
     "array<struct<category: string, fcstValue: string>>>>>, _corrupt_record string"
 )
 
+# Forecast response: whether it has items, whatever they hold.
+FORECAST_ITEMS_BODY = "response struct<body: struct<items: struct<item: array<string>>>>, _corrupt_record string"
+
 # Chart page: entries with their name and artist name.
 CHART_BODY = (
     "tracks struct<track: array<struct<name: string, artist: struct<name: string>>>>, "

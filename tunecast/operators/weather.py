@@ -217,11 +217,16 @@ def condition_hours(weather: DataFrame) -> DataFrame:
     )
 
 
-def _slots(rows: DataFrame, loaded: int) -> DataFrame:
-    """District and hour (counted from 1970) of rows whose time is a forecast slot."""
+def slot_rows(rows: DataFrame) -> DataFrame:
+    """Rows whose time is a forecast slot, with their hour counted from 1970; a NULL level2 reads as ''."""
     hour = F.datediff("date", F.lit("1970-01-01").cast("date")) * 24 + F.substring("time", 1, 2).cast("int")
     slots = rows.where(F.col("time").rlike(r"^([01][0-9]|2[0-3])30\z"))
-    return slots.select("level1", F.coalesce("level2", F.lit("")).alias("level2"), hour.alias("hour"), F.lit(loaded).alias("loaded"))
+    return slots.select("*", hour.alias("hour")).withColumn("level2", F.coalesce("level2", F.lit("")))
+
+
+def _slots(rows: DataFrame, loaded: int) -> DataFrame:
+    """District and hour of the slots of a table."""
+    return slot_rows(rows).select("level1", "level2", "hour", F.lit(loaded).alias("loaded"))
 
 
 def weather_gaps(grid: DataFrame, weather: DataFrame, forecasts: DataFrame) -> DataFrame:

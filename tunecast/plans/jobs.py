@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunecast.operators import catalog as cat
-from tunecast.operators import charts, lookups, search, weather
+from tunecast.operators import charts, complete_weather as completion, lookups, lyrics, reach, search, spellings, tag_lift, tags, weather
 from tunecast.plans import ingest, pages, recommend
 from tunecast.sources import files, formats, payloads
-from tunecast.sources.tables import new_work_dir, read_table, shared_dir, table_path
-from tunecast.streaming import ingest_streams
+from tunecast.sources.tables import new_work_dir, read_table, shared_dir, stored, table_path
+from tunecast.streaming import ingest_streams, outages
 
 # Defaults of the parameterised jobs. A fixed quarantine/stamp time keeps
 # results repeatable; callers pass their own clock value in production.
@@ -224,6 +224,21 @@ def tag_summary(spark, root):
     return pages.tag_summary(_t(spark, root, "track_catalog"))
 
 
+def tag_sets(spark, root, min_share=0.005):
+    """Tags that occur together on tracks, with the conditions that keywords assign them and the tags that none reaches."""
+    return tags.tag_sets(_t(spark, root, "track_catalog"), min_share)
+
+
+def similar_tracks(spark, root, k=10):
+    """The ten tracks most like each catalog track by their tags."""
+    return tags.similar_tracks(_t(spark, root, "track_catalog"), k)
+
+
+def track_spellings(spark, root):
+    """Every track of the catalog, batches, lookups and lyrics with the main one of its spellings."""
+    return spellings.track_spellings([_t(spark, root, name) for name in ("track_catalog", "track_staging", "info_payloads", "track_lyrics")])
+
+
 # ----------------------------------------------------------------------------- charts
 
 def chart_rank(spark, root):
@@ -304,6 +319,24 @@ def lyrics_page(spark, root):
     return pages.lyrics_page(_t(spark, root, "lyrics_scores"))
 
 
+def lyrics_headline_scoring(spark, root):
+    """Every region's headlines scored against the lyrics that the same scoring run collected."""
+    return lyrics.score_headlines(_t(spark, root, "headlines"), _t(spark, root, "track_lyrics"))
+
+
+def recommend_by_lyrics(spark, root, query="Summer night", limit=20):
+    """The tracks whose lyrics are closest to a search text, with links, from a stored index of words."""
+    texts = _t(spark, root, "track_lyrics")
+    index = stored(lyrics.lyrics_index(texts), "lyrics-index")
+    return lyrics.recommend_by_lyrics(index, texts.count(), _t(spark, root, "info_payloads"), query, limit)
+
+
+def artist_reach(spark, root, first_day=None, last_day=None):
+    """Different artists scored in each weather over a period, from stored daily summaries."""
+    summaries = stored(reach.daily_artists(_t(spark, root, "lyrics_scores")), "artist-summaries")
+    return reach.artist_reach(summaries, first_day, last_day)
+
+
 # ----------------------------------------------------------------------------- weather
 
 def classify_weather(spark, root):
@@ -375,6 +408,22 @@ def type_forecast(spark, root):
     return weather.type_forecast(_t(spark, root, "forecast_payloads"))
 
 
+def weather_tag_lift(spark, root):
+    """Which tags gain plays in which weather, from the staged play counts."""
+    return tag_lift.weather_tag_lift(_t(spark, root, "track_staging"), _t(spark, root, "weather_hourly"))
+
+
+def complete_weather(spark, root):
+    """Every grid district and hour of the history, gaps filled from the nearest district that has the hour."""
+    return completion.complete_weather(_t(spark, root, "grid"), _t(spark, root, "weather_hourly"))
+
+
+def feed_outages(spark, root):
+    """When each forecast cell's feed was down, from the landed responses read as a stream."""
+    work = new_work_dir(spark, "feed-outages")
+    return outages.stream_outages(spark, root, work, f"{work}/_checkpoint", glob="forecast_payloads.parquet")
+
+
 def weather_batch_files(spark, root):
     """Classified weather written as one CSV batch per slot and loaded back by appending."""
     rows = weather.classify_weather(_t(spark, root, "weather_hourly"))

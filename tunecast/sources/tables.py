@@ -23,6 +23,8 @@ TABLE_SCHEMAS = {
     "track_catalog": schemas.CATALOG,
     "track_staging": schemas.STAGING_BATCHES,
     "lyrics_scores": schemas.LYRICS_SCORES,
+    "headlines": schemas.HEADLINES,
+    "track_lyrics": schemas.TRACK_LYRICS,
 }
 
 
@@ -62,3 +64,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one job's outputs."""
     return f"{shared_dir(spark).rstrip('/')}/tunecast/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result to the shared folder and read it back, so that plans that use it several times compute it once."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

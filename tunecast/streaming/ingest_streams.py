@@ -21,8 +21,9 @@ from tunecast.plans import ingest
 from tunecast.sources import files, fs
 
 
-def _file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None,
-                 files_per_trigger: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None,
+                files_per_trigger: int | None) -> DataFrame:
+    """Landed files as a stream of rows with a declared schema."""
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -31,7 +32,8 @@ def _file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Hand everything new in a stream to `handler`, batch by batch, and return when it is consumed."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -57,14 +59,14 @@ def stream_weather(spark: SparkSession, payload_folder: str, grid: DataFrame, ta
     Each micro-batch writes to `batch_id=<id>/date=<day>` under the table; a
     replayed micro-batch overwrites its own folder. Returns the table.
     """
-    source = _file_stream(spark, payload_folder, schemas.FORECAST_PAYLOADS, glob, files_per_trigger)
+    source = file_stream(spark, payload_folder, schemas.FORECAST_PAYLOADS, glob, files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = forecast_weather(grid, batch)
         files.write_parquet(rows, f"{table_root}/batch_id={batch_id}", mode="overwrite",
                             partition_by=["date"])
 
-    _run(source, handle, checkpoint)
+    run_stream(source, handle, checkpoint)
     return read_weather_stream_table(spark, table_root)
 
 
@@ -74,7 +76,7 @@ def _land(stream: DataFrame, folder: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         files.write_parquet(batch, f"{folder}/batch_id={batch_id}", mode="overwrite")
 
-    _run(stream, handle, checkpoint)
+    run_stream(stream, handle, checkpoint)
 
 
 def stream_catalog_upserts(spark: SparkSession, staging_folder: str, catalog: DataFrame,
@@ -88,7 +90,7 @@ def stream_catalog_upserts(spark: SparkSession, staging_folder: str, catalog: Da
     so a stopped run does the same work again. Returns the newest catalog.
     """
     landed_root = f"{out_root}/stream_batches"
-    source = _file_stream(spark, staging_folder, schemas.STAGING_BATCHES, glob, files_per_trigger)
+    source = file_stream(spark, staging_folder, schemas.STAGING_BATCHES, glob, files_per_trigger)
     _land(source, landed_root, checkpoint)
     done, past = ingest.newest_history(spark, out_root)
     landed = _landed(spark, landed_root, schemas.STAGING_BATCHES)
@@ -117,7 +119,7 @@ def stream_chart_runs(spark: SparkSession, chart_folder: str, info_payloads: Dat
     in order, on the catalog before them. Returns the newest catalog.
     """
     landed_root = f"{out_root}/pages"
-    source = _file_stream(spark, chart_folder, schemas.CHART_PAYLOADS, glob, files_per_trigger)
+    source = file_stream(spark, chart_folder, schemas.CHART_PAYLOADS, glob, files_per_trigger)
     _land(source, landed_root, checkpoint)
     done, past = ingest.newest_history(spark, out_root)
     pages = _landed(spark, landed_root, schemas.CHART_PAYLOADS)
