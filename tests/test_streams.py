@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tests.conftest import rows_of_spark, same_bag
 from tunecast.operators.history import catalog_after
 from tunecast.operators.weather import forecast_weather
-from tunecast.plans import ingest
+from tunecast.plans import ingest, jobs
+from tunecast.plans.recommend import recommendation_service
 from tunecast.sources import files
 from tunecast.sources.tables import new_work_dir, read_table
 from tunecast.streaming import ingest_streams
@@ -83,6 +84,33 @@ def test_chart_run_stream_applies_each_run_once_across_restarts(spark, data_dir)
     assert len(ingest.version_dirs(spark, f"{batch_root}/catalog")) == runs.count()
 
 
+def test_refresh_answers_from_all_landed_responses(spark, data_dir):
+    """The refreshed recommendations equal those of the separate jobs, and a second call changes nothing."""
+    root, out = str(data_dir / "sf0.001"), new_work_dir(spark, "test-refresh")
+    grid, weather, info, catalog = (read_table(spark, root, t) for t in ("grid", "weather_hourly", "info_payloads", "track_catalog"))
+    globs = {"forecast_glob": "forecast_payloads.parquet", "chart_glob": "chart_payloads.parquet"}
+    got = [rows_of_spark(ingest_streams.refresh_recommendations(spark, root, grid, weather, info, catalog, out, **globs)) for _ in range(2)]
+    history = weather.unionByName(forecast_weather(grid, read_table(spark, root, "forecast_payloads")).drop("weather_condition"))
+    want = rows_of_spark(recommendation_service(history, jobs.track_ingest_stream(spark, root), info))
+    assert same_bag(got[0], want) and same_bag(got[1], want)
+
+
+def test_runs_land_in_few_files(spark, data_dir):
+    """A run has one file, also when its rows come from the many tasks of a shuffle join."""
+    root, out = str(data_dir / "sf0.01"), new_work_dir(spark, "test-run-files")
+    charts, info = read_table(spark, root, "chart_payloads"), read_table(spark, root, "info_payloads")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        for name, value in zip(before, ("-1", "16", "false"), strict=True):
+            spark.conf.set(name, value)
+        landed = ingest.land_runs(spark, ingest.run_entries(charts), info, f"{out}/landed", f"{out}/dead_letter")
+        files = landed.select("batch_name", F.input_file_name().alias("file")).distinct().groupBy("batch_name").count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(files) == ingest.chart_runs(charts).count() and {r["count"] for r in files} == {1}
+
+
 def test_paged_rows_visit_every_key_once_in_order(spark):
     import datetime as dt
 

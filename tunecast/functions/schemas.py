@@ -47,6 +47,12 @@ FORECAST_BODY = (
     "array<struct<category: string, fcstValue: string>>>>>, _corrupt_record string"
 )
 
+# Forecast response: the item list with the hour of each item.
+FORECAST_HOURS_BODY = (
+    "response struct<body: struct<items: struct<item: "
+    "array<struct<category: string, fcstValue: string, fcstDate: string, fcstTime: string>>>>>, _corrupt_record string"
+)
+
 # Forecast response: whether it has items, whatever they hold.
 FORECAST_ITEMS_BODY = "response struct<body: struct<items: struct<item: array<string>>>>, _corrupt_record string"
 

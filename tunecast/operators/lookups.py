@@ -17,6 +17,7 @@ from tunecast.functions.vocabulary import TAG_SLOTS
 from tunecast.sources import payloads
 from tunecast.plans.joins import by_size_bound
 from tunecast.sources.payloads import is_ok_status, parse_body
+from tunecast.sources.tables import stored
 
 KEY = ["artist", "title"]
 LINK_COLUMNS = ("image_url", "artist_url", "track_url")
@@ -212,24 +213,9 @@ def tag_track_details(tag_payloads: DataFrame, info_payloads: DataFrame,
                       start_page: int = 1, end_page: int = 2) -> DataFrame:
     """Each tag's listed tracks with detail fields from their latest lookup.
 
-    pos is the 1-based order across the tag's kept pages. Numbering needs only
-    the tag's page sizes: a per-(tag, page) count gives each page its offset.
+    pos is the 1-based order across the tag's kept pages. The listed tracks are stored, so that pages are parsed once.
     """
-    from pyspark.sql import Window
-
-    entries = payloads.tag_entries(tag_payloads, start_page, end_page)
-    sizes = entries.groupBy("tag", "page").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "tag", "page",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy("tag").orderBy("page")
-                             .rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    numbered = entries.join(offsets, ["tag", "page"]).withColumn(
-        "pos", (F.col("_off") + F.col("pos") + 1).cast("int")
-    )
+    numbered = stored(payloads.tag_entries(tag_payloads, start_page, end_page, numbered=True), "tag-tracks")
     keys = numbered.select(F.col("artist"), F.col("title")).distinct()
     latest = payloads.latest_lookups(info_payloads.join(keys, KEY, "left_semi"))
     parsed = payloads.with_parsed(latest, "body", schemas.INFO_DETAIL_BODY)

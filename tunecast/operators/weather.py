@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunecast.functions import schemas
 from tunecast.functions import weather as wx
 from tunecast.sources import payloads
 
@@ -141,6 +142,33 @@ def forecast_weather(grid: DataFrame, forecast_payloads: DataFrame) -> DataFrame
     return classify_weather(out)
 
 
+def forecast_hours(grid: DataFrame, forecast_payloads: DataFrame) -> DataFrame:
+    """The forecast of every grid line for every hour, from the newest response that covers it.
+
+    A response covers an hour if it has an item of the six measures for it and
+    none of them is unparsable; the last item of a measure counts. Of responses
+    issued at the same time, the one fetched last wins, then the greatest body.
+    Hours and issue times that do not exist are ignored.
+    """
+    rows = forecast_payloads.where("status = 200")
+    parsed = payloads.with_parsed(rows, "body", schemas.FORECAST_HOURS_BODY)
+    issued = payloads.moment_of("base_date", "base_time")
+    lists = parsed.select("nx", "ny", issued.alias("issued_at"), "fetched_at", "body", F.col("b.response.body.items.item").alias("all_items"))
+    # Items of an hour come together inside the response's row; six hours or so, whatever the table's size.
+    hours = F.array_distinct(F.transform("all_items", lambda i: F.struct(i.fcstDate.alias("date"), i.fcstTime.alias("time"))))
+    split = lists.where("issued_at is not null").select("*", F.explode(hours).alias("hour"))
+    own = F.filter("all_items", lambda i: i.fcstDate.eqNullSafe(F.col("hour.date")) & i.fcstTime.eqNullSafe(F.col("hour.time")) & i.category.isin(*[m.upper() for m in wx.MEASURES]))
+    keys = ["nx", "ny", "issued_at", "fetched_at", "body", "forecast_time"]
+    split = split.withColumn("items", own).withColumn("forecast_time", payloads.moment_of("hour.date", "hour.time"))
+    typed = type_measures(pivot_items(split.where("forecast_time is not null and size(items) > 0"), keys))
+    # One struct per hour carries the measures, so that tasks combine responses before the shuffle.
+    best = F.max(F.struct("issued_at", "fetched_at", "body", F.struct(*wx.MEASURES).alias("measures"))).alias("best")
+    newest = typed.groupBy("nx", "ny", "forecast_time").agg(best)
+    found = newest.select("nx", "ny", "forecast_time", "best.issued_at", "best.measures.*")
+    places = districts_from_grid(grid).distinct()
+    return classify_weather(places.join(found, ["nx", "ny"]).select("level1", "level2", "nx", "ny", "forecast_time", "issued_at", *wx.MEASURES))
+
+
 def latest_slot_rows(weather: DataFrame) -> DataFrame:
     """The latest row of every district (level1, level2; NULL level2 is its own).
 
@@ -173,11 +201,16 @@ def current_weather(weather: DataFrame) -> DataFrame:
     )
 
 
-def district_weather(weather: DataFrame, level1: str = "서울특별시", level2: str | None = "강남구") -> DataFrame:
-    """Current weather of one district; the filter reaches the Parquet scan."""
-    level2 = "강남구" if level2 is None else level2
-    one = weather.filter((F.col("level1") == level1) & (F.col("level2") == level2))
-    return current_weather(one)
+def rows_of_district(weather: DataFrame, level1: str | None, level2: str | None) -> DataFrame:
+    """The history of one district; None asks for the district whose name is NULL. The filter reaches the Parquet scan."""
+    for name, value in (("level1", level1), ("level2", level2)):
+        weather = weather.filter(F.col(name).isNull() if value is None else F.col(name) == value)
+    return weather
+
+
+def district_weather(weather: DataFrame, level1: str | None, level2: str | None) -> DataFrame:
+    """Current weather of one district."""
+    return current_weather(rows_of_district(weather, level1, level2))
 
 
 def list_districts(weather: DataFrame, level1: str) -> DataFrame:

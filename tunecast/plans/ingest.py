@@ -25,6 +25,7 @@ from tunecast.operators import lookups
 from tunecast.operators.weather import forecast_weather
 from tunecast.plans.joins import DEFAULT_BROADCAST_ROWS
 from tunecast.sources import files, fs, payloads
+from tunecast.sources.tables import stored
 
 VERSION_PREFIX = "v"
 
@@ -285,10 +286,15 @@ def bucket_runs(chart_payloads: DataFrame) -> DataFrame:
     )
 
 
-def chart_runs(chart_payloads: DataFrame) -> DataFrame:
+def run_buckets(chart_payloads: DataFrame) -> DataFrame:
+    """bucket_runs with each run's batch name, stored, for jobs that need both the runs and their entries."""
+    return stored(bucket_runs(chart_payloads).withColumn("batch_name", run_batch_name(F.col("run_start"), F.col("window"))), "chart-runs")
+
+
+def chart_runs(chart_payloads: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
     """Chart fetches grouped into runs: (window, run_start, batch_name), one row per run."""
-    runs = bucket_runs(chart_payloads).select("window", "run_start").distinct()
-    return runs.withColumn("batch_name", run_batch_name(F.col("run_start"), F.col("window")))
+    buckets = run_buckets(chart_payloads) if buckets is None else buckets
+    return buckets.select("window", "run_start", "batch_name").distinct()
 
 
 def runs_of_pages(chart_payloads: DataFrame, some: DataFrame) -> DataFrame:
@@ -307,29 +313,31 @@ def run_batch_name(run_start: Column, window: Column) -> Column:
     return F.concat(F.lit("track_data_"), F.date_format(run_start, "yyyyMMdd_HHmmss"), F.lit("_"), digest)
 
 
-def run_entries(chart_payloads: DataFrame, runs: DataFrame) -> DataFrame:
-    """Chart entries of the given runs, tagged with (window, run_start, batch_name).
+def run_entries(chart_payloads: DataFrame, runs: DataFrame | None = None, buckets: DataFrame | None = None) -> DataFrame:
+    """Chart entries of the given runs (None: all), tagged with (window, run_start, batch_name).
 
-    Pages find their run through their (window, bucket) with equi-joins only.
+    Entries find their run through their page's (window, bucket); bodies are
+    parsed before that, so they are never shuffled.
     """
-    pages = chart_payloads.withColumn("window", _window_of_page()).withColumn(
-        "bucket", _bucket(F.col("fetched_at"))
-    )
-    tagged = pages.join(bucket_runs(chart_payloads), ["window", "bucket"]).join(
-        runs.select("window", "run_start", "batch_name"), ["window", "run_start"]
-    )
-    run_keys = ["window", "run_start", "batch_name"]
-    return payloads.chart_entries(
-        tagged.select("page", "fetched_at", "status", "body", *run_keys), keep=run_keys
-    )
+    buckets = run_buckets(chart_payloads) if buckets is None else buckets
+    if runs is not None:
+        buckets = buckets.join(runs, ["window", "run_start"], "left_semi")
+    entries = payloads.chart_entries(chart_payloads)
+    placed = entries.withColumn("window", _window_of_page()).withColumn("bucket", _bucket(F.col("fetched_at")))
+    return placed.join(buckets, ["window", "bucket"]).select(*entries.columns, "window", "run_start", "batch_name")
 
 
 def land_runs(spark: SparkSession, entries: DataFrame, info_payloads: DataFrame,
               landed_root: str, dead_root: str) -> DataFrame:
     """Enrich every run's entries once, land them as Snappy Parquet batches (one folder
-    per batch name) and write the dead letters; returns the landed rows."""
+    per batch name) and write the dead letters; returns the landed rows.
+
+    The rows of each hour of a run are brought together before the write, so a run has one file unless it is long.
+    """
     if not fs.is_complete(spark, landed_root):
-        staged = lookups.stage_tracks(entries, info_payloads)
+        staged = lookups.stage_tracks(stored(entries, "run-entries"), info_payloads)
+        hour = F.timestamp_diff("HOUR", F.col("run_start"), F.col("fetched_at"))
+        staged = staged.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch_name", hour)
         files.write_parquet(
             staged.select("batch_name", "run_start", "window", "page", "fetched_at", "pos", *STAGING_COLUMNS, "failed"),
             landed_root, mode="overwrite", partition_by=["batch_name"],
@@ -407,8 +415,8 @@ def track_ingest(spark: SparkSession, chart_payloads: DataFrame, info_payloads:
 
     Returns the next catalog.
     """
-    runs = chart_runs(chart_payloads)
-    picked = runs.orderBy("run_start", "window").offset(run_index).limit(1)
+    buckets = run_buckets(chart_payloads)
+    picked = chart_runs(chart_payloads, buckets).orderBy("run_start", "window").offset(run_index).limit(1)
     run = picked.first()
     if run is None:
         return catalog
@@ -416,7 +424,7 @@ def track_ingest(spark: SparkSession, chart_payloads: DataFrame, info_payloads:
     first_page = run.window * payloads.PAGES_PER_RUN + 1
     pages = chart_payloads.where(
         F.col("page").between(first_page, first_page + payloads.PAGES_PER_RUN - 1) & (F.col("fetched_at") >= F.lit(run.run_start)))
-    entries = run_entries(pages, picked)
+    entries = run_entries(pages, picked, buckets)
     landed = f"{out_root}/landed/run={run.batch_name}"
     land_runs(spark, entries, info_payloads, landed, f"{out_root}/dead_letter/run={run.batch_name}")
     return apply_runs(spark, picked, landed, catalog, out_root)

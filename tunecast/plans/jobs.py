@@ -54,6 +54,17 @@ def _preferred(names, wanted):
     return wanted if row.has else row.least
 
 
+def _shown_district(spark: SparkSession, root: str, level1: str | None, level2: str | None) -> tuple[str | None, str | None]:
+    """The requested district; what is left open is taken from the district that the dashboard shows first."""
+    if level1 is None:
+        regions = _t(spark, root, "lyrics_scores").select(F.col("region").alias("name")).where("name != ''")
+        level1 = _preferred(regions, DEFAULT_LEVEL1)
+    if level2 is None:
+        names = _t(spark, root, "weather_hourly").where(F.col("level1") == F.lit(level1)).select(F.col("level2").alias("name"))
+        level2 = _preferred(names, DEFAULT_LEVEL2 if level1 == DEFAULT_LEVEL1 else None)
+    return level1, level2
+
+
 def _first_district(spark: SparkSession, root: str) -> tuple[str, str]:
     """The smallest named (level1, level2) of the weather history, used as the requested district."""
     row = _t(spark, root, "weather_hourly").filter(F.col("level2").isNotNull()).agg(
@@ -351,14 +362,7 @@ def current_weather(spark, root):
 
 def district_weather(spark, root, level1=None, level2=None):
     """Current weather of one requested district, by default the one that the dashboard shows first."""
-    history = _t(spark, root, "weather_hourly")
-    if level1 is None:
-        regions = _t(spark, root, "lyrics_scores").select(F.col("region").alias("name")).where("name != ''")
-        level1 = _preferred(regions, DEFAULT_LEVEL1)
-    if level2 is None:
-        names = history.where(F.col("level1") == F.lit(level1)).select(F.col("level2").alias("name"))
-        level2 = _preferred(names, DEFAULT_LEVEL2 if level1 == DEFAULT_LEVEL1 else None)
-    return weather.district_weather(history, level1, level2)
+    return weather.district_weather(_t(spark, root, "weather_hourly"), *_shown_district(spark, root, level1, level2))
 
 
 def list_districts(spark, root):
@@ -418,6 +422,11 @@ def complete_weather(spark, root):
     return completion.complete_weather(_t(spark, root, "grid"), _t(spark, root, "weather_hourly"))
 
 
+def forecast_hours(spark, root):
+    """The forecast of every district for every hour, from the newest response that covers it."""
+    return weather.forecast_hours(_t(spark, root, "grid"), _t(spark, root, "forecast_payloads"))
+
+
 def feed_outages(spark, root):
     """When each forecast cell's feed was down, from the landed responses read as a stream."""
     work = new_work_dir(spark, "feed-outages")
@@ -458,10 +467,18 @@ def recommend_for_first_district(spark, root):
     return recommend_for_district(spark, root, *_first_district(spark, root))
 
 
-def recommend_for_district(spark, root, level1=DEFAULT_LEVEL1, level2=DEFAULT_LEVEL2):
-    """The recommendation request of one district; a district without weather gives no rows."""
-    return recommend.recommend_for_district(_t(spark, root, "weather_hourly"),
-                                            _t(spark, root, "track_catalog"), level1, level2)
+def recommend_for_district(spark, root, level1=None, level2=None, seed=None):
+    """The recommendation request of one district, by default the one shown first; without weather it gives no rows."""
+    level1, level2 = _shown_district(spark, root, level1, level2)
+    return recommend.recommend_for_district(_t(spark, root, "weather_hourly"), _t(spark, root, "track_catalog"), level1, level2, seed)
+
+
+def refresh_recommendations(spark, root):
+    """Load every landed forecast and chart run, then answer the recommendation request for every district."""
+    work = new_work_dir(spark, "refresh")
+    return ingest_streams.refresh_recommendations(
+        spark, root, _t(spark, root, "grid"), _t(spark, root, "weather_hourly"), _t(spark, root, "info_payloads"), _t(spark, root, "track_catalog"),
+        work, forecast_glob="forecast_payloads.parquet", chart_glob="chart_payloads.parquet")
 
 
 def search_service(spark, root):
@@ -486,14 +503,14 @@ def ingest_chart_pages(spark, root):
 def stage_tracks(spark, root):
     """Chart entries enriched with counts and tags from their latest lookups, landed as one batch per chart run."""
     pages_read, work = _t(spark, root, "chart_payloads"), new_work_dir(spark, "stage-tracks")
-    entries = ingest.run_entries(pages_read, ingest.chart_runs(pages_read))
+    entries = ingest.run_entries(pages_read)
     landed = ingest.land_runs(spark, entries, _t(spark, root, "info_payloads"), f"{work}/landed", f"{work}/dead_letter")
     return landed.drop("batch_name", "run_start", "window")
 
 
 def dead_letter_tracks(spark, root):
     """Dead letters of chart entries whose lookup failed, appended to a table."""
-    staged = stage_tracks(spark, root)
+    staged = lookups.stage_tracks(payloads.chart_entries(_t(spark, root, "chart_payloads")), _t(spark, root, "info_payloads"))
     table = f"{new_work_dir(spark, 'dead-letter')}/dead_letter"
     files.write_parquet(lookups.dead_letters(staged), table, mode="append")
     return spark.read.parquet(table)

@@ -11,7 +11,7 @@ from tunecast.functions.text import (
 from tunecast.functions.vocabulary import CONDITIONS
 from tunecast.operators import charts, search
 from tunecast.operators.lookups import attach_links
-from tunecast.operators.weather import district_weather
+from tunecast.operators.weather import district_weather, rows_of_district
 from tunecast.plans import recommend
 from tunecast.sources import files
 
@@ -80,7 +80,7 @@ def weather_report(current: DataFrame) -> DataFrame:
 
 
 def main_page(weather: DataFrame, catalog: DataFrame,
-              level1: str = "서울특별시", level2: str | None = "강남구") -> DataFrame:
+              level1: str | None, level2: str | None) -> DataFrame:
     """The dashboard of one district as one table of cards.
 
     section 'weather': one row of weather texts; 'recommendation': the district's
@@ -95,7 +95,7 @@ def main_page(weather: DataFrame, catalog: DataFrame,
         .alias("detail"),
         F.lit(None).cast("string").alias("artist"), F.lit(None).cast("string").alias("title"),
     )
-    one = weather.filter((F.col("level1") == level1) & (F.col("level2") == (level2 or "강남구")))
+    one = rows_of_district(weather, level1, level2)
     recs = recommend.recommend_with_fallback(one, catalog, 10)
     rec_cards = recs.select(
         F.lit("recommendation").alias("section"), F.col("rank").alias("pos"),

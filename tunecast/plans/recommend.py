@@ -20,7 +20,7 @@ from tunecast.functions.vocabulary import CONDITIONS
 from tunecast.operators import search
 from tunecast.operators.lookups import attach_links
 from tunecast.operators.ranking import top_k, top_per_group
-from tunecast.operators.weather import current_weather
+from tunecast.operators.weather import current_weather, rows_of_district
 from tunecast.plans.joins import by_size_bound, materialize_bounded
 
 FALLBACK_SIZE = 5
@@ -143,10 +143,8 @@ def recommendation_service(weather: DataFrame, catalog: DataFrame, info_payloads
     )
 
 
-def recommend_for_district(weather: DataFrame, catalog: DataFrame, location: str = "서울특별시",
-                           sub_location: str | None = None, seed: str | None = None,
+def recommend_for_district(weather: DataFrame, catalog: DataFrame, location: str | None,
+                           sub_location: str | None, seed: str | None = None,
                            limit: int = 10) -> DataFrame:
     """The single-district request: its condition, then newest or seeded-random matches, with fallback."""
-    sub_location = "강남구" if sub_location is None else sub_location
-    one = weather.filter((F.col("level1") == location) & (F.col("level2") == sub_location))
-    return recommend_with_fallback(one, catalog, limit, seed)
+    return recommend_with_fallback(rows_of_district(weather, location, sub_location), catalog, limit, seed)

@@ -41,6 +41,12 @@ def parse_body(body: Column, schema: str) -> Column:
     return F.get(F.transform(F.array(parsed), lambda p: F.when(p[schemas.CORRUPT].isNull() & (p["end"] == 1), p["v"])), 0)
 
 
+def moment_of(date: str, time: str) -> Column:
+    """The moment of a yyyyMMdd date and an HHmm time column; NULL if it does not exist."""
+    named = F.col(date).rlike(r"^\d{8}\z") & F.col(time).rlike(r"^\d{4}\z")
+    return F.when(named, F.try_to_timestamp(F.concat(F.col(date), F.col(time)), F.lit("yyyyMMddHHmm"))).cast("timestamp_ntz")
+
+
 def is_ok_status(status: Column) -> Column:
     """True for a 2xx status; False for others and for a transport failure (NULL)."""
     return F.coalesce((status >= 200) & (status < 300), F.lit(False))
@@ -96,12 +102,13 @@ def latest_lookups(info_payloads: DataFrame) -> DataFrame:
     )
 
 
-def tag_entries(tag_payloads: DataFrame, start_page: int = 1, end_page: int = 2) -> DataFrame:
+def tag_entries(tag_payloads: DataFrame, start_page: int = 1, end_page: int = 2, numbered: bool = False) -> DataFrame:
     """Each tag's top-track entries over a page range.
 
     Per (tag, page) the latest fetch is used. Pages with a non-200 status or a
     body that is not JSON are skipped. The first 200 page with an empty or
-    missing track list ends the tag: it and later pages give no rows.
+    missing track list ends the tag: it and later pages give no rows. With
+    `numbered`, pos counts through all pages of a tag from 1, not within each page from 0.
     """
     pages = latest_by_key(
         tag_payloads.filter(F.col("page").between(start_page, end_page)),
@@ -109,25 +116,18 @@ def tag_entries(tag_payloads: DataFrame, start_page: int = 1, end_page: int = 2)
         [F.col("fetched_at").desc_nulls_last(), F.col("body").desc_nulls_last()],
     )
     parsed = with_parsed(pages.select("tag", "page", "status", "body"), "body", schemas.TAG_BODY)
-    usable = parsed.filter(
-        F.coalesce(F.col("status") == 200, F.lit(False))
-        & F.col("b").isNotNull()
-        & F.col("b").isNotNull()
-    ).select("tag", "page", F.col("b.tracks.track").alias("tracks"))
-    # A tag's stop page is its first usable page without entries; at most one
-    # value per tag, found with a grouped min rather than a sequential walk.
-    stops = (
-        usable.filter(F.coalesce(F.size("tracks"), F.lit(0)) <= 0)
-        .groupBy("tag")
-        .agg(F.min("page").alias("stop_page"))
-    )
-    kept = usable.join(stops, "tag", "left").filter(
-        F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page"))
-    )
-    return kept.select("tag", "page", F.posexplode("tracks").alias("pos", "e")).select(
+    usable = parsed.filter(F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("b").isNotNull())
+    # A tag has one row per page here, so its pages are gone through while the lists are still whole.
+    lists = usable.select("tag", "page", F.coalesce("b.tracks.track", F.array()).alias("tracks")).withColumn("size", F.size("tracks"))
+    so_far = Window.partitionBy("tag").orderBy("page").rowsBetween(Window.unboundedPreceding, 0)
+    kept = lists.select(
+        "tag", "page", "tracks", F.min("size").over(so_far).alias("least"), (F.sum("size").over(so_far) - F.col("size")).alias("before")
+    ).filter("least > 0")
+    pos = F.col("pos") + F.col("before") + 1 if numbered else F.col("pos")
+    return kept.select("tag", "page", "before", F.posexplode("tracks").alias("pos", "e")).select(
         "tag",
         "page",
-        F.col("pos").cast("int").alias("pos"),
+        pos.cast("int").alias("pos"),
         F.col("e.name").alias("title"),
         artist_name(F.col("e.artist")).alias("artist"),
         F.col("e.url").alias("url"),

@@ -18,6 +18,7 @@ from tunecast.functions.text import STAGING_COLUMNS
 from tunecast.operators.history import catalog_after
 from tunecast.operators.weather import forecast_weather
 from tunecast.plans import ingest
+from tunecast.plans.recommend import recommendation_service
 from tunecast.sources import files, fs
 
 
@@ -131,8 +132,25 @@ def stream_chart_runs(spark: SparkSession, chart_folder: str, info_payloads: Dat
     place = F.struct("run_start", "window")
     changed = ingest.runs_of_pages(pages, new.drop("batch_id")).agg(F.min(place).alias("run")).first().run
     first = F.struct(F.lit(changed.run_start).alias("run_start"), F.lit(changed.window).alias("window"))
-    entries = ingest.run_entries(pages, ingest.chart_runs(pages).where(place >= first))
+    buckets = ingest.run_buckets(pages)
+    entries = ingest.run_entries(pages, buckets=buckets.where(place >= first))
     landed = ingest.land_runs(spark, entries, info_payloads, f"{out_root}/landed/upto={last}", f"{out_root}/dead_letter/upto={last}")
     ingest.quarantine_runs(landed, out_root)
     batches = landed.select(place.alias("place"), F.col("run_start").alias("load_time"), *STAGING_COLUMNS)
     return ingest.redo_from(spark, catalog, batches, first, out_root, last)
+
+
+def refresh_recommendations(spark: SparkSession, landed_folder: str, grid: DataFrame, weather: DataFrame, info_payloads: DataFrame, catalog: DataFrame,
+                            out_root: str, forecast_glob: str | None = None, chart_glob: str | None = None) -> DataFrame:
+    """Bring the service up to date with all landed responses, and write and return every district's recommendations.
+
+    New forecasts are appended to the streamed weather table, which extends the loaded history; new chart
+    runs give the next version of the catalog, with their quarantined rows and dead letters. Called again on
+    the same folder without new responses, it returns the same rows.
+    """
+    new = stream_weather(spark, landed_folder, grid, f"{out_root}/weather", f"{out_root}/_weather_checkpoint", glob=forecast_glob)
+    tracks = stream_chart_runs(spark, landed_folder, info_payloads, catalog, f"{out_root}/tracks", f"{out_root}/_tracks_checkpoint", glob=chart_glob)
+    history = weather.unionByName(new.drop("weather_condition"))
+    path = f"{out_root}/recommendations"
+    files.write_parquet(recommendation_service(history, tracks, info_payloads), path, mode="overwrite")
+    return spark.read.parquet(path)

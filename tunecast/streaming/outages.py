@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunecast.functions import schemas
 from tunecast.sources import files, fs
-from tunecast.sources.payloads import with_parsed
+from tunecast.sources.payloads import moment_of, with_parsed
 from tunecast.streaming.ingest_streams import file_stream, run_stream
 
 CELL = ["nx", "ny"]
@@ -25,8 +25,7 @@ def response_slots(forecast_payloads: DataFrame) -> DataFrame:
 
     A good response has status 200 and a list with at least one item. Rows whose date or time does not exist are ignored.
     """
-    named = F.col("base_date").rlike(r"^\d{8}\z") & F.col("base_time").rlike(r"^([01]\d|2[0-3])30\z")
-    moment = F.when(named, F.try_to_timestamp(F.concat("base_date", "base_time"), F.lit("yyyyMMddHHmm"))).cast("timestamp_ntz")
+    moment = F.when(F.col("base_time").endswith("30"), moment_of("base_date", "base_time"))
     parsed = with_parsed(forecast_payloads.select(*CELL, moment.alias("slot"), "status", "body").where("slot is not null"), "body", schemas.FORECAST_ITEMS_BODY)
     good = F.coalesce((F.col("status") == 200) & (F.size("b.response.body.items.item") > 0), F.lit(False))
     return parsed.groupBy(*CELL, "slot").agg(F.max(good).alias("good"), F.count("*").alias("responses"))
