@@ -170,6 +170,21 @@ def test_toxicity_tolerates_inserted_letters():
     assert (toxicity.fit(plain, [0] * 600).score(["x", None]) < 0.01).all()
 
 
+def test_language_does_not_depend_on_neighbours():
+    rng = np.random.default_rng(0)
+    texts = ["".join(rng.choice(list(letters + " "), 60)) for letters in ("abcde", "defgh") for _ in range(40)]
+    model = language.fit(texts, ["x"] * 40 + ["y"] * 40)
+    scores = {float(model.predict([a, "abd dea", b])[1][1]) for a, b in (("zz", "qq"), ("abc", "ßß"), ("", None), ("h" * 50, "a"))}
+    assert len(scores) == 1 and scores == {float(model.predict(["abd dea"])[1][0])}
+
+
+def test_language_learns_from_long_texts_only(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_CHARS", 50)
+    rows = [(i, ("der die das und " if i % 2 else "the and of to ") * 20, "de" if i % 2 else "en") for i in range(40)]
+    model = language.fit_from_table(spark.createDataFrame(rows, "id int, text string, lang string"), "id", "text", "lang")
+    assert model.predict(["the and", "und das"])[0] == ["en", "de"]
+
+
 def test_language_of_very_long_texts():
     # Made-up languages: the same letters, each language with other frequent ones.
     rng = np.random.default_rng(6)

@@ -12,11 +12,14 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunecast.llm.tables import saved
 from tunecast.llm.texts import LETTERS_AND_DIGITS, with_text_results
 
 WINDOW = 10
-# The automaton is held by every worker: a larger set of items has to be passed in several calls.
-MAX_ITEM_BYTES = 64_000_000
+# Bytes of item texts in one automaton, which every worker holds: it takes about 200 times as much memory.
+BLOCK_BYTES = 1_500_000
+RESULTS = {"n_words": "long", "hit_spans": "array<array<int>>", "hit_items": "array<string>", "clean_text": "string"}
+_INPUT, _SOURCE = "_text_and_results", "_source_text"
 
 # The same words as `words_of` finds, as a pattern over the text itself.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -116,35 +119,66 @@ def _without(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*out, text[done:]])
 
 
-def decontaminate(df: DataFrame, text_col: str, items: DataFrame, item_id: str, item_text: str, window: int = WINDOW) -> DataFrame:
-    """Report and cut item passages of `window` words or more.
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that overlap or touch joined."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
 
-    An item with fewer words counts when it occurs whole; items and texts that are null or have
-    no word match nothing, and items with equal ids count as one. Adds to the columns of `df`:
-    n_words, hit_spans (array of from/to word numbers), hit_items (sorted item ids as text) and
-    clean_text (the text without the hit passages; null stays null).
-    """
-    texts = items.select(F.col(f"`{item_id}`").cast("string").alias("item"), F.col(f"`{item_text}`").cast("string").alias("text"))
-    texts = texts.where("text is not null and item is not null")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the items have {size} bytes of text; pass at most {MAX_ITEM_BYTES} at a time")
-    shared = df.sparkSession.sparkContext.broadcast([(r.item, words_of(r.text)) for r in texts.collect()])
+
+def _scan_for(df: DataFrame, text_col: str, items: list[tuple[str, list[bytes]]], window: int) -> DataFrame:
+    """Add the passages of some items to the results that the rows have so far."""
+    shared = df.sparkSession.sparkContext.broadcast(items)
 
     def make():
         automaton = ItemAutomaton(shared.value, window)
 
         def scan(batch: list) -> dict:
-            out: dict = {"n_words": [], "hit_spans": [], "hit_items": [], "clean_text": []}
-            for text in batch:
-                words = words_of(text)
+            out: dict = {name: [] for name in RESULTS}
+            for row in batch:
+                text, words = row["text"], words_of(row["text"])
                 spans, hit = automaton.scan(words)
-                out["n_words"].append(len(words))
-                out["hit_spans"].append([list(s) for s in spans])
-                out["hit_items"].append(hit)
-                out["clean_text"].append(_without(text, spans) if spans else text)
+                if row["spans"]:
+                    spans = _merged([*spans, *map(tuple, row["spans"])])
+                if row["items"]:
+                    hit = sorted({*hit, *row["items"]})
+                for values, value in zip(out.values(), (len(words), [list(s) for s in spans], hit, _without(text, spans) if spans else text), strict=True):
+                    values.append(value)
             return out
 
         return scan
 
-    return with_text_results(df, text_col, make, "n_words long, hit_spans array<array<int>>, hit_items array<string>, clean_text string")
+    before = [F.col(c) if c in df.columns else F.lit(None).cast(RESULTS[c]) for c in ("hit_spans", "hit_items")]
+    joined = df.withColumn(_INPUT, F.struct(F.col(f"`{text_col}`").alias("text"), before[0].alias("spans"), before[1].alias("items")))
+    return with_text_results(joined, _INPUT, make, ", ".join(f"{n} {t}" for n, t in RESULTS.items())).drop(_INPUT)
+
+
+def decontaminate(df: DataFrame, text_col: str, items: DataFrame, item_id: str, item_text: str, window: int = WINDOW) -> DataFrame:
+    """Report and cut item passages of `window` words or more.
+
+    An item with fewer words counts when it occurs whole; items and texts that are null or have
+    no word match nothing, and items with equal ids count as one. Adds to the columns of `df`:
+    n_words, hit_spans (array of from/to word numbers), hit_items (sorted item ids as text) and
+    clean_text (the text without the hit passages; null stays null).
+
+    Any amount of items is taken: those of more than `BLOCK_BYTES` are dealt into blocks, and the
+    texts are gone through once per block, so a worker holds the automaton of one block.
+    """
+    texts = items.select(F.col(f"`{item_id}`").cast("string").alias("item"), F.col(f"`{item_text}`").cast("string").alias("text"))
+    texts = texts.where("text is not null and item is not null")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, -(-size // BLOCK_BYTES))
+    # The text may have the name of a result, which would replace it.
+    found = df.withColumn(_SOURCE, F.col(f"`{text_col}`")) if text_col.lower() in RESULTS else df
+    source = _SOURCE if text_col.lower() in RESULTS else text_col
+    found = found.drop(*[c for c in df.columns if c.lower() in RESULTS])
+    for number in range(blocks):
+        block = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number)
+        found = _scan_for(found, source, [(r.item, words_of(r.text)) for r in block.collect()], window)
+        if number + 1 < blocks:
+            found = saved(found, "decontaminated")
+    return found.drop(_SOURCE)

@@ -48,7 +48,9 @@ def presence(texts: list[str]) -> np.ndarray:
     for n in range(4):
         code = code[: len(data) - n] + data[n:] * _MIX[n]
         mixed = (code ^ (code >> np.uint32(15))) * np.uint32(0x2C1B3C6D + 2 * n)
-        flags[row[: len(mixed)] | (mixed >> np.uint32(32 - _BITS))] = 1
+        # The texts lie end to end: only n-grams within one of them count.
+        within = row[: len(mixed)] == row[n:]
+        flags[(row[: len(mixed)] | (mixed >> np.uint32(32 - _BITS)))[within]] = 1
     flags = flags.reshape(len(parts), -1)
     return flags / np.sqrt(np.maximum(flags.sum(1, keepdims=True), 1))
 
@@ -80,7 +82,8 @@ class LanguageModel:
         values /= np.bincount(owner, minlength=len(known))[:, None]
         chance = np.exp(6 * (values - values.max(1, keepdims=True))) if known else values
         for i, own, total in zip(known, values, chance.sum(1), strict=True):
-            names[i], scores[i] = self.languages[own.argmax()], 1 / total
+            # The last digits of a matrix product depend on its size, that is, on the other texts.
+            names[i], scores[i] = self.languages[own.argmax()], round(1 / total, 6)
         return names, scores
 
 
@@ -106,18 +109,21 @@ def fit(texts: list[str], languages: list[str], seed: int = 0) -> LanguageModel:
 
 
 def fit_from_table(documents: DataFrame, id_col: str, text_col: str, lang_col: str) -> LanguageModel:
-    """Train on a bounded sample: `SAMPLE_TEXTS` rows of each language, chosen by a hash of the id, and of their texts
-    those with a letter and at most `SAMPLE_CHARS` characters. Only the `MAX_LANGUAGES` most frequent languages are learned."""
+    """Train on a bounded sample: `SAMPLE_TEXTS` rows of each language, chosen by a hash of the id; a text of more than
+    `SAMPLE_CHARS` characters gives a part of that length, and texts without a letter are passed over. Only the `MAX_LANGUAGES` most frequent languages are learned."""
     counts = documents.where(F.col(f"`{lang_col}`").isNotNull()).groupBy(F.col(f"`{lang_col}`").alias("name")).count()
     names = [r.name for r in counts.orderBy(F.desc("count"), "name").limit(MAX_LANGUAGES).collect()]
     share = max(1, min(SAMPLE_TEXTS, 10 * SAMPLE_TEXTS // max(1, len(names))))
     wanted = labelled_sample(documents.where(F.col(f"`{lang_col}`").isin(names)), id_col, lang_col, share)
-    rows = [r for r in labelled_texts(documents, wanted, id_col, text_col, SAMPLE_CHARS) if has_letter(r[0])]
+    rows = [r for r in labelled_texts(documents, wanted, id_col, text_col, SAMPLE_CHARS, parts=True) if has_letter(r[0])]
     return fit([t for t, _ in rows], [v for _, v in rows])
 
 
 def identify_language(df: DataFrame, text_col: str, model: LanguageModel) -> DataFrame:
-    """Add language and language_score (0 to 1) to every row; texts without a letter are `und` with score 0."""
+    """Add language and language_score (0 to 1) to every row; texts without a letter are `und` with score 0.
+
+    A text's result depends on nothing but the text, so repeated rows get equal ones. An empty table stays empty.
+    """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def make():

@@ -23,7 +23,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tunecast.llm.shipping import ship_package
 
 MAX_TOKENS = 2048
-MAX_SEGMENTS = 256
+# As many pieces as tokens: very short documents fill a sequence too. Callers whose attention masks allow fewer pass their own limit.
+MAX_SEGMENTS = 2048
 END_ID = 1
 # Distinct words whose ids a Python worker remembers (about 200 bytes each) before it starts afresh.
 CACHED_WORDS = 700_000

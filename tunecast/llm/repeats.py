@@ -209,9 +209,11 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     source = df.select(F.col(f"`{id_col}`").alias("key"), data.alias("data")).withColumn("version", F.xxhash64("data"))
     blocks = _blocks(source)
     # Stored first: only then can the join split an anchor that very many blocks share.
-    shared = saved(blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeat-anchors")
+    alike = (F.min("block") == F.max("block")).alias("alike")
+    shared = saved(blocks.groupBy("anchor").agg(F.count("*").alias("n"), alike).where("n > 1").select("anchor", "alike"), "repeat-anchors")
     members = saved(blocks.join(shared, "anchor"), "repeat-blocks")
-    distinct = members.groupBy("anchor", "block").agg(F.count("*").alias("places"), F.first("windows").alias("windows"), F.min(F.struct("key", "version", "place")).alias("at"))
+    # An anchor with one surrounding is repeated with all of it; only different ones need to be compared.
+    distinct = members.where("not alike").groupBy("anchor", "block").agg(F.count("*").alias("places"), F.first("windows").alias("windows"), F.min(F.struct("key", "version", "place")).alias("at"))
     strings = saved(_strings(source, distinct).dropDuplicates(["anchor", "block"]), "repeat-strings")
     crowded = saved(strings.groupBy("anchor").count().where(F.col("count") > GROUP_BLOCKS).select("anchor"), "repeat-crowded")
     found = _by_suffix_array(strings.join(crowded, "anchor", "left_anti"))
@@ -219,5 +221,8 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
         found = found.unionByName(_by_digest(strings.join(crowded, "anchor")))
     found = saved(found.where(F.size("spans") > 0), "repeat-spans")
     moved = F.transform("spans", lambda s: F.struct((s.start + F.col("place")).alias("start"), (s.end + F.col("place")).alias("end")))
-    spans = members.join(found, ["anchor", "block"]).groupBy("key", "version").agg(F.collect_list(moved).alias("spans"))
+    whole = F.array(F.struct(F.col("place").alias("start"), (F.col("place") + F.col("windows") + LENGTH - 1).alias("end")))
+    parts = members.where("not alike").join(found, ["anchor", "block"]).select("key", "version", moved.alias("spans"))
+    parts = parts.unionByName(members.where("alike").select("key", "version", whole.alias("spans")))
+    spans = parts.groupBy("key", "version").agg(F.collect_list("spans").alias("spans"))
     return _cut(source, spans, id_col)

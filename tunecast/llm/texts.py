@@ -79,9 +79,15 @@ def labelled_sample(df: DataFrame, id_col: str, label_col: str, limit: int) -> D
     return rows.drop("part")
 
 
-def labelled_texts(df: DataFrame, sample: DataFrame, id_col: str, text_col: str, chars: int) -> list[tuple[str, str]]:
-    """The texts of a bounded sample, with their labels, in a fixed order; empty and longer texts are left out."""
+def labelled_texts(df: DataFrame, sample: DataFrame, id_col: str, text_col: str, chars: int, parts: bool = False) -> list[tuple[str, str]]:
+    """The texts of a bounded sample, with their labels, in a fixed order; empty texts are left out.
+
+    Texts of more than `chars` characters are left out too, or with `parts` give so many from their middle.
+    """
     texts = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    if parts:
+        middle = F.greatest((F.length("text") - chars) / 2, F.lit(0)).cast("int") + 1
+        texts = texts.withColumn("text", F.substring("text", middle, F.lit(chars)))
     texts = texts.where(F.length("text").between(1, chars))
     found = texts.join(F.broadcast(sample), "id").select("id", "text", "label").collect()
     return [(r.text, r.label) for r in sorted(found, key=lambda r: (str(r.id), r.text, r.label))]
