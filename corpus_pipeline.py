@@ -3,6 +3,9 @@
 Toxic documents go, near copies are reduced to one document, passages of benchmark items and secrets
 are cut out, and what is left is tokenised and packed into sequences. Every stage is written as
 Parquet and read again by the next, so a stopped run can go on from the last finished stage.
+
+All stages take documents with null or empty texts, repeated rows, no rows at all, and extra columns
+of any name. All but packing return the columns that they were given.
 """
 
 from __future__ import annotations
@@ -16,41 +19,56 @@ from tunecast.sources.tables import read_table
 
 # A document with a larger share of its words in benchmark passages is dropped, not cut.
 MOST_CONTAMINATED = 0.5
+_DOCUMENT = "_document"
+
+
+def _held(docs: DataFrame) -> DataFrame:
+    """The text, and each whole document in one column, which no result of an operator can replace."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(_DOCUMENT))
 
 
-def _with_text(found: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    """The columns of the documents with a new text and its length."""
-    changed = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
-    return found.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in columns])
+def _released(found: DataFrame, docs: DataFrame, text: str | None = None) -> DataFrame:
+    """The documents' own columns again, with a new text and its length if `text` names one."""
+    changed = {"text": F.col(text), "n_chars": F.length(text).cast("long")} if text else {}
+    return found.select(*[changed.get(c, F.col(_DOCUMENT).getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold; documents without text stay."""
+    """Documents whose toxicity score stays below the threshold.
+
+    Documents without text stay. Repeated rows get equal scores, so they stay or go together.
+    """
     model = toxicity.fit_from_tables(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "toxic")
-    return toxicity.score_toxicity(docs, "text", model).where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    return _released(toxicity.score_toxicity(_held(docs), "text", model).where(F.col("toxicity") < toxicity.THRESHOLD), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group with at least 80 % equal five-word shingles."""
+    """One document, the one with the smallest id, of each group with at least 80 % equal five-word shingles.
+
+    Documents without words are like no other and stay. Rows with equal ids stay or go together.
+    """
     groups = near_duplicates.group_near_duplicates(docs, "doc_id", "text", size=5, percent=80)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages they share with benchmark items; mostly copied documents go."""
+    """Documents without the passages they share with benchmark items; mostly copied documents go.
+
+    Documents without words stay unchanged, a null text stays null, and an empty benchmark changes nothing.
+    """
     items = read_table(spark, sf_dir, "benchmark")
-    found = decontamination.decontaminate(docs, "text", items, "item_id", "text")
+    found = decontamination.decontaminate(_held(docs), "text", items, "item_id", "text")
     hit = F.aggregate("hit_spans", F.lit(0), lambda n, s: n + s[1] - s[0])
-    return _with_text(found.where(hit <= MOST_CONTAMINATED * F.col("n_words")), "clean_text", docs.columns)
+    return _released(found.where(hit <= MOST_CONTAMINATED * F.col("n_words")), docs, "clean_text")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials replaced by a mask."""
-    return _with_text(credentials.scan_secrets(docs, "text"), "redacted_text", docs.columns)
+    """All documents, with credentials replaced by a mask; a null text stays null."""
+    return _released(credentials.scan_secrets(_held(docs), "text"), docs, "redacted_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens as pieces of training sequences."""
+    """The documents' tokens as pieces of training sequences; a document without text is one end token, a repeated row a document of its own."""
     return packing.pack(docs, "doc_id", "text")
 
 
