@@ -131,7 +131,8 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _scan_for(df: DataFrame, text_col: str, items: list[tuple[str, list[bytes]]], window: int) -> DataFrame:
-    """Add the passages of some items to the results that the rows have so far."""
+    """Add the passages of some items to the results that the rows have so far, if any."""
+    again = "hit_spans" in df.columns
     shared = df.sparkSession.sparkContext.broadcast(items)
 
     def make():
@@ -140,21 +141,22 @@ def _scan_for(df: DataFrame, text_col: str, items: list[tuple[str, list[bytes]]]
         def scan(batch: list) -> dict:
             out: dict = {name: [] for name in RESULTS}
             for row in batch:
-                text, words = row["text"], words_of(row["text"])
+                text = row["text"] if again else row
+                words = words_of(text)
                 spans, hit = automaton.scan(words)
-                if row["spans"]:
-                    spans = _merged([*spans, *map(tuple, row["spans"])])
-                if row["items"]:
-                    hit = sorted({*hit, *row["items"]})
+                if again and row["items"]:
+                    spans, hit = _merged([*spans, *map(tuple, row["spans"])]), sorted({*hit, *row["items"]})
                 for values, value in zip(out.values(), (len(words), [list(s) for s in spans], hit, _without(text, spans) if spans else text), strict=True):
                     values.append(value)
             return out
 
         return scan
 
-    before = [F.col(c) if c in df.columns else F.lit(None).cast(RESULTS[c]) for c in ("hit_spans", "hit_items")]
-    joined = df.withColumn(_INPUT, F.struct(F.col(f"`{text_col}`").alias("text"), before[0].alias("spans"), before[1].alias("items")))
-    return with_text_results(joined, _INPUT, make, ", ".join(f"{n} {t}" for n, t in RESULTS.items())).drop(_INPUT)
+    results = ", ".join(f"{n} {t}" for n, t in RESULTS.items())
+    if not again:
+        return with_text_results(df, text_col, make, results)
+    joined = df.withColumn(_INPUT, F.struct(F.col(f"`{text_col}`").alias("text"), F.col("hit_spans").alias("spans"), F.col("hit_items").alias("items")))
+    return with_text_results(joined, _INPUT, make, results).drop(_INPUT)
 
 
 def decontaminate(df: DataFrame, text_col: str, items: DataFrame, item_id: str, item_text: str, window: int = WINDOW) -> DataFrame:
