@@ -23,13 +23,13 @@ _DOCUMENT = "_document"
 
 
 def _held(docs: DataFrame) -> DataFrame:
-    """The text, and each whole document in one column, which no result of an operator can replace."""
-    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(_DOCUMENT))
+    """The text, and all else of each document in one column, which no result of an operator can replace."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias(_DOCUMENT))
 
 
 def _released(found: DataFrame, docs: DataFrame, text: str | None = None) -> DataFrame:
     """The documents' own columns again, with a new text and its length if `text` names one."""
-    changed = {"text": F.col(text), "n_chars": F.length(text).cast("long")} if text else {}
+    changed = {"text": F.col(text), "n_chars": F.length(text).cast("long")} if text else {"text": F.col("text")}
     return found.select(*[changed.get(c, F.col(_DOCUMENT).getField(c)).alias(c) for c in docs.columns])
 
 
