@@ -39,7 +39,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Documents without text stay. Repeated rows get equal scores, so they stay or go together.
     """
     model = toxicity.fit_from_tables(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "toxic")
-    return _released(toxicity.score_toxicity(_held(docs), "text", model).where(F.col("toxicity") < toxicity.THRESHOLD), docs)
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    scored = toxicity.score_toxicity(_held(docs), "text", model)
+    return _released(scored.where(~has_words | (F.col("toxicity") < toxicity.THRESHOLD)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
