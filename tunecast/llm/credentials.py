@@ -2,10 +2,12 @@
 
 A long token is tested against the alphabet of the encoding it seems to use: are its symbols
 uniform (chi-squared), do they alternate around the middle of the alphabet as often as chance has
-it (runs), and is a symbol independent of the one before (serial correlation)? Tokens that pass
-are reported if they are far less likely as written text (by letters, pairs of letters and changes
-between kinds of characters) than as random symbols of their alphabet, with the false discoveries of
-a document held down and longer tokens given more weight.
+it (runs), and is a symbol independent of the one before (serial correlation)? The three answers
+become one chance, the token's randomness. It multiplies how much likelier the token is as random
+symbols than as written text (by letters, pairs of letters and changes between kinds of characters).
+Written text reaches a product of x with a chance of 1 / x at most, so this is a test against
+written text, and the false discoveries of a document are held down on it, with longer tokens
+given more weight.
 """
 
 from __future__ import annotations
@@ -39,9 +41,10 @@ ALPHABETS = {
     "url base64": _UPPER + _LOWER + _DIGITS + "-_",
 }
 _PLACES = {name: {c: i for i, c in enumerate(symbols)} for name, symbols in ALPHABETS.items()}
+_ANY_SIGN = _DIGITS + _UPPER + _LOWER + "+/-_"
 
-RANDOM_LEVEL = 0.01  # a token is no longer taken for random if all tests together are less likely than this
 FALSE_DISCOVERIES = 0.001
+RANDOM_LEVEL = 0.001  # tokens less random than this (counters, alphabets, repeated patterns) count for nothing
 
 # Written text: how likely each letter is, and each letter after another one (a row per first letter), as
 # -2 log2 of the share in base 36; and what follows lower case, upper case, digits and signs.
@@ -84,9 +87,14 @@ def _beyond(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def _places(token: str) -> dict[str, int] | None:
+    """The symbols' places in the smallest alphabet that has them all: the encoding the token seems to use."""
+    return next((p for p in _PLACES.values() if all(c in p for c in token)), None)
+
+
 def randomness(token: str) -> float:
-    """How likely a token at least this irregular is if its symbols are drawn at random (three tests, corrected)."""
-    places = next((p for p in _PLACES.values() if all(c in p for c in token)), None)
+    """Chance that random symbols of the token's alphabet are at least as irregular, by all three tests (Fisher's method)."""
+    places = _places(token)
     if places is None:
         return 0.0
     n, size = len(token), len(places)
@@ -103,15 +111,24 @@ def randomness(token: str) -> float:
     runs = 2 * _beyond(abs(1 + int((high[1:] != high[:-1]).sum()) - mean) / spread)
     centred = at - at.mean()
     serial = 2 * _beyond(abs(float((centred[1:] * centred[:-1]).sum() / max((centred**2).sum(), 1e-9))) * math.sqrt(n))
-    return min(1.0, 3 * min(uniform, runs, serial))
+    total = -sum(math.log(max(p, 1e-300)) for p in (uniform, runs, serial))
+    return math.exp(-total) * (1 + total + total**2 / 2)
 
 
-def _like_text(token: str) -> float:
-    """Bound on the chance that written text looks this random: its likelihood as text over that as random symbols."""
-    size = next((len(p) for p in _PLACES.values() if all(c in p for c in token)), 66)
+def _as_text(token: str) -> float:
+    """Logarithm of the token's likelihood as written text over that as random symbols of its alphabet."""
     at = np.frombuffer(token.encode(), np.uint8)
     text = _FIRST[at[0]] + _AFTER[at[:-1], at[1:]].sum()
-    return math.exp(min(0.0, text + len(token) * math.log(size)))
+    return float(text) + len(token) * math.log(len(_places(token) or _ANY_SIGN))
+
+
+def text_chance(token: str) -> float:
+    """Bound on the chance that written text looks as random as this token, by the tests and its letters together."""
+    like_text = _as_text(token)
+    if like_text >= 0:  # the tests can only lower the evidence for random symbols
+        return 1.0
+    random = randomness(token)
+    return 1.0 if random < RANDOM_LEVEL else min(1.0, math.exp(like_text) / random)
 
 
 def random_tokens(text: str) -> list[tuple[int, int]]:
@@ -120,12 +137,7 @@ def random_tokens(text: str) -> list[tuple[int, int]]:
     if not found:
         return []
     mean = sum(b - a for a, b in found) / len(found)
-    ranked = []
-    for a, b in found:
-        chance = _like_text(text[a:b]) * mean / (b - a)
-        if chance <= FALSE_DISCOVERIES and randomness(text[a:b]) >= RANDOM_LEVEL:
-            ranked.append((chance, a, b))
-    ranked.sort()
+    ranked = sorted((text_chance(text[a:b]) * mean / (b - a), a, b) for a, b in found)
     last = max((i for i, (p, *_) in enumerate(ranked, 1) if p <= FALSE_DISCOVERIES * i / len(found)), default=0)
     return sorted((a, b) for _, a, b in ranked[:last])
 
