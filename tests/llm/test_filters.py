@@ -133,6 +133,28 @@ def test_full_license_texts():
     assert {n for n, *_ in index.find(affero)} == {"AGPL-3.0"}
 
 
+@pytest.mark.parametrize("every", [0, 120, 40, 32])
+def test_changed_full_texts_equal_a_direct_count(every):
+    """Full texts with every so many words replaced, against counting the shingles of every license."""
+    def shingles(text):
+        words = re.findall(r"[a-z0-9]+", text.lower())
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    full = [(n, t) for n, t in licenses.full_texts() if t.isascii()]
+    index = licenses.TemplateIndex({}, full)
+    for name, text in full:
+        words = re.findall(r"[a-zA-Z0-9]+", text)
+        changed = " ".join(f"x{i}" if every and i % every == every // 2 else w for i, w in enumerate(words))
+        own = shingles(changed)
+        shares = {n: 0.0 for n, _ in full}
+        for n, t in full:
+            shares[n] = max(shares[n], len(own & shingles(t)) / len(shingles(t)))
+        want = {name} if shares[name] >= licenses.CONTAINED else set()
+        assert {n for n, *_ in index.find("before it " + changed + " after it")} == want
+        half = " ".join(words[: len(words) // 2])
+        assert index.find(half) == []
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     rows = queries.language_id(spark, str(data_dir / "sf0.01")).where("held_out")
     lang = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")).select("doc_id", "lang")

@@ -3,8 +3,9 @@
 Windows about as long as a template are sketched with MinHash, and templates that share a band with
 a window are retrieved. A window with a similarity of one half to a template shares one of the 32
 bands of two rows in 9,999 of 10,000 cases. Each retrieved template is confirmed by counting how
-many of its five-word shingles the passage really holds. Full license texts are found by the runs
-of words they share with the text.
+many of its five-word shingles the passage really holds. Full license texts are retrieved by the
+same bands, in overlapping blocks of 64 shingles. Where four fifths of a block's shingles are left,
+some window has a similarity of 0.54 to it and shares a band with it in 99.998 of 100 cases.
 """
 
 from __future__ import annotations
@@ -80,16 +81,36 @@ CONTAINED = 0.8
 BANDS, ROWS = 32, 2
 # Words of other text that a full license text may hold in one place.
 GAP = 100
+# Shingles in a block of a full text; blocks start at every half of it, and the windows compared with them at every quarter.
+BLOCK = 64
+# Windows sketched at a time.
+WINDOWS = 10_000
+
+
+def _windows(shingles: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """Windows of n shingles as rows; at the end of the text the last shingle is repeated."""
+    return shingles[np.minimum(starts[:, None] + np.arange(n), len(shingles) - 1)]
+
+
+def _starts(length: int, step: int) -> np.ndarray:
+    """Where windows of `BLOCK` shingles start that cover a text of so many shingles."""
+    last = max(0, length - BLOCK)
+    return np.append(np.arange(0, last, step), last)
 
 
 class TemplateIndex:
     """Templates by the bands of their MinHash sketches, grouped by shingle size and number of shingles; and full texts."""
 
     def __init__(self, templates: dict[str, list[str]], full: list[tuple[str, str]] | None = None):
-        self.full = [(name, np.unique(runs_of(word_hashes(text, LETTERS_AND_DIGITS), SHINGLE))) for name, text in full or ()]
-        self.any_full = np.unique(np.concatenate([s for _, s in self.full])) if self.full else np.zeros(0, np.uint64)
         rng = np.random.default_rng(5)
         self.factors = rng.integers(1, 2**62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+        texts = [(name, runs_of(word_hashes(text, LETTERS_AND_DIGITS), SHINGLE)) for name, text in full or ()]
+        self.full = [(name, np.unique(shingles)) for name, shingles in texts]
+        self.any_full = np.unique(np.concatenate([s for _, s in self.full])) if self.full else np.zeros(0, np.uint64)
+        self.blocks: dict[int, set[int]] = {}
+        for i, (_, shingles) in enumerate(texts):
+            for band in np.unique(self._bands(_windows(shingles, _starts(len(shingles), BLOCK // 2), BLOCK))):
+                self.blocks.setdefault(int(band), set()).add(i)
         self.groups: dict[tuple[int, int], dict[int, list[tuple[str, np.ndarray]]]] = {}
         known: dict[int, list[np.ndarray]] = {}
         for name, notices in templates.items():
@@ -110,17 +131,30 @@ class TemplateIndex:
         least = np.stack([mix(windows * f).min(1) for f in self.factors], 1).reshape(len(windows), BANDS, ROWS)
         return mix(least[..., 0] * self.factors[0] + least[..., 1] * self.factors[1] + np.arange(BANDS, dtype=np.uint64))
 
+    def _retrieved(self, shingles: np.ndarray, known: np.ndarray) -> list[int]:
+        """Numbers of the full texts with a block that shares a band with a window of the text."""
+        starts = _starts(len(shingles), BLOCK // 4)
+        before = np.append(0, np.cumsum(known))
+        # A window that is half like a block has at least half of its shingles in full texts.
+        size = min(BLOCK, len(shingles))
+        starts = starts[before[starts + size] - before[starts] >= size // 2]
+        found: set[int] = set()
+        for at in range(0, len(starts), WINDOWS):
+            for band in np.unique(self._bands(_windows(shingles, starts[at : at + WINDOWS], BLOCK))):
+                found |= self.blocks.get(int(band), set())
+        return sorted(found)
+
     def _full_texts(self, words: np.ndarray) -> list[tuple[str, int, int]]:
         """(license, first word, word after the last) of full license texts; of licenses alike, the one that fits best."""
         if not self.full or len(words) < SHINGLE:
             return []
         shingles = runs_of(words, SHINGLE)
         at = np.minimum(np.searchsorted(self.any_full, shingles), len(self.any_full) - 1)
-        places = np.flatnonzero(self.any_full[at] == shingles)
+        known = self.any_full[at] == shingles
+        places = np.flatnonzero(known)
         found = []
-        for name, template in self.full:
-            if len(places) < CONTAINED * len(template):
-                continue
+        for i in self._retrieved(shingles, known):
+            name, template = self.full[i]
             inside = places[np.isin(shingles[places], template)]
             for run in np.split(inside, np.flatnonzero(np.diff(inside) > GAP) + 1):
                 share = len(np.unique(shingles[run])) / len(template)
@@ -151,8 +185,7 @@ class TemplateIndex:
                 # Windows start at every step; only those that hold a template's shingle can be similar to one.
                 starts = np.unique((hits[:, None] - np.arange(0, n + step, step)[None, :]) // step * step)
                 starts = np.unique(np.clip(starts, 0, last))
-                rows = np.minimum(starts[:, None] + np.arange(n), len(shingles) - 1)
-                for start, sketch in zip(starts, self._bands(shingles[rows]), strict=True):
+                for start, sketch in zip(starts, self._bands(_windows(shingles, starts, n)), strict=True):
                     retrieved = {id(s): (name, s) for b in sketch for name, s in bands.get(int(b), ())}
                     for name, template in retrieved.values():
                         low = max(0, start - n)
