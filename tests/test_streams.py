@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark, same_bag
+from tunecast.functions import schemas
 from tunecast.operators.history import catalog_after
 from tunecast.operators.weather import forecast_weather
 from tunecast.plans import ingest, jobs
@@ -38,6 +41,19 @@ def test_weather_stream_equals_batch_with_restart(spark, data_dir):
     assert same_bag(rows_of_spark(again), want)
 
 
+def test_streams_read_tables_that_are_folders_of_files(spark):
+    """A table may be one file or a folder of several; streams read all of it, beside other tables."""
+    body = '{"response": {"body": {"items": {"item": [{"category": "T1H", "fcstValue": "21"}]}}}}'
+    fetched = dt.datetime(2025, 5, 1, 12, 50)
+    rows = spark.createDataFrame([(n, 1, "20250501", "1230", 200, body, fetched) for n in range(4)], schemas.FORECAST_PAYLOADS)
+    grid = spark.createDataFrame([("a", str(n), n, 1) for n in range(4)], schemas.GRID)
+    root = new_work_dir(spark, "test-table-folders")
+    files.write_parquet(rows.repartition(2), f"{root}/forecast_payloads.parquet")
+    files.write_parquet(grid, f"{root}/grid.parquet")
+    got = ingest_streams.stream_weather(spark, root, grid, f"{root}/weather", f"{root}/_ckpt", glob="forecast_payloads.parquet")
+    assert sorted(r.level2 for r in got.collect()) == ["0", "1", "2", "3"]
+
+
 def test_catalog_stream_equals_replay_with_restart(spark, data_dir):
     root = str(data_dir / "sf0.01")
     catalog = read_table(spark, root, "track_catalog")

@@ -24,13 +24,15 @@ from tunecast.sources import files, fs
 
 def file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None,
                 files_per_trigger: int | None) -> DataFrame:
-    """Landed files as a stream of rows with a declared schema."""
+    """Landed files as a stream of rows with a declared schema.
+
+    `glob` picks entries of the folder: files, or tables that are folders of files themselves.
+    """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # In braces the entry is a pattern even without wildcards; a plain path would have to be a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{glob}}}" if glob else folder)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
