@@ -52,6 +52,8 @@ def test_streams_read_tables_that_are_folders_of_files(spark):
     files.write_parquet(grid, f"{root}/grid.parquet")
     got = ingest_streams.stream_weather(spark, root, grid, f"{root}/weather", f"{root}/_ckpt", glob="forecast_payloads.parquet")
     assert sorted(r.level2 for r in got.collect()) == ["0", "1", "2", "3"]
+    none = ingest_streams.stream_weather(spark, root, grid, f"{root}/none", f"{root}/_none", glob="not_landed.parquet")
+    assert none.columns == got.columns and none.count() == 0
 
 
 def test_catalog_stream_equals_replay_with_restart(spark, data_dir):

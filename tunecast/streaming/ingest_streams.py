@@ -47,11 +47,9 @@ def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def read_weather_stream_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The streamed weather table's rows in column order."""
+    """The streamed weather table's rows in column order; none if nothing has landed yet."""
     cols = [c.split()[0] for c in schemas.WEATHER_CLASSIFIED.split(", ")]
-    return spark.read.schema(schemas.WEATHER_CLASSIFIED + ", batch_id bigint").parquet(
-        table_root
-    ).select(*cols)
+    return _landed(spark, table_root, schemas.WEATHER_CLASSIFIED).select(*cols)
 
 
 def stream_weather(spark: SparkSession, payload_folder: str, grid: DataFrame, table_root: str,
