@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tests.conftest import rows_of_spark, same_bag
-from tunecast.operators.weather import forecast_weather, weather_gaps
+from tunecast.operators.weather import forecast_weather, stretches_of, weather_gaps
 from tunecast.sources.tables import read_table
 
 
@@ -53,3 +53,11 @@ def test_gaps_of_the_tables(spark, data_dir):
         districts = {(r.level1, r.level2 or "") for r in grid.select("level1", "level2").distinct().collect()}
         got = rows_of_spark(weather_gaps(grid, weather, forecasts))
         assert got and same_bag(got, _walk(districts, _slots(weather), _slots(forecasts)))
+
+
+def test_a_full_day_is_one_stretch(spark):
+    """What is put in order per district are stretches, not hours; fillable hours count towards the stretch before them."""
+    full = (1 << 24) - 1
+    days = spark.createDataFrame([("P", "a", d, full, full) for d in range(3)] + [("P", "b", 1, 0b1100100, 0b110011010)], "level1 string, level2 string, day int, loaded int, fillable int")
+    got = sorted(tuple(r)[1:] for r in stretches_of(days).collect())
+    assert got == [("a", 0, 23, 1, 0), ("a", 24, 47, 1, 0), ("a", 48, 71, 1, 0), ("b", 24, 24, 0, 1), ("b", 26, 26, 1, 2), ("b", 29, 30, 1, 2)]
