@@ -118,3 +118,14 @@ def test_list_districts_rejects_empty_province(spark):
         except ValueError:
             continue
         raise AssertionError("expected ValueError")
+
+
+def test_latest_rows_sort_the_last_days_only(spark):
+    """Missing names and dates are values of their own; a repeated slot gives its smallest row."""
+    day = dt.date(2025, 3, 1)
+    rows = [("P", None, day, "0130", 0, 1), ("P", None, day, "2330", 0, 2), ("P", None, day, "2330", 0, 1), ("P", "a", None, "0130", 0, 3),
+            ("P", "b", None, "2330", 0, 4), ("P", "b", day, "0030", 0, 5), ("P", "b", dt.date(2025, 2, 1), "2330", 0, 6)]
+    table = spark.createDataFrame([(*r, 0.0, 1.0, 1.0, 1) for r in rows], schemas.WEATHER)
+    got = weather.latest_slot_rows(table)
+    assert {(r.level1, r.level2, r.date, r.time, r.reh) for r in got.collect()} == {("P", None, day, "2330", 1), ("P", "a", None, "0130", 3), ("P", "b", day, "0030", 5)}
+    assert "LeftSemi" in got._jdf.queryExecution().executedPlan().toString()
