@@ -84,6 +84,18 @@ def test_similar_tracks_equal_a_comparison_of_all_tracks(spark, tagged, k):
     assert sorted(got) == sorted(want)
 
 
+def test_tracks_of_many_tags_and_equal_weights(spark):
+    """Tracks whose rows bring more tags than can be listed in parts are compared like all others."""
+    rows = [(f"artist {i % 7}", f"title {i}", "pop", f"rare {i}", None, None, None) for i in range(40)]
+    rows += [("many", f"title {i}", *[f"rare {j}" for j in range(i + 5 * n, i + 5 * n + 5)]) for i in range(3) for n in range(4)]
+    test_similar_tracks_equal_a_comparison_of_all_tracks(spark, rows, 3)
+
+
+def test_a_common_tag_does_not_pair_all_tracks(spark):
+    sets = spark.range(500).selectExpr("cast(id as int) as id", "array(named_struct('tag', 'pop', 'weight', 0.7D), named_struct('tag', concat('rare ', id), 'weight', 6.2D)) as weights", "6.9D as total")
+    assert tags._nearest_by_parts(sets, 3).count() <= 500 * 5
+
+
 def test_tag_sets_equal_direct_counts(spark, tagged):
     sets = tags_of(tagged)
     counts = {}

@@ -44,45 +44,75 @@ def _total(weights: Column) -> Column:
     return F.aggregate(weights, F.lit(0.0), lambda total, w: total + w)
 
 
+# Sets of more tags than this have too many parts to list; they are compared through each of their tags.
+MAX_LISTED = 8
+
+
+def _parts(sets: DataFrame) -> DataFrame:
+    """(part, weight, id, total): every part of each set's tags, as bits of a number pick them, with the part's weight."""
+    picked = F.filter("weights", lambda w, i: F.getbit("bits", i) == 1)
+    rows = sets.select("id", "total", "weights", F.explode(F.expr("sequence(1, shiftleft(1, size(weights)) - 1)")).alias("bits"))
+    return rows.withColumn("picked", picked).select(F.col("picked.tag").alias("part"), _total(F.col("picked.weight")).alias("weight"), "id", "total")
+
+
+def _likeness(shared: Column, total: Column, other_total: Column) -> Column:
+    return F.round(shared / (total + other_total - shared), 6).alias("similarity")
+
+
+def _nearest_by_parts(sets: DataFrame, k: int) -> DataFrame:
+    """(id, other, similarity) with the k + 1 best of each set, the set itself included.
+
+    Of the sets that have the same part in common with a set, those of the least total weight are most like it. So each
+    part lists its k + 1 lightest sets, and those so close behind that rounding may make them equal. A pair is also found
+    through smaller parts, with too low a similarity; the greatest one counts.
+    """
+    parts = _parts(sets)
+    heaviest = sets.agg(F.max("total")).first()[0] or 0.0
+    equal = parts.withColumn("place", F.row_number().over(Window.partitionBy("part", "total").orderBy("id"))).where(F.col("place") <= k + 1)
+    ranked = equal.withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy("total", "id")))
+    ranked = ranked.withColumn("bound", F.max(F.when(F.col("place") == k + 1, F.col("total"))).over(Window.partitionBy("part")))
+    # Beyond this margin the similarity to any set is lower by more than one unit of the sixth decimal.
+    margin = 1.1e-6 * F.pow(F.col("bound") + heaviest, 2) / F.col("weight")
+    lists = ranked.where(F.col("bound").isNull() | (F.col("total") <= F.col("bound") + margin))
+    lists = lists.select("part", F.col("id").alias("other"), F.col("total").alias("other_total"))
+    pairs = parts.join(lists, "part").select("id", "other", _likeness(F.col("weight"), F.col("total"), F.col("other_total")))
+    return pairs.groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
+
+
+def _pairs_of_large(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, other, similarity) of all pairs of a large set and any set that share a tag, in both directions."""
+    asks = large.select("id", "total", "weights", F.explode("tags").alias("tag"))
+    others = sets.select(F.col("id").alias("other"), F.col("total").alias("other_total"), "tags", F.explode("tags").alias("tag"))
+    both = F.filter("weights", lambda w: F.array_contains("tags", w.tag))
+    pairs = asks.join(others, "tag").withColumn("both", both).where(F.get("both.tag", F.lit(0)) == F.col("tag"))
+    found = pairs.select("id", "other", _likeness(_total(F.col("both.weight")), F.col("total"), F.col("other_total")))
+    return found.unionByName(found.select(F.col("other").alias("id"), F.col("id").alias("other"), "similarity")).distinct()
+
+
 def similar_tracks(catalog: DataFrame, k: int) -> DataFrame:
     """The `k` tracks most like each track: the weight of the tags that both have by that of the tags that either has.
 
     A tag that n of N tracks have weighs ln(1 + N / n). Tracks with equal tags are compared once, as a set,
-    and a set needs no more than its first k + 1 tracks. Sets look for others through their rarest tag
-    first; a set whose k-th best is better than anything its remaining tags can bring is done, so the long
-    lists of common tags are only read for sets that have nothing rarer.
+    and a set needs no more than its first k + 1 tracks. Sets are numbered in the order of their first tracks,
+    which decides between sets of equal similarity, and find each other through the tags that they share.
     """
     tracks = stored(track_tags(catalog), "track-tags")
     first = F.row_number().over(Window.partitionBy("tags").orderBy(*TRACK))
     shown = tracks.withColumn("place", first).where(F.col("place") <= k + 1).groupBy("tags").agg(F.array_sort(F.collect_list(F.struct(*TRACK))).alias("tracks"))
     used = tracks.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
     used = used.select("tag", F.log(1 + F.lit(tracks.count()) / F.col("n")).alias("weight"))
+    # Weights are added up in the order of the tags, so that both directions give the same number.
     weighted = shown.select("tags", F.explode("tags").alias("tag")).join(used, "tag").groupBy("tags").agg(F.array_sort(F.collect_list(F.struct("tag", "weight"))).alias("weights"))
-    rarest = F.transform(F.array_sort(F.transform("weights", lambda w: F.struct((-w.weight).alias("rank"), w.tag.alias("tag")))), lambda w: w.tag)
-    sets = stored(weighted.join(shown, "tags").select("tags", "weights", "tracks", _total(F.col("weights.weight")).alias("total"), rarest.alias("rarest")), "tag-sets")
-    lists = sets.select(F.explode("tags").alias("tag"), F.col("tags").alias("other"), F.col("total").alias("other_total"), F.col("tracks").alias("other_tracks"))
-    most = sets.agg(F.max(F.size("tags"))).first()[0] or 0
-    open_, best = sets.select("tags", "weights", "total", "rarest"), None
-    columns = ["tags", "similarity", "similar_artist", "similar_title"]
-    for step in range(most):
-        asks = open_.where(F.size("rarest") > step).withColumn("tag", F.get("rarest", F.lit(step)))
-        pairs = asks.join(lists, "tag").where(~F.arrays_overlap(F.slice("rarest", 1, step), "other") if step else F.lit(True))
-        # Weights are added up in the order of the tags, so that both directions give the same number.
-        shared = _total(F.transform(F.filter("weights", lambda w: F.array_contains("other", w.tag)), lambda w: w.weight))
-        pairs = pairs.withColumn("shared", shared).select(
-            "tags", F.round(F.col("shared") / (F.col("total") + F.col("other_total") - F.col("shared")), 6).alias("similarity"), F.explode("other_tracks").alias("t"))
-        found = pairs.select("tags", "similarity", F.col("t.artist").alias("similar_artist"), F.col("t.title").alias("similar_title"))
-        found = found if best is None else found.unionByName(best.select(*columns))
-        order = Window.partitionBy("tags").orderBy(F.desc("similarity"), "similar_artist", "similar_title")
-        best = stored(found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1), "similar-tracks")
-        last = best.where(F.col("place") == k + 1).select("tags", F.col("similarity").alias("least"))
-        left = _total(F.transform(F.filter("weights", lambda w: F.array_contains(F.slice("rarest", step + 2, most), w.tag)), lambda w: w.weight))
-        still = open_.join(last, "tags", "left").where(F.col("least").isNull() | (F.round(left / F.col("total"), 6) >= F.col("least")))
-        open_ = stored(still.where(F.size("rarest") > step + 1).select(*open_.columns), "open-tag-sets")
-        if open_.isEmpty():
-            break
-    if best is None:
-        return tracks.select(*TRACK, F.lit(0).alias("rank"), F.col("artist").alias("similar_artist"), F.col("title").alias("similar_title"), F.lit(0.0).alias("similarity")).limit(0)
-    others = tracks.join(best.drop("place"), "tags").where((F.col("artist") != F.col("similar_artist")) | (F.col("title") != F.col("similar_title")))
-    rank = F.row_number().over(Window.partitionBy(*TRACK).orderBy(F.desc("similarity"), "similar_artist", "similar_title"))
-    return others.withColumn("rank", rank).where(F.col("rank") <= k).select(*TRACK, "rank", "similar_artist", "similar_title", "similarity")
+    sets = stored(weighted.join(shown, "tags").select("tags", "weights", "tracks", _total(F.col("weights.weight")).alias("total")), "tag-sets")
+    sets = stored(sets.orderBy(F.get("tracks", F.lit(0))).withColumn("id", F.monotonically_increasing_id()), "numbered-tag-sets")
+    pairs = _nearest_by_parts(sets.where(F.size("tags") <= MAX_LISTED), k)
+    large = sets.where(F.size("tags") > MAX_LISTED)
+    if not large.isEmpty():
+        pairs = pairs.unionByName(_pairs_of_large(large, sets))
+    near = pairs.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "other"))).where(F.col("place") <= k + 1)
+    shown = near.join(sets.select(F.col("id").alias("other"), "tracks"), "other").select("id", "similarity", F.inline("tracks"))
+    listed = F.array_sort(F.collect_list(F.struct((-F.col("similarity")).alias("order"), *TRACK)))
+    best = shown.groupBy("id").agg(F.slice(listed, 1, k + 1).alias("best")).join(sets.select("id", "tags"), "id")
+    others = F.filter("best", lambda t: (t.artist != F.col("artist")) | (t.title != F.col("title")))
+    ranked = tracks.join(best, "tags").select(*TRACK, F.posexplode(F.slice(others, 1, k)).alias("place", "t"))
+    return ranked.select(*TRACK, (F.col("place") + 1).alias("rank"), F.col("t.artist").alias("similar_artist"), F.col("t.title").alias("similar_title"), (-F.col("t.order")).alias("similarity"))
