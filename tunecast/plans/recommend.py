@@ -24,6 +24,8 @@ from tunecast.operators.weather import current_weather, rows_of_district
 from tunecast.plans.joins import by_size_bound, materialize_bounded
 
 FALLBACK_SIZE = 5
+# The district that the dashboard shows first.
+DEFAULT_LEVEL1, DEFAULT_LEVEL2 = "서울특별시", "강남구"
 TRACK_COLUMNS = STAGING_COLUMNS
 RECOMMENDATION_COLUMNS = ("level1", "level2", "condition", "rank", *TRACK_COLUMNS)
 FALLBACK_COLUMNS = ("level1", "level2", "condition", "rank", "message", *TRACK_COLUMNS)
@@ -143,8 +145,8 @@ def recommendation_service(weather: DataFrame, catalog: DataFrame, info_payloads
     )
 
 
-def recommend_for_district(weather: DataFrame, catalog: DataFrame, location: str | None,
-                           sub_location: str | None, seed: str | None = None,
+def recommend_for_district(weather: DataFrame, catalog: DataFrame, location: str | None = DEFAULT_LEVEL1,
+                           sub_location: str | None = DEFAULT_LEVEL2, seed: str | None = None,
                            limit: int = 10) -> DataFrame:
     """The single-district request: its condition, then newest or seeded-random matches, with fallback."""
     return recommend_with_fallback(rows_of_district(weather, location, sub_location), catalog, limit, seed)
