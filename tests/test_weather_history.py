@@ -32,6 +32,23 @@ def test_missing_hours_come_from_the_nearest_district(spark):
         assert (source, t1h) == (want[2], float(list(cells).index(want[2]))) and distance == pytest.approx(want[0])
 
 
+def test_districts_that_share_a_cell_are_looked_up_once(spark, monkeypatch):
+    rng = random.Random(5)
+    places = [(1, 1), (1, 2), (4, 1), (30, 40)]
+    cells = {f"d{i:02d}": rng.sample(places, rng.choice((1, 1, 2))) for i in range(30)}
+    rows = [hour_row(name, 1, hour, float(i)) for i, name in enumerate(cells) for hour in range(5) if rng.random() < 0.08 * (hour + 1)]
+    grid = spark.createDataFrame([(n, None, *c) for n, found in cells.items() for c in found], schemas.GRID)
+    asked, find = [], complete_weather.nearest_sources
+    monkeypatch.setattr(complete_weather, "nearest_sources", lambda wanted, *rest: asked.append(wanted.count()) or find(wanted, *rest))
+    got = {(r.level1, r.time): (r.source_level1, r.distance) for r in complete_weather.complete_weather(grid, spark.createDataFrame(rows, schemas.WEATHER)).collect()}
+    have = {(r[0], r[3]) for r in rows}
+    times = {t for _, t in have}
+    assert len(got) == len(cells) * len(times) and asked[0] <= len(places) * len(times)
+    for (name, time), (source, distance) in got.items():
+        want = min((min(math.dist(a, b) for a in cells[name] for b in cells[n]), n != name, n) for n, t in have if t == time)
+        assert (source, distance) == (want[2], pytest.approx(want[0]))
+
+
 def test_history_without_rows(spark):
     grid, weather = spark.createDataFrame([("a", None, 1, 1)], schemas.GRID), spark.createDataFrame([], schemas.WEATHER)
     assert complete_weather.complete_weather(grid, weather).count() == 0
