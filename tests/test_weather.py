@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tunecast.functions import schemas
 from tunecast.functions.weather import slot_date_text, slot_time_text
 from tunecast.operators import weather
+from tunecast.plans import joins
 
 
 def test_classification_rules(spark):
@@ -129,3 +131,20 @@ def test_latest_rows_sort_the_last_days_only(spark):
     got = weather.latest_slot_rows(table)
     assert {(r.level1, r.level2, r.date, r.time, r.reh) for r in got.collect()} == {("P", None, day, "2330", 1), ("P", "a", None, "0130", 3), ("P", "b", day, "0030", 5)}
     assert "LeftSemi" in got._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("many", [False, True])
+def test_latest_rows_are_found_without_sorting_the_history(spark, monkeypatch, many):
+    """Also where Spark itself would not broadcast, and where there are too many districts to do so."""
+    rows = [("a", name, dt.date(2025, 3, day), f"{hour:02d}30", 0, 50, 0.0, float(hour), 1.0, 1) for name in ("x", None) for day in (1, 2) for hour in (3, 5)]
+    if many:
+        monkeypatch.setattr(joins, "fits_broadcast", lambda df: False)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = weather.latest_slot_rows(spark.createDataFrame(rows, schemas.WEATHER))
+        assert sorted((r.level2 or "", r.date.day, r.time) for r in got.collect()) == [("", 2, "0530"), ("x", 2, "0530")]
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and ("ShuffledHashJoin" if many else "BroadcastHashJoin") in plan
