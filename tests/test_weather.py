@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunecast.functions import schemas
 from tunecast.functions.weather import slot_date_text, slot_time_text
 from tunecast.operators import weather
-from tunecast.plans import joins
+from tunecast.plans import joins, recommend
 
 
 def test_classification_rules(spark):
@@ -148,3 +148,39 @@ def test_latest_rows_are_found_without_sorting_the_history(spark, monkeypatch, m
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan and ("ShuffledHashJoin" if many else "BroadcastHashJoin") in plan
+
+
+def test_times_between_slots_count_too(spark):
+    """Times are compared as texts, also those that no forecast slot has."""
+    days = [dt.date(2025, 3, day) for day in (1, 2)]
+    times = {"a": ["0130", "2330", "2345"], "b": ["0130", "0100", "2330"], "c": ["", "9", "0030"], "d": ["0100", "x"]}
+    rows = [(name, None, day, time, 0, 1, 0.0, 1.0, 1.0, 1) for name, found in times.items() for day in days for time in found if name != "d" or day == days[1]]
+    rows.append(("d", None, days[0], "2330", 0, 1, 0.0, 1.0, 1.0, 1))
+    got = weather.latest_slot_rows(spark.createDataFrame(rows, schemas.WEATHER)).collect()
+    assert sorted((r.level1, r.date, r.time) for r in got) == [(name, days[1], max(found)) for name, found in times.items()]
+
+
+def history_rows_picked(plan) -> int:
+    """Rows of the weather history that the semi joins of an executed plan passed on."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return history_rows_picked(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return history_rows_picked(plan.plan())
+    own = "LeftSemi" in plan.simpleString(99) and "wsd" in plan.output().toString()
+    below = sum(history_rows_picked(plan.children().apply(i)) for i in range(plan.children().size()))
+    return below + (plan.metrics().apply("numOutputRows").value() if own else 0)
+
+
+ANSWERS = {
+    "recommend_with_fallback": lambda history, catalog, lookups: recommend.recommend_with_fallback(history, catalog),
+}
+
+
+@pytest.mark.parametrize("name", ANSWERS)
+def test_one_slot_of_each_district_is_sorted(spark, name):
+    """Two days of three districts: the rows that are sorted don't grow with the day's hours."""
+    rows = [("P", place, dt.date(2025, 3, day), f"{hour:02d}30", 0, 50, 0.0, 20.0, 1.0, 1) for place in ("a", "b", None) for day in (1, 2) for hour in range(24)]
+    tables = [spark.createDataFrame(r, s) for r, s in ((rows, schemas.WEATHER), ([("x", "y", 1, 1, "pop", None, None, None, None, dt.datetime(2025, 1, 1))], schemas.CATALOG), ([], schemas.INFO_PAYLOADS))]
+    got = ANSWERS[name](*tables)
+    assert {(r.level1, r.level2) for r in got.collect()} == {("P", "a"), ("P", "b"), ("P", None)}
+    assert history_rows_picked(got._jdf.queryExecution().executedPlan()) == 3
