@@ -173,6 +173,7 @@ def history_rows_picked(plan) -> int:
 
 ANSWERS = {
     "recommend_with_fallback": lambda history, catalog, lookups: recommend.recommend_with_fallback(history, catalog),
+    "recommendation_service": recommend.recommendation_service,
 }
 
 
