@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunecast.functions import schemas
 from tunecast.functions.weather import slot_date_text, slot_time_text
 from tunecast.operators import weather
-from tunecast.plans import joins, recommend
+from tunecast.plans import joins, pages, recommend
 
 
 def test_classification_rules(spark):
@@ -174,6 +174,7 @@ def history_rows_picked(plan) -> int:
 ANSWERS = {
     "recommend_with_fallback": lambda history, catalog, lookups: recommend.recommend_with_fallback(history, catalog),
     "recommendation_service": recommend.recommendation_service,
+    "weather_report": lambda history, catalog, lookups: pages.weather_report(weather.current_weather(history)),
 }
 
 
