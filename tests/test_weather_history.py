@@ -67,6 +67,18 @@ def test_a_gain_spans_two_conditions(spark):
     assert tag_lift.weather_tag_lift(spark.createDataFrame([], schemas.STAGING_BATCHES), spark.createDataFrame(weather, schemas.WEATHER)).count() == 0
 
 
+def test_tag_lift_reads_the_history_once(spark, tmp_path):
+    """Repeated slots count once, by their smallest row; a time that does not exist counts nowhere."""
+    # Batches made up for the test.
+    staging = [(f"track_data_20250301_{time}_0000abcd", "A", "one", plays, 1, "jazz", None, None, None, None) for time, plays in (("100000", 100), ("130000", 400))]
+    named = ("x", "d", *hour_row("x", 1, 11, 10.0, 1)[2:])
+    weather = [hour_row("x", 1, 10, 10.0, 1), hour_row("x", 1, 10, 10.0), hour_row("x", 1, 11, 10.0), hour_row("x", 1, 25, 10.0), named, named]
+    spark.createDataFrame(weather, schemas.WEATHER).write.parquet(str(tmp_path / "history"))
+    found = tag_lift.weather_tag_lift(spark.createDataFrame(staging, schemas.STAGING_BATCHES), spark.read.schema(schemas.WEATHER).parquet(str(tmp_path / "history")))
+    assert {(r.condition, r.tag): (r.tracks, round(r.plays, 6)) for r in found.collect()} == {("Clear", "jazz"): (1, 200.0), ("Rainy", "jazz"): (1, 100.0)}
+    assert not [f for f in found.inputFiles() if "/history/" in f], "only the stored counts are read after the first pass"
+
+
 GOOD, EMPTY = '{"response":{"body":{"items":{"item":[{"category":"T1H"}]}}}}', '{"response":{"body":{"items":{"item":[]}}}}'
 
 

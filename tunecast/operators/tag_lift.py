weather_tag_lift: read and shuffle the weather history once

Symptom: the running totals of weather conditions grouped the whole weather history twice, once for the totals within a day and once for those before it.
Evidence: over 5.5 million weather rows, two equal stages each shuffled 145 MB; in all 334 MB written, 363 MB read, 11.1 million rows read, 3247 s of JVM CPU per input GB.
Fix: the counts per hour, one small row per moment of the history, are stored and both totals are built from them.
Effect: at 1 GB of input CPU 1630 -> 1145 s, shuffle 4.03 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.34 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 9139 -> 4652 s, shuffle 24.93 -> 13.96 GB, spill 14.68 -> 6.77 GB, read 3.51 -> 2.02 GB, longest task 65 -> 65 s, peak JVM execution memory of a task 906 -> 1141 MB; with hot keys, at 1 GB of input CPU 1796 -> 1126 s, shuffle 4.01 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.34 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -9,6 +9,7 @@ from tunecast.functions import weather as wx
 from tunecast.functions.vocabulary import CONDITIONS, TAG_SLOTS
 from tunecast.operators.catalog import valid_tracks
 from tunecast.operators.lookups import strip_space
+from tunecast.sources.tables import stored
 
 TRACK = ["artist", "title"]
 
@@ -23,7 +24,8 @@ def condition_totals(weather: DataFrame, moments: DataFrame) -> DataFrame:
     """(moment, slots): for each given moment, how many district slots each condition has had until then, that moment included.
 
     Slots are counted as in condition_hours. Totals run within days, and days get what came before them,
-    so no task sees more than a day of moments.
+    so no task sees more than a day of moments. Both come from the counts of each slot's moment, which are
+    stored: the history is read and shuffled once, and what is kept has a row per moment, not per district.
     """
     key = F.struct(*[F.col(m) for m in wx.MEASURES])
     slots = weather.groupBy("level1", "level2", "date", "time").agg(F.min(key).alias("k"))
@@ -31,6 +33,7 @@ def condition_totals(weather: DataFrame, moments: DataFrame) -> DataFrame:
     condition = wx.condition(F.col("k.pty"), F.col("k.t1h"), F.col("k.wsd"), F.col("k.sky"))
     counts = [F.count_if(condition == c).alias(c) for c in CONDITIONS]
     hours = slots.groupBy(F.try_to_timestamp(at, F.lit("yyyy-MM-dd HHmm")).cast("timestamp_ntz").alias("moment")).agg(*counts).where("moment is not null")
+    hours = stored(hours, "condition-slots")
     asked = moments.select("moment").distinct().select("moment", F.lit(True).alias("asked"), *[F.lit(0).cast("long").alias(c) for c in CONDITIONS])
     events = hours.select("moment", F.lit(False).alias("asked"), *CONDITIONS).unionByName(asked).withColumn("day", F.to_date("moment"))
     days = events.groupBy("day").agg(*[F.sum(c).alias(c) for c in CONDITIONS])
